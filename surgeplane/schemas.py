@@ -101,3 +101,38 @@ TABLES = {
 
 # Columns that identify one record of a log; rows equal in these are copies.
 RECORD_ID = ("topic", "log_partition", "log_offset")
+
+# The landed position topic: one row per distinct record, decoded or
+# quarantined (outcome 'landed' or 'quarantined'; raw value kept for the
+# quarantined ones).
+LANDED_LOG = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("log_partition", IntegerType()),
+        StructField("log_offset", LongType()),
+        StructField("log_time", TimestampType()),
+        StructField("msg_key", StringType()),
+        StructField("msg_value", StringType()),
+        StructField("username", StringType()),
+        StructField("type", StringType()),
+        StructField("longitude", DoubleType()),
+        StructField("latitude", DoubleType()),
+        StructField("reason", StringType()),
+        StructField("outcome", StringType()),
+    ]
+)
+
+# Landed submissions: accepted (typed) or rejected (reason and raw body).
+LANDED_SUBMISSIONS = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("username", StringType()),
+        StructField("type", StringType()),
+        StructField("longitude", DoubleType()),
+        StructField("latitude", DoubleType()),
+        StructField("message", StringType()),
+        StructField("details", StringType()),
+        StructField("outcome", StringType()),
+    ]
+)
