@@ -68,11 +68,16 @@ def current_rates(state: DataFrame) -> DataFrame:
     return state.where(~F.col("tombstone")).select("area", "rate", "log_offset", "log_time")
 
 
-def rate_changes(typed: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
+def rate_changes(records: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
     """Records whose rate differs from the previous record of the same key
-    (nulls equal to each other); a key's first record always counts."""
-    keyed = typed.where(F.col("area").isNotNull()).select(*RECORD_ID, "area", "rate")
-    with_prev = previous_value(keyed, ["area"], "log_offset", "rate", "previous_rate", width)
+    (nulls equal to each other); a key's first record always counts.
+    Stored copies of a record count once."""
+    keyed = records.where(F.col("msg_key").isNotNull()).select(
+        *RECORD_ID,
+        F.col("msg_key").alias("area"),
+        parse_bare_number(F.col("msg_value")).alias("rate"),
+    )
+    with_prev = previous_value(keyed, ["area"], "log_offset", "rate", "previous_rate", width, distinct=True)
     changed = ~F.col("has_previous") | ~F.col("rate").eqNullSafe(F.col("previous_rate"))
     return with_prev.where(changed).select(*RECORD_ID, "area", "rate", "previous_rate")
 

@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgeplane.config import BASE_PRICE, CONTRACTOR, CUSTOMER, DEFAULT_AREAS, SENSITIVITY, AreaRule
+from surgeplane.config import BASE_PRICE, CONTRACTOR, CUSTOMER, DEFAULT_AREAS, ROLES, SENSITIVITY, AreaRule
 from surgeplane.functions.areas import area_index, area_name
 from surgeplane.functions.pricing import raw_rate, surge_rate
-from surgeplane.functions.roles import is_counted, is_role
 
 EVENT_ID = ("event_id",)
 
@@ -32,18 +31,21 @@ def counted_reports(
     ids: Sequence[str] = EVENT_ID,
     rule: AreaRule = DEFAULT_AREAS,
     keep: Sequence[str] = (),
+    dedup: bool = True,
 ) -> DataFrame:
     """``(ids..., area_idx, is_contractor, keep...)`` for each report whose type
-    matches a role, one row per report."""
-    return one_per_report(
-        df.where(is_counted(F.col("type"))).select(
-            *ids,
-            area_index(F.col("longitude"), F.col("latitude"), rule).alias("area_idx"),
-            is_role(F.col("type"), CONTRACTOR).alias("is_contractor"),
-            *keep,
-        ),
-        ids,
+    matches a role, one row per report (``dedup=False`` leaves copies for a
+    caller that removes them after its own shuffle).
+
+    Copies of a report are identical, so the narrow rows are de-duplicated
+    whole: the aggregate keys on every column and keeps no buffers."""
+    narrow = df.where(F.lower(F.col("type")).isin(*ROLES)).select(
+        *ids,
+        area_index(F.col("longitude"), F.col("latitude"), rule).alias("area_idx"),
+        (F.lower(F.col("type")) == F.lit(CONTRACTOR)).alias("is_contractor"),
+        *keep,
     )
+    return narrow.distinct() if dedup else narrow
 
 
 def area_counts(reports: DataFrame, rule: AreaRule = DEFAULT_AREAS) -> DataFrame:

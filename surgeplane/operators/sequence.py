@@ -26,6 +26,14 @@ def bucket_of(order: Column, width: int, is_time: bool = False) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
+def _bucketed(df: DataFrame, part: list[str], distinct: bool) -> DataFrame:
+    # One shuffle by (key, bucket) serves everything after it: copies of a
+    # row share key and bucket, so de-duplication needs no shuffle of its
+    # own, and the windows and per-bucket totals are already clustered.
+    clustered = df.repartition(*part)
+    return clustered.distinct() if distinct else clustered
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -33,14 +41,16 @@ def running_sums(
     values: dict[str, str],
     width: int,
     is_time: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds, per row, the sum of each value column over the rows of the same
     key up to and including this one in ``order`` (which must be unique
-    within a key).  ``values`` maps input column to output column; bucketing
-    uses the first order column."""
+    within a key once copies are gone).  ``values`` maps input column to
+    output column; bucketing uses the first order column.  With
+    ``distinct``, identical rows count once."""
     keys, order = list(keys), list(order)
-    with_bucket = df.withColumn(_BUCKET, bucket_of(F.col(order[0]), width, is_time))
     part = keys + [_BUCKET]
+    with_bucket = _bucketed(df.withColumn(_BUCKET, bucket_of(F.col(order[0]), width, is_time)), part, distinct)
 
     totals = with_bucket.groupBy(*part).agg(
         *[F.sum(src).alias(f"__t_{dst}") for src, dst in values.items()]
@@ -69,13 +79,15 @@ def previous_value(
     value: str,
     out: str,
     width: int,
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``out``, the ``value`` of the previous row of the same key in
-    ``order`` (unique within a key), and ``has_previous``.  Keys must not be
-    null."""
+    ``order`` (unique within a key once copies are gone), and
+    ``has_previous``.  Keys must not be null.  With ``distinct``, identical
+    rows count once."""
     keys = list(keys)
-    with_bucket = df.withColumn(_BUCKET, bucket_of(F.col(order), width))
     part = keys + [_BUCKET]
+    with_bucket = _bucketed(df.withColumn(_BUCKET, bucket_of(F.col(order), width)), part, distinct)
 
     last = with_bucket.groupBy(*part).agg(F.max_by(F.col(value), F.col(order)).alias("__last"))
     by_bucket = Window.partitionBy(*keys).orderBy(_BUCKET)

@@ -175,7 +175,7 @@ def approx_distinct_reporters_by_area(spark: SparkSession, tables_dir: str, rsd:
 
 
 def _replay(spark: SparkSession, tables_dir: str, width: int) -> DataFrame:
-    reports = counted_reports(_events(spark, tables_dir)).select(
+    reports = counted_reports(_events(spark, tables_dir), dedup=False).select(
         "event_id",
         "area_idx",
         "is_contractor",
@@ -188,6 +188,7 @@ def _replay(spark: SparkSession, tables_dir: str, width: int) -> DataFrame:
         order=["event_id"],
         values={"c": "contractor_count", "u": "customer_count"},
         width=width,
+        distinct=True,
     )
 
 

@@ -63,7 +63,7 @@ def log_rate_replay(spark: SparkSession, tables_dir: str, width_micros: int = RE
     order: producer time, ties broken by partition and offset.  Rows start
     once the area has both roles."""
     decoded = decoded_log(_log(spark, tables_dir)).where(F.col("reason").isNull())
-    reports = counted_reports(decoded, ids=RECORD_ID, keep=["log_time"]).select(
+    reports = counted_reports(decoded, ids=RECORD_ID, keep=["log_time"], dedup=False).select(
         *RECORD_ID,
         "log_time",
         "area_idx",
@@ -78,6 +78,7 @@ def log_rate_replay(spark: SparkSession, tables_dir: str, width_micros: int = RE
         values={"c": "contractor_count", "u": "customer_count"},
         width=width_micros,
         is_time=True,
+        distinct=True,
     )
     return price(replay, with_raw=True).select(
         *RECORD_ID,

@@ -37,7 +37,7 @@ def current_rate_table(spark: SparkSession, tables_dir: str, table_dir: str | No
 
 def rate_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed reduced to real changes of each area's rate."""
-    return rate_changes(_typed(spark, tables_dir))
+    return rate_changes(read_table(spark, tables_dir, "rate_feed"))
 
 
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
