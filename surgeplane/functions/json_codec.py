@@ -105,7 +105,9 @@ def decode_positions(df: DataFrame, text: str, null_reason: str = MALFORMED_JSON
     doc = F.col(f"{_TMP}doc")
     staged = staged.withColumns(
         {
-            f"{_TMP}obj": doc.isNotNull() & t.rlike(r"^[ \t\n\r]*\{"),
+            # The parser stops after the first value, so the text must also
+            # end with the object's closing brace (trailing text is invalid).
+            f"{_TMP}obj": doc.isNotNull() & t.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"),
             f"{_TMP}u": F.variant_get(doc, "$.username", "variant"),
             f"{_TMP}t": F.variant_get(doc, "$.type", "variant"),
             f"{_TMP}lo": F.variant_get(doc, "$.longitude", "variant"),

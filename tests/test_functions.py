@@ -107,6 +107,8 @@ BODIES = [
     ('{"username":', "malformed_json", None),
     ("{'type':'customer'}", "malformed_json", None),
     ('[{"type":"customer"}]', "malformed_json", None),
+    ('{"type":"customer"} trailing', "malformed_json", None),
+    ('"customer"', "malformed_json", None),
     ("", "malformed_json", None),
     ("   \n", "malformed_json", None),
     (None, "malformed_json", None),
