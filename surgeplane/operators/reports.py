@@ -39,7 +39,10 @@ def counted_reports(
 
     Copies of a report are identical, so the narrow rows are de-duplicated
     whole: the aggregate keys on every column and keeps no buffers."""
-    narrow = df.where(F.lower(F.col("type")).isin(*ROLES)).select(
+    # The null check is implied by the match; stated, it reaches the parquet
+    # reader as a pushed filter.
+    matches = F.col("type").isNotNull() & F.lower(F.col("type")).isin(*ROLES)
+    narrow = df.where(matches).select(
         *ids,
         area_index(F.col("longitude"), F.col("latitude"), rule).alias("area_idx"),
         (F.lower(F.col("type")) == F.lit(CONTRACTOR)).alias("is_contractor"),

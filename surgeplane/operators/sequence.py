@@ -23,7 +23,10 @@ def bucket_of(order: Column, width: int, is_time: bool = False) -> Column:
     """Fixed-width bucket of an order value (a number, or a timestamp with
     ``width`` in microseconds)."""
     value = F.unix_micros(order) if is_time else order
-    return F.floor(value / F.lit(width)).cast("long")
+    # Never null (a null order value gets bucket -1), so the join back to the
+    # bucket table adds no null filter to one side only, and both sides keep
+    # the same plan and share one shuffle.
+    return F.coalesce(F.floor(value / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
 
 
 def _bucketed(df: DataFrame, part: list[str], distinct: bool) -> DataFrame:
