@@ -12,6 +12,7 @@ from surgeplane.operators.reports import area_counts, counted_reports, price
 from surgeplane.operators.sequence import running_sums
 from surgeplane.plans import sql_parts
 from surgeplane.schemas import RECORD_ID
+from surgeplane.session import run_dir
 from surgeplane.sources.tables import read_table
 
 # Width in microseconds of the time buckets that split a log replay.
@@ -35,17 +36,26 @@ def log_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price(area_counts(reports)).select("area", "contractor_count", "customer_count", "rate")
 
 
-def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def undecodable_records(records: DataFrame) -> DataFrame:
     """Distinct records whose value does not decode, with the reason."""
-    decoded = decoded_log(distinct_records(_log(spark, tables_dir)))
+    decoded = decoded_log(distinct_records(records))
     return decoded.where(F.col("reason").isNotNull()).select(
         *RECORD_ID, "log_time", "msg_key", "msg_value", "reason"
     )
 
 
+def log_rejects(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Writes the undecodable records of the position topic to a reject
+    table and returns them (read back from the table)."""
+    table_dir = table_dir or run_dir(spark, "log_rejects")
+    undecodable_records(_log(spark, tables_dir)).write.mode("append").parquet(table_dir)
+    return spark.read.parquet(table_dir).select(*RECORD_ID, "log_time", "msg_key", "msg_value", "reason")
+
+
 def log_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable records per reason with the first and last record time."""
-    return reason_summary(log_rejects(spark, tables_dir), "reason", "log_time", "records", "first_time", "last_time")
+    rejects = undecodable_records(_log(spark, tables_dir))
+    return reason_summary(rejects, "reason", "log_time", "records", "first_time", "last_time")
 
 
 def duplicate_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:

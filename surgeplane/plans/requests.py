@@ -16,6 +16,7 @@ from surgeplane.operators.logs import reason_summary
 from surgeplane.operators.requests import ACCEPTED, accepted, rejected, validate_requests
 from surgeplane.plans import sql_parts
 from surgeplane.plans.history import log_partition_of
+from surgeplane.schemas import REJECT
 from surgeplane.session import run_dir
 from surgeplane.sources.tables import read_table
 
@@ -24,16 +25,19 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, tables_dir, "position_requests"))
 
 
-def reject_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every submission that cannot become a position event, with its
-    receive time, reason and raw body."""
-    return rejected(_validated(spark, tables_dir))
+def reject_positions(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Appends every submission that cannot become a position event, with
+    its receive time, reason and raw body, to a reject table, and returns
+    the rows appended (read back from the table)."""
+    table_dir = table_dir or run_dir(spark, "reject_positions")
+    rejected(_validated(spark, tables_dir)).write.mode("append").parquet(table_dir)
+    return spark.read.schema(REJECT).parquet(table_dir)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejects per reason with the first and last receive time."""
     return reason_summary(
-        reject_positions(spark, tables_dir), "message", "timestamp", "rejects", "first_at", "last_at"
+        rejected(_validated(spark, tables_dir)), "message", "timestamp", "rejects", "first_at", "last_at"
     )
 
 
@@ -99,9 +103,17 @@ def ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "ingest_requests")
     write_ingest(_validated(spark, tables_dir), out_dir)
     append_to_log(spark, out_dir)
+    receipts(spark, out_dir).write.mode("append").parquet(f"{out_dir}/receipts")
     return spark.read.parquet(f"{out_dir}/submissions").where(F.col("outcome") == "accepted").select(*ACCEPTED)
 
 
+def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reject table of an ingest folder: request id, receive time,
+    reason and raw body."""
+    landed = spark.read.parquet(f"{out_dir}/submissions").where(F.col("outcome") == "rejected")
+    return landed.select("request_id", F.col("received_at").alias("timestamp"), "message", "details")
+
+
 # DuckDB statements restating what each job returns; the tests compare the
 # jobs with them.
 _VALIDATED = (

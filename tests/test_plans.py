@@ -23,7 +23,7 @@ def test_decode_parses_once(spark):
     for df in (
         position_log.log_area_rates(spark, tables("sf0.01")),
         requests.request_area_rates(spark, tables("sf0.01")),
-        position_log.log_rejects(spark, tables("sf0.01")),
+        position_log.undecodable_records(spark.read.parquet(tables("sf0.01") + "/position_log.parquet")),
     ):
         plan = _plan(df)
         assert plan.count("parseJson") == 1, plan
