@@ -28,6 +28,14 @@ def decoded_log(records: DataFrame) -> DataFrame:
     return decode_records(records.select(*RECORD_ID, "log_time", "msg_key", "msg_value"))
 
 
+def decode_position_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position topic as typed events in one batch: each distinct record
+    whose value decodes, with its identity and time.  The batch twin of the
+    landing stream."""
+    decoded = decoded_log(distinct_records(_log(spark, tables_dir))).where(F.col("reason").isNull())
+    return decoded.select(*RECORD_ID, "log_time", "username", "type", "longitude", "latitude")
+
+
 def log_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current rate per area recomputed in one batch from the stored
     topic, each record counted once."""
@@ -109,6 +117,11 @@ _DISTINCT_LOG = (
 )
 _DECODED_LOG = f"WITH {_DISTINCT_LOG}, " + sql_parts.decode("distinct_log", "msg_value", "null_value")
 
+DECODE_POSITION_LOG_SQL = (
+    f"{_DECODED_LOG} SELECT topic, log_partition, log_offset, log_time, username, type, longitude, latitude "
+    "FROM decoded WHERE reason IS NULL"
+)
+
 LOG_AREA_RATES_SQL = (
     f"{_DECODED_LOG}, reports AS (SELECT lower(type) AS role, "
     f"{sql_parts.AREA.format(lon='longitude', lat='latitude')} AS area FROM decoded "

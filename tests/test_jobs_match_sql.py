@@ -29,6 +29,7 @@ JOBS = {
     "reject_summary": (requests.reject_summary, requests.REJECT_SUMMARY_SQL),
     "request_area_rates": (requests.request_area_rates, requests.REQUEST_AREA_RATES_SQL),
     "log_area_rates": (position_log.log_area_rates, position_log.LOG_AREA_RATES_SQL),
+    "decode_position_log": (position_log.decode_position_log, position_log.DECODE_POSITION_LOG_SQL),
     "log_rejects": (position_log.log_rejects, position_log.LOG_REJECTS_SQL),
     "log_reject_summary": (position_log.log_reject_summary, position_log.LOG_REJECT_SUMMARY_SQL),
     "duplicate_log_records": (position_log.duplicate_log_records, position_log.DUPLICATE_LOG_RECORDS_SQL),

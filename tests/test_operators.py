@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from conftest import tables
+from surgeplane.functions import decode_positions
 from surgeplane.operators.rate_feed import current_rates, merge_rates, rate_quantiles, typed_rates
 from surgeplane.operators.sequence import previous_value, running_sums
 from surgeplane.plans import history, rate_feed
@@ -125,6 +126,22 @@ def test_encode_positions_one_row_per_event(spark):
     assert per_key.where("n > 1").count() == 0
     assert published.where("log_partition < 0 OR log_partition > 9").count() == 0
     assert published.count() == enc.count()
+    # Decoding each written value gives back its event exactly.
+    back = decode_positions(published, "msg_value").join(
+        events.dropDuplicates(["event_id"]).withColumnsRenamed(
+            {"username": "u0", "type": "t0", "longitude": "x0", "latitude": "y0"}
+        ),
+        "event_id",
+    )
+    mismatched = back.where(
+        ~F.col("username").eqNullSafe(F.col("u0"))
+        | ~F.col("type").eqNullSafe(F.col("t0"))
+        | ~F.col("longitude").eqNullSafe(F.col("x0"))
+        | ~F.col("latitude").eqNullSafe(F.col("y0"))
+    )
+    decodable = back.where(F.col("t0").isNotNull())
+    assert mismatched.where(F.col("t0").isNotNull()).count() == 0
+    assert decodable.where(F.col("reason").isNotNull()).count() == 0
 
 
 def test_current_rate_table_matches_latest(spark):
