@@ -20,7 +20,7 @@ from surgeplane.plans import sql_parts
 from surgeplane.schemas import LANDED_LOG, RECORD_ID
 from surgeplane.session import run_dir
 from surgeplane.sources.tables import stream_table
-from surgeplane.streaming.sinks import finish, start_append
+from surgeplane.streaming.sinks import default_partitions, finish, start_append
 
 LANDED = "landed"
 QUARANTINED = "quarantined"
@@ -45,15 +45,26 @@ def landed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def start_landing(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
-    """Starts the landing stream of ``position_log`` into ``out_dir/landed``."""
+def start_landing(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
+):
+    """Starts the landing stream of ``position_log`` into ``out_dir/landed``.
+    Without a trigger it runs once over what is available; ``partitions``
+    then defaults to the cluster's parallelism."""
     stream = stream_table(spark, tables_dir, "position_log")
+    if trigger is None and partitions is None:
+        partitions = default_partitions(stream)
     return start_append(
         landed_records(stream),
         f"{out_dir}/landed",
         f"{out_dir}/_checkpoints/landed",
         partition_by=["outcome"],
         trigger=trigger,
+        partitions=partitions,
     )
 
 
@@ -76,7 +87,14 @@ def land_rate_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Lands the rate feed as typed (area, rate) records, each once."""
     out_dir = out_dir or run_dir(spark, "land_rate_feed")
     stream = stream_table(spark, tables_dir, "rate_feed")
-    finish(start_append(typed_rates(stream), f"{out_dir}/rates", f"{out_dir}/_checkpoints/rates"))
+    finish(
+        start_append(
+            typed_rates(stream),
+            f"{out_dir}/rates",
+            f"{out_dir}/_checkpoints/rates",
+            partitions=default_partitions(stream),
+        )
+    )
     return spark.read.parquet(f"{out_dir}/rates").select(
         *RECORD_ID, "log_time", "area", "rate", "tombstone"
     )
@@ -95,7 +113,14 @@ def rate_listener(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     one text line per record."""
     out_dir = out_dir or run_dir(spark, "rate_listener")
     stream = stream_table(spark, tables_dir, "rate_feed")
-    finish(start_append(rate_lines(stream), f"{out_dir}/lines", f"{out_dir}/_checkpoints/lines"))
+    finish(
+        start_append(
+            rate_lines(stream),
+            f"{out_dir}/lines",
+            f"{out_dir}/_checkpoints/lines",
+            partitions=default_partitions(stream),
+        )
+    )
     return spark.read.parquet(f"{out_dir}/lines").select(*RECORD_ID, "line")
 
 

@@ -69,10 +69,19 @@ def count_changes(landed: DataFrame) -> DataFrame:
     )
 
 
-def start_rate_job(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+def start_rate_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
+):
     """Starts the landing query, waits for it when triggered once, then the
-    rate query; returns both queries."""
-    land = start_landing(spark, tables_dir, out_dir, trigger)
+    rate query; returns both queries.  A one-shot run (no trigger) sizes new
+    state to the cluster's parallelism unless ``partitions`` is given."""
+    if trigger is None and partitions is None:
+        partitions = spark.sparkContext.defaultParallelism
+    land = start_landing(spark, tables_dir, out_dir, trigger, partitions)
     if trigger is None:
         finish(land)
     rates = start_updates(
@@ -80,6 +89,7 @@ def start_rate_job(spark: SparkSession, tables_dir: str, out_dir: str, trigger:
         f"{out_dir}/rate_updates",
         f"{out_dir}/_checkpoints/rate_updates",
         trigger,
+        partitions,
     )
     return land, rates
 
@@ -110,8 +120,17 @@ def stream_rate_updates(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
-def start_count_job(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
-    land = start_landing(spark, tables_dir, out_dir, trigger)
+def start_count_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
+):
+    """Starts the landing query and the running count per role and area."""
+    if trigger is None and partitions is None:
+        partitions = spark.sparkContext.defaultParallelism
+    land = start_landing(spark, tables_dir, out_dir, trigger, partitions)
     if trigger is None:
         finish(land)
     counts = start_updates(
@@ -119,6 +138,7 @@ def start_count_job(spark: SparkSession, tables_dir: str, out_dir: str, trigger:
         f"{out_dir}/count_changes",
         f"{out_dir}/_checkpoints/count_changes",
         trigger,
+        partitions,
     )
     return land, counts
 
