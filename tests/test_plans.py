@@ -30,15 +30,17 @@ def test_decode_parses_once(spark):
         assert "Python" not in plan
 
 
-def test_replay_windows_are_bucketed(spark):
+def test_replay_scans_and_shuffles_history_once(spark):
     df = history.rate_history_replay(spark, tables("sf0.01"))
-    df.count()
+    df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    plan = plan.split("== Initial Plan ==")[0]
     assert "Python" not in plan
-    # Every window over report rows is partitioned by area and bucket; only
-    # the small per-bucket table is windowed by area alone.
-    big = [line for line in plan.splitlines() if "Exchange hashpartitioning(area_idx" in line and "__seq_bucket" in line]
-    assert big
+    # The window pass and the per-bucket totals share one scan and one
+    # shuffle by area and bucket; the second use is a reused exchange.
+    assert plan.count("FileScan parquet") == 1, plan
+    assert "ReusedExchange" in plan
     for line in plan.splitlines():
         if "Window [" in line and "event_id" in line:
             assert "windowspecdefinition(area_idx#" in line and "__seq_bucket" in line
