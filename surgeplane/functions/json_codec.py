@@ -61,13 +61,17 @@ def _string_number(text: Column) -> Column:
     )
 
 
-def _coordinate_value(field: Column, kind: Column) -> Column:
+def _coordinate_text(field: Column, kind: Column) -> Column:
+    """The text of a string coordinate; null for any other kind."""
+    return F.when(kind == F.lit("STRING"), F.variant_get(field, "$", "string"))
+
+
+def _coordinate_value(field: Column, kind: Column, text: Column) -> Column:
     """The coordinate as a double; null when it is neither number nor numeric text."""
-    as_text = F.when(kind == F.lit("STRING"), F.variant_get(field, "$", "string"))
     return (
         F.when(kind.isin("absent", "null"), F.lit(0.0))
         .when(_is_number_kind(kind), F.try_variant_get(field, "$", "double"))
-        .when(kind == F.lit("STRING"), _string_number(as_text))
+        .otherwise(_string_number(text))
     )
 
 
@@ -119,8 +123,14 @@ def decode_positions(df: DataFrame, text: str, null_reason: str = MALFORMED_JSON
     )
     staged = staged.withColumns(
         {
-            f"{_TMP}lov": _coordinate_value(F.col(f"{_TMP}lo"), F.col(f"{_TMP}lok")),
-            f"{_TMP}lav": _coordinate_value(F.col(f"{_TMP}la"), F.col(f"{_TMP}lak")),
+            f"{_TMP}lot": _coordinate_text(F.col(f"{_TMP}lo"), F.col(f"{_TMP}lok")),
+            f"{_TMP}lat": _coordinate_text(F.col(f"{_TMP}la"), F.col(f"{_TMP}lak")),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            f"{_TMP}lov": _coordinate_value(F.col(f"{_TMP}lo"), F.col(f"{_TMP}lok"), F.col(f"{_TMP}lot")),
+            f"{_TMP}lav": _coordinate_value(F.col(f"{_TMP}la"), F.col(f"{_TMP}lak"), F.col(f"{_TMP}lat")),
         }
     )
     staged = staged.withColumn(
