@@ -21,18 +21,45 @@ def decode_rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark, tables_dir)
 
 
+def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Number of the newest stored version of a rate table, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = [
+        int(status.getPath().getName().split("=", 1)[1])
+        for status in fs.listStatus(path)
+        if status.isDirectory() and status.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    return max(versions) if versions else None
+
+
+def merge_into_rate_table(spark: SparkSession, records: DataFrame, table_dir: str) -> DataFrame:
+    """Merges rate records into the rate table at ``table_dir`` as upserts
+    and deletes, and returns the table's current rows.
+
+    Each merge reads the newest complete version, merges the records into
+    it and writes the result as the next version folder; nothing is
+    overwritten or deleted, and a failed merge leaves no complete version
+    behind.  The stored state keeps tombstones, so merging the same records
+    again, or older ones, changes nothing.
+    """
+    latest = _latest_version(spark, table_dir)
+    state = None if latest is None else spark.read.parquet(f"{table_dir}/version={latest}")
+    merged = merge_rates(state, typed_rates(records))
+    target = f"{table_dir}/version={0 if latest is None else latest + 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return current_rates(spark.read.parquet(target))
+
+
 def current_rate_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merges the feed's records into a rate table keyed by area (upsert;
-    delete on a tombstone) and returns the current rows.
-
-    The merged state is written as a new version of the table folder and
-    read back, so the next merge starts from stored state rather than from
-    this job's lineage.
-    """
+    delete on a tombstone) and returns the current rows."""
     table_dir = table_dir or run_dir(spark, "current_rate_table")
-    state = merge_rates(None, _typed(spark, tables_dir))
-    state.write.mode("overwrite").parquet(f"{table_dir}/v1")
-    return current_rates(spark.read.parquet(f"{table_dir}/v1"))
+    return merge_into_rate_table(spark, read_table(spark, tables_dir, "rate_feed"), table_dir)
 
 
 def rate_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,3 +148,16 @@ def test_current_rate_table_matches_latest(spark):
     folder = tables("odd")
     table = {r["area"]: (r["rate"], r["log_offset"]) for r in rate_feed.current_rate_table(spark, folder).collect()}
     assert None not in table
+
+
+def test_rate_table_versions_merge_idempotently(spark, tmp_path):
+    table_dir = str(tmp_path / "rates")
+    first = _feed(spark, [("JAKARTA", "10000.0", 0, 1), ("BANDUNG", "10100.0", 1, 1)])
+    second = _feed(spark, [("BANDUNG", None, 1, 2), ("JAKARTA", "10400.0", 0, 2)])
+    rate_feed.merge_into_rate_table(spark, first, table_dir)
+    after_second = rate_feed.merge_into_rate_table(spark, second, table_dir)
+    again = rate_feed.merge_into_rate_table(spark, first.unionByName(second), table_dir)
+    expected = [("JAKARTA", 10400.0, 2)]
+    assert sorted(tuple(r)[:3] for r in after_second.collect()) == expected
+    assert sorted(tuple(r)[:3] for r in again.collect()) == expected
+    assert sorted(p.name for p in (tmp_path / "rates").iterdir()) == ["version=0", "version=1", "version=2"]
