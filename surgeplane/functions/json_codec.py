@@ -35,7 +35,7 @@ BAD_COORDINATE = "bad_coordinate"
 # rate value.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Spellings of the non-finite doubles, as strings.
-SPECIAL_DOUBLES = {"NaN": "NaN", "Infinity": "Infinity", "-Infinity": "-Infinity"}
+SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
 _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 

@@ -43,7 +43,9 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate per area that the accepted submissions alone produce."""
-    reports = counted_reports(accepted(_validated(spark, tables_dir)), ids=["request_id"])
+    # Submission ids are unique and every retry counts, so nothing is
+    # de-duplicated and the only shuffle is the per-area total.
+    reports = counted_reports(accepted(_validated(spark, tables_dir)), ids=["request_id"], dedup=False)
     return price(area_counts(reports)).select("area", "contractor_count", "customer_count", "rate")
 
 
