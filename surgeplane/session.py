@@ -10,15 +10,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "surgeplane", **conf) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "surgeplane", **conf) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at runtime, and the
     RocksDB state store keeps streaming state off the JVM heap.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -30,7 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "surgeplane", **conf
         )
     )
     for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
