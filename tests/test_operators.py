@@ -161,3 +161,25 @@ def test_rate_table_versions_merge_idempotently(spark, tmp_path):
     assert sorted(tuple(r)[:3] for r in after_second.collect()) == expected
     assert sorted(tuple(r)[:3] for r in again.collect()) == expected
     assert sorted(p.name for p in (tmp_path / "rates").iterdir()) == ["version=0", "version=1", "version=2"]
+
+
+def test_every_submission_accepted_or_rejected_once(spark):
+    from surgeplane.operators.requests import accepted, rejected, validate_requests
+
+    for scale in ("sf0.01", "odd"):
+        submissions = spark.read.parquet(tables(scale) + "/position_requests.parquet")
+        validated = validate_requests(submissions)
+        ok = {r[0] for r in accepted(validated).select("request_id").collect()}
+        bad = {r[0] for r in rejected(validated).select("request_id").collect()}
+        every = {r[0] for r in submissions.select("request_id").collect()}
+        assert not ok & bad
+        assert ok | bad == every
+
+
+def test_one_aggregate_equals_join_of_counts(spark):
+    folder = tables("sf0.01")
+    contractors = history.count_contractors(spark, folder).withColumnRenamed("count", "contractor_count")
+    customers = history.count_customers(spark, folder).withColumnRenamed("count", "customer_count")
+    joined = {tuple(r) for r in contractors.join(customers, "area").collect()}
+    paired = {tuple(r) for r in history.join_supply_demand(spark, folder).collect()}
+    assert joined == paired
