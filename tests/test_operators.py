@@ -17,6 +17,7 @@ T0 = dt.datetime(2026, 3, 2)
 
 
 def _rows(n=600, seed=7):
+    # Made-up rows for the test.
     rnd = random.Random(seed)
     # Key 0 is hot (about two thirds of the rows); ids have gaps.
     return [(i * 3 + rnd.randint(0, 2), 0 if rnd.random() < 0.66 else rnd.randint(1, 3), rnd.randint(0, 1)) for i in range(n)]
@@ -61,6 +62,7 @@ def test_replay_bucket_width_does_not_change_result(spark):
 
 
 def _feed(spark, rows):
+    """Rate records made up for the test: (key, value, partition, offset)."""
     return spark.createDataFrame(
         [(k, v, "area-rates", p, o, T0 + dt.timedelta(seconds=o)) for k, v, p, o in rows], RATE_FEED
     )
