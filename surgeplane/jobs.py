@@ -66,8 +66,7 @@ ONE_SHOT_STREAM_JOBS: dict[str, Job] = {
 JOBS: dict[str, Job] = {**BATCH_JOBS, **ONE_SHOT_STREAM_JOBS}
 
 STREAMS = {
-    "rates": live.start_rate_job,
-    "counts": live.start_count_job,
+    "rates": live.start_live_job,
     "landing": landing.start_landing,
     "ingest": ingest.start_ingest,
 }

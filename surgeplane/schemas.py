@@ -104,11 +104,10 @@ RECORD_ID = ("topic", "log_partition", "log_offset")
 
 # The landed position topic: one row per distinct record, decoded or
 # quarantined (outcome 'landed' or 'quarantined'; raw value kept for the
-# quarantined ones).
+# quarantined ones), laid out by topic, log partition, offset block and
+# outcome, and tagged with the micro-batch that landed it.
 LANDED_LOG = StructType(
     [
-        StructField("topic", StringType()),
-        StructField("log_partition", IntegerType()),
         StructField("log_offset", LongType()),
         StructField("log_time", TimestampType()),
         StructField("msg_key", StringType()),
@@ -118,6 +117,10 @@ LANDED_LOG = StructType(
         StructField("longitude", DoubleType()),
         StructField("latitude", DoubleType()),
         StructField("reason", StringType()),
+        StructField("batch_id", LongType()),
+        StructField("topic", StringType()),
+        StructField("log_partition", IntegerType()),
+        StructField("offset_block", LongType()),
         StructField("outcome", StringType()),
     ]
 )

@@ -31,23 +31,16 @@ def landed_submissions(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = None,
-):
-    """Starts the submission landing and the position-log append queries."""
-    if trigger is None and partitions is None:
-        partitions = spark.sparkContext.defaultParallelism
+def start_ingest(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+    """Starts the submission landing and the position-log append queries.
+    Without a trigger each runs once over what is available, one after the
+    other."""
     submissions = start_append(
         landed_submissions(stream_table(spark, tables_dir, "position_requests")),
         f"{out_dir}/submissions",
         f"{out_dir}/_checkpoints/submissions",
         partition_by=["outcome"],
         trigger=trigger,
-        partitions=partitions,
     )
     if trigger is None:
         finish(submissions)
@@ -62,7 +55,6 @@ def start_ingest(
         f"{out_dir}/_checkpoints/position_log",
         partition_by=["log_partition"],
         trigger=trigger,
-        partitions=partitions,
     )
     return submissions, log
 

@@ -1,38 +1,41 @@
 """Landing the two logs as typed tables, each record once.
 
-A log export can hold the same record twice, so the landing streams drop
-repeated record identities with Spark's streaming de-duplication.  Its
-state is one key per record identity, kept in the state store (RocksDB on
-a cluster) and checkpointed with the query, so a restart neither loses nor
-repeats a record.  No watermark bounds that state: copies of a record can
-arrive any time apart, and records with late times must still land.
+Each landing is one streaming query whose micro-batches are appended with
+``record_table.land_batch``: records already stored (a repeated export)
+are skipped by comparing with the stored offset blocks the batch touches,
+so no streaming state grows with the log, and a replayed micro-batch adds
+only what an earlier attempt did not.  Late log times change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeplane.config import RATE_LINE_PREFIX
+from surgeplane.functions.json_codec import parse_bare_number
 from surgeplane.operators.logs import decode_records
-from surgeplane.operators.rate_feed import typed_rates
 from surgeplane.plans import sql_parts
 from surgeplane.schemas import LANDED_LOG, RECORD_ID
 from surgeplane.session import run_dir
 from surgeplane.sources.tables import stream_table
-from surgeplane.streaming.sinks import default_partitions, finish, start_append
+from surgeplane.streaming.record_table import BLOCK, land_batch
+from surgeplane.streaming.sinks import finish
 
 LANDED = "landed"
 QUARANTINED = "quarantined"
 
 
 def landed_records(records: DataFrame) -> DataFrame:
-    """Distinct records, decoded, with the outcome; works on a stream or a
-    batch.  The raw value is kept only for quarantined records."""
-    decoded = decode_records(records.dropDuplicates(list(RECORD_ID)))
+    """Records decoded, with the outcome; the raw value is kept only for
+    quarantined records.  Works on a stream or a batch."""
+    decoded = decode_records(records.select(*RECORD_ID, BLOCK, "log_time", "msg_key", "msg_value"))
     bad = F.col("reason").isNotNull()
     return decoded.select(
         *RECORD_ID,
+        BLOCK,
         "log_time",
         "msg_key",
         F.when(bad, F.col("msg_value")).alias("msg_value"),
@@ -45,33 +48,50 @@ def landed_records(records: DataFrame) -> DataFrame:
     )
 
 
+def start_record_landing(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame],
+    extra_layout: tuple[str, ...] = (),
+    after: Callable[[DataFrame, int], None] | None = None,
+    trigger: dict | None = None,
+):
+    """Starts a query that lands each micro-batch of a log stream into
+    ``table_dir``; ``after`` then receives the batch's stored rows."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        stored = land_batch(batch, batch_id, table_dir, transform, extra_layout)
+        if after is not None:
+            after(stored, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def start_landing(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str,
     trigger: dict | None = None,
-    partitions: int | None = None,
+    after: Callable[[DataFrame, int], None] | None = None,
 ):
     """Starts the landing stream of ``position_log`` into ``out_dir/landed``.
-    Without a trigger it runs once over what is available; ``partitions``
-    then defaults to the cluster's parallelism."""
-    stream = stream_table(spark, tables_dir, "position_log")
-    if trigger is None and partitions is None:
-        partitions = default_partitions(stream)
-    return start_append(
-        landed_records(stream),
+    Without a trigger it runs once over what is available."""
+    return start_record_landing(
+        stream_table(spark, tables_dir, "position_log"),
         f"{out_dir}/landed",
         f"{out_dir}/_checkpoints/landed",
-        partition_by=["outcome"],
-        trigger=trigger,
-        partitions=partitions,
+        landed_records,
+        ("outcome",),
+        after,
+        trigger,
     )
 
 
-def read_landed(spark: SparkSession, out_dir: str, stream: bool = False) -> DataFrame:
-    """The landed table (committed files only), as a batch or a stream."""
-    reader = spark.readStream if stream else spark.read
-    return reader.schema(LANDED_LOG).parquet(f"{out_dir}/landed")
+def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed position table (decoded and quarantined records)."""
+    return spark.read.schema(LANDED_LOG).parquet(f"{out_dir}/landed")
 
 
 def land_position_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,42 +103,52 @@ def land_position_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     return landed.select(*RECORD_ID, "log_time", "username", "type", "longitude", "latitude")
 
 
+def rate_columns(records: DataFrame) -> DataFrame:
+    """Typed rate records: the key as area, the value as a bare JSON number
+    (else null), and whether the record is a tombstone."""
+    return records.select(
+        *RECORD_ID,
+        BLOCK,
+        "log_time",
+        F.col("msg_key").alias("area"),
+        parse_bare_number(F.col("msg_value")).alias("rate"),
+        F.col("msg_value").isNull().alias("tombstone"),
+    )
+
+
 def land_rate_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands the rate feed as typed (area, rate) records, each once."""
     out_dir = out_dir or run_dir(spark, "land_rate_feed")
-    stream = stream_table(spark, tables_dir, "rate_feed")
     finish(
-        start_append(
-            typed_rates(stream),
+        start_record_landing(
+            stream_table(spark, tables_dir, "rate_feed"),
             f"{out_dir}/rates",
             f"{out_dir}/_checkpoints/rates",
-            partitions=default_partitions(stream),
+            rate_columns,
         )
     )
-    return spark.read.parquet(f"{out_dir}/rates").select(
-        *RECORD_ID, "log_time", "area", "rate", "tombstone"
-    )
+    return spark.read.parquet(f"{out_dir}/rates").select(*RECORD_ID, "log_time", "area", "rate", "tombstone")
 
 
 def rate_lines(records: DataFrame) -> DataFrame:
-    """One rendered line per distinct rate record; the key is ignored."""
-    return records.dropDuplicates(list(RECORD_ID)).select(
+    """One rendered line per rate record; the key is ignored."""
+    return records.select(
         *RECORD_ID,
+        BLOCK,
         F.concat(F.lit(RATE_LINE_PREFIX), F.coalesce(F.col("msg_value"), F.lit("null"))).alias("line"),
     )
 
 
 def rate_listener(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reads the rate feed as a stream with its own checkpoint and renders
-    one text line per record."""
+    one text line per record, each record once."""
     out_dir = out_dir or run_dir(spark, "rate_listener")
-    stream = stream_table(spark, tables_dir, "rate_feed")
     finish(
-        start_append(
-            rate_lines(stream),
+        start_record_landing(
+            stream_table(spark, tables_dir, "rate_feed"),
             f"{out_dir}/lines",
             f"{out_dir}/_checkpoints/lines",
-            partitions=default_partitions(stream),
+            rate_lines,
         )
     )
     return spark.read.parquet(f"{out_dir}/lines").select(*RECORD_ID, "line")

@@ -1,19 +1,23 @@
 """The continuous rate job.
 
-Two chained queries:
-
-1. the landing stream (``landing``) turns the position topic into distinct,
-   decoded records and quarantines the rest;
-2. a running aggregate over the landed records keeps, per area, one
-   conditional count per role.  Counting both roles in one aggregate is the
-   streaming form of joining two count tables on area (Spark does not join
-   two streaming aggregates); an area has a rate once both counts are
-   positive, and counts never fall, so a published rate is never retracted.
-
-Each trigger publishes one update row per area whose counts changed: the
-rate record ``(msg_key = area, msg_value = rate as a bare JSON number)``
-together with the counts behind it.  The aggregate's state holds one row per
-area and role, whatever the data volume.
+One streaming query over the position topic.  Each micro-batch
+
+1. lands its new records (``landing``): decoded once each, undecodable ones
+   quarantined, records already stored skipped;
+2. counts the batch's landed reports per area and role and adds them to the
+   running counts of the previous batch, a table of at most one row per
+   area and role;
+3. publishes, for every area whose counts changed and that has both roles,
+   a rate update: the record ``(msg_key = area, msg_value = rate as a bare
+   JSON number)`` with the counts behind it; and the changed counts
+   themselves as a changelog.
+
+Counting both roles per area in one aggregate is the streaming form of
+joining the two count tables on area.  Counts never fall, so a published
+rate is never retracted.  Each batch writes its outputs into folders named
+by batch id, replaced if the batch is replayed after a failure, and the
+counts it starts from are those stored for the previous batch, so a replay
+gives the same outputs.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeplane.config import BASE_PRICE, SENSITIVITY
+from surgeplane.config import BASE_PRICE, CONTRACTOR, SENSITIVITY
 from surgeplane.functions.areas import area_index, area_name
 from surgeplane.functions.json_codec import render_rate
 from surgeplane.functions.pricing import surge_rate
@@ -29,69 +33,77 @@ from surgeplane.functions.roles import is_counted, is_role
 from surgeplane.operators.reports import role_name
 from surgeplane.plans import sql_parts
 from surgeplane.session import run_dir
-from surgeplane.streaming.landing import LANDED, read_landed, start_landing
-from surgeplane.streaming.sinks import finish, start_updates
+from surgeplane.streaming.landing import LANDED, start_landing
+from surgeplane.streaming.sinks import finish
+
+COUNT_KEYS = ["area_idx", "is_contractor"]
 
 
 def _counted(landed: DataFrame) -> DataFrame:
     return landed.where((F.col("outcome") == LANDED) & is_counted(F.col("type"))).select(
         area_index(F.col("longitude"), F.col("latitude")).alias("area_idx"),
-        is_role(F.col("type"), "contractor").alias("is_contractor"),
+        is_role(F.col("type"), CONTRACTOR).alias("is_contractor"),
     )
 
 
-def rate_updates(landed: DataFrame, base: float = BASE_PRICE, sensitivity: float = SENSITIVITY) -> DataFrame:
-    """Running per-area counts and rate over landed records (stream or batch)."""
-    counts = _counted(landed).groupBy("area_idx").agg(
-        F.count_if(F.col("is_contractor")).alias("contractor_count"),
-        F.count_if(~F.col("is_contractor")).alias("customer_count"),
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _previous_counts(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    path = f"{out_dir}/counts/batch_id={batch_id - 1}"
+    return spark.read.parquet(path) if batch_id > 0 and _exists(spark, f"{path}/_SUCCESS") else None
+
+
+def per_area(counts: DataFrame, base: float = BASE_PRICE, sensitivity: float = SENSITIVITY) -> DataFrame:
+    """Running counts per role and area as rate rows for areas with both roles."""
+    wide = counts.groupBy("area_idx").agg(
+        F.sum(F.when(F.col("is_contractor"), F.col("count")).otherwise(0)).alias("contractor_count"),
+        F.sum(F.when(~F.col("is_contractor"), F.col("count")).otherwise(0)).alias("customer_count"),
     )
-    priced = counts.where((F.col("contractor_count") > 0) & (F.col("customer_count") > 0))
+    priced = wide.where((F.col("contractor_count") > 0) & (F.col("customer_count") > 0))
     rate = surge_rate(F.col("customer_count"), F.col("contractor_count"), base, sensitivity)
     return priced.select(
+        "area_idx",
         area_name(F.col("area_idx")).alias("area"),
-        "contractor_count",
-        "customer_count",
+        F.col("contractor_count").cast("long").alias("contractor_count"),
+        F.col("customer_count").cast("long").alias("customer_count"),
         rate.alias("rate"),
-    ).select(
-        "*",
-        F.col("area").alias("msg_key"),
-        render_rate(F.col("rate")).alias("msg_value"),
-    )
-
-
-def count_changes(landed: DataFrame) -> DataFrame:
-    """Running count per role and area over landed records."""
-    return _counted(landed).groupBy("is_contractor", "area_idx").count().select(
+    ).select("*", F.col("area").alias("msg_key"), render_rate(F.col("rate")).alias("msg_value"))
+
+
+def advance_counts(stored: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Adds one landed micro-batch to the running counts and publishes the
+    changed counts and rates of that batch."""
+    spark = stored.sparkSession
+    delta = _counted(stored).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"))
+    previous = _previous_counts(spark, out_dir, batch_id)
+    both = delta if previous is None else previous.select(*COUNT_KEYS, "count").unionByName(delta)
+    totals = both.groupBy(*COUNT_KEYS).agg(F.sum("count").cast("long").alias("count"))
+    counts_path = f"{out_dir}/counts/batch_id={batch_id}"
+    totals.write.mode("overwrite").parquet(counts_path)
+
+    counts = spark.read.parquet(counts_path)
+    changed = counts.join(delta.select(*COUNT_KEYS), COUNT_KEYS, "left_semi")
+    changed.select(
         role_name(F.col("is_contractor")).alias("role"),
         area_name(F.col("area_idx")).alias("area"),
         "count",
-    )
+    ).write.mode("overwrite").parquet(f"{out_dir}/count_changes/batch_id={batch_id}")
+
+    touched = delta.select("area_idx").distinct()
+    updates = per_area(counts).join(touched, "area_idx", "left_semi").drop("area_idx")
+    updates.write.mode("overwrite").parquet(f"{out_dir}/rate_updates/batch_id={batch_id}")
 
 
-def start_rate_job(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = None,
-):
-    """Starts the landing query, waits for it when triggered once, then the
-    rate query; returns both queries.  A one-shot run (no trigger) sizes new
-    state to the cluster's parallelism unless ``partitions`` is given."""
-    if trigger is None and partitions is None:
-        partitions = spark.sparkContext.defaultParallelism
-    land = start_landing(spark, tables_dir, out_dir, trigger, partitions)
-    if trigger is None:
-        finish(land)
-    rates = start_updates(
-        rate_updates(read_landed(spark, out_dir, stream=True)),
-        f"{out_dir}/rate_updates",
-        f"{out_dir}/_checkpoints/rate_updates",
-        trigger,
-        partitions,
+def start_live_job(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+    """Starts the continuous rate job (landing, counts, rate updates and the
+    count changelog) with its checkpoint under ``out_dir``."""
+    return start_landing(
+        spark, tables_dir, out_dir, trigger, after=lambda stored, batch_id: advance_counts(stored, batch_id, out_dir)
     )
-    return land, rates
 
 
 def _latest(updates: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -107,47 +119,24 @@ def live_area_rates(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Runs the continuous rate job over the position topic and returns the
     final state: the latest published update of every priced area."""
     out_dir = out_dir or run_dir(spark, "live_area_rates")
-    finish(*start_rate_job(spark, tables_dir, out_dir))
+    finish(start_live_job(spark, tables_dir, out_dir))
     return _latest(read_rate_updates(spark, out_dir), ["area"], ["contractor_count", "customer_count", "rate"])
 
 
 def stream_rate_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rate update rows emitted per trigger by the continuous rate job."""
     out_dir = out_dir or run_dir(spark, "stream_rate_updates")
-    finish(*start_rate_job(spark, tables_dir, out_dir))
+    finish(start_live_job(spark, tables_dir, out_dir))
     return read_rate_updates(spark, out_dir).select(
         "batch_id", "area", "contractor_count", "customer_count", "rate", "msg_key", "msg_value"
     )
 
 
-def start_count_job(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    trigger: dict | None = None,
-    partitions: int | None = None,
-):
-    """Starts the landing query and the running count per role and area."""
-    if trigger is None and partitions is None:
-        partitions = spark.sparkContext.defaultParallelism
-    land = start_landing(spark, tables_dir, out_dir, trigger, partitions)
-    if trigger is None:
-        finish(land)
-    counts = start_updates(
-        count_changes(read_landed(spark, out_dir, stream=True)),
-        f"{out_dir}/count_changes",
-        f"{out_dir}/_checkpoints/count_changes",
-        trigger,
-        partitions,
-    )
-    return land, counts
-
-
 def stream_count_changelog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps the running count of each role per area from the position
     topic, emitting each change; returns the final counts."""
     out_dir = out_dir or run_dir(spark, "stream_count_changelog")
-    finish(*start_count_job(spark, tables_dir, out_dir))
+    finish(start_live_job(spark, tables_dir, out_dir))
     changes = spark.read.parquet(f"{out_dir}/count_changes")
     return _latest(changes, ["role", "area"], ["count"])
 

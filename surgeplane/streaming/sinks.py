@@ -1,90 +1,34 @@
-"""Starting streaming queries with exactly-once sinks.
+"""Starting and finishing streaming queries.
 
-* Append streams go to the built-in parquet file sink.  Its metadata log
-  commits each micro-batch once, and a batch reader or a downstream stream
-  on the same folder sees only committed files.
-* Update streams (running aggregates) go through ``foreachBatch`` into one
-  folder per batch id, overwritten on a retry, so a batch replayed after a
-  failure replaces its own output instead of adding to it.
+Append streams go to the built-in parquet file sink.  Its metadata log
+commits each micro-batch once, and a batch reader or a downstream stream on
+the same folder sees only committed files.  Streams that need more than an
+append (landing with de-duplication, running counts) use ``foreachBatch``;
+see ``landing`` and ``live``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-@contextmanager
-def _state_partitions(stream: DataFrame, partitions: int | None) -> Iterator[None]:
-    """Starts a query with ``partitions`` shuffle (and state) partitions.
-
-    A streaming query fixes its state partitioning when first started and
-    keeps it in the checkpoint, so this only matters for a new checkpoint.
-    The session setting is restored right after the start.
-    """
-    if partitions is None:
-        yield
-        return
-    conf = stream.sparkSession.conf
-    key = "spark.sql.shuffle.partitions"
-    previous = conf.get(key)
-    conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        conf.set(key, previous)
-
-
-def _trigger(writer, trigger: dict | None):
-    return writer.trigger(**(trigger or {"availableNow": True}))
-
-
 def start_append(
     stream: DataFrame,
     path: str,
     checkpoint: str,
     partition_by: Sequence[str] = (),
     trigger: dict | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Appends a stream to a parquet folder.  ``trigger`` defaults to
     processing everything available now and stopping; pass e.g.
-    ``{"processingTime": "30 seconds"}`` for a continuously running job.
-    ``partitions`` sets the state partitions of a new query (default: the
-    session's shuffle partitions)."""
+    ``{"processingTime": "30 seconds"}`` for a continuously running job."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with _state_partitions(stream, partitions):
-        return _trigger(writer, trigger).start(path)
-
-
-def start_updates(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    partitions: int | None = None,
-) -> StreamingQuery:
-    """Writes each micro-batch of an update-mode stream to
-    ``path/batch_id=N``, replacing that folder if the batch is replayed."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    with _state_partitions(stream, partitions):
-        return _trigger(writer, trigger).start()
-
-
-def default_partitions(stream: DataFrame) -> int:
-    """State partitions for a new one-shot query: one per core of the
-    cluster, so state tasks and output files follow the cluster's size
-    rather than a fixed setting."""
-    return stream.sparkSession.sparkContext.defaultParallelism
+    return writer.trigger(**(trigger or {"availableNow": True})).start(path)
 
 
 def finish(*queries: StreamingQuery) -> None:

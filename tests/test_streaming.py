@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surgeplane.schemas import POSITION_LOG, POSITION_REQUESTS, RATE_FEED
 from surgeplane.streaming import ingest, landing, live
-from surgeplane.streaming.live import start_rate_job
+from surgeplane.streaming.live import start_live_job
 from surgeplane.streaming.sinks import finish
 
 T0 = dt.datetime(2026, 3, 2)
@@ -62,7 +62,7 @@ def test_live_rates_survive_restarts(spark, tmp_path):
     seen_batches = []
     for batch, expected in zip(BATCHES, EXPECTED_AFTER):
         _append_log(spark, tables_dir, batch)
-        finish(*start_rate_job(spark, tables_dir, out_dir))
+        finish(start_live_job(spark, tables_dir, out_dir))
         updates = spark.read.parquet(f"{out_dir}/rate_updates")
         latest = updates.groupBy("area").agg(
             F.max_by(F.struct("contractor_count", "customer_count", "rate"), "batch_id").alias("s")
