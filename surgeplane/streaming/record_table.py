@@ -9,8 +9,8 @@ new.  Nothing is kept in streaming state, so only the table grows with the
 data, and a micro-batch replayed after a failure finds its own earlier rows
 and appends only what is still missing.
 
-Topic names are used as folder names; log topic names (letters, digits,
-``.``, ``_`` and ``-``) need no escaping.
+Topic names become folder names, escaped the way Spark escapes partition
+values.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ LAYOUT = ("topic", "log_partition", BLOCK)
 _PROBE_LIMIT = 64
 
 
+# Characters Spark escapes in partition folder names, as %XX.
+_ESCAPED = {chr(c) for c in range(1, 32)} | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder_value(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+
+
 def with_block(records: DataFrame, size: int = OFFSET_BLOCK_SIZE) -> DataFrame:
     return records.withColumn(BLOCK, F.floor(F.col("log_offset") / F.lit(size)).cast("long"))
 
@@ -52,7 +61,7 @@ def block_folders(spark: SparkSession, table_dir: str, ranges: list[tuple[str, i
     fs = root.getFileSystem(conf)
     folders = []
     for topic, partition, lo, hi in ranges:
-        base = f"{table_dir}/topic={topic}/log_partition={partition}"
+        base = f"{table_dir}/topic={partition_folder_value(topic)}/log_partition={partition}"
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(base)):
             continue
         if hi - lo < _PROBE_LIMIT:

@@ -49,3 +49,14 @@ def test_wide_block_ranges_are_listed(spark, tmp_path):
     land_batch(_records(spark, more), 1, table_dir, _keep, size=1)
     expected = sorted({(0, o) for o in range(0, 300, 2)} | {(0, o) for o in range(0, 300, 3)})
     assert _stored(spark, table_dir) == expected
+
+
+def test_topic_names_are_escaped_like_spark(spark, tmp_path):
+    table_dir = str(tmp_path / "t")
+    odd_topic = "rates:eu/1 #a=b"
+    df = spark.createDataFrame([("k", "v", odd_topic, 0, o, T0) for o in (1, 2)], RATE_FEED)
+    land_batch(df, 0, table_dir, _keep, size=2)
+    land_batch(df, 1, table_dir, _keep, size=2)
+    stored = spark.read.parquet(table_dir)
+    assert stored.count() == 2
+    assert {r["topic"] for r in stored.collect()} == {odd_topic}
