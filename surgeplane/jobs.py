@@ -48,6 +48,7 @@ BATCH_JOBS: dict[str, Job] = {
     "current_rate_table": rate_feed.current_rate_table,
     "rate_feed_changes": rate_feed.rate_feed_changes,
     "approx_rate_quantiles": rate_feed.approx_rate_quantiles,
+    "area_rate_timeline": rate_feed.area_rate_timeline,
     "rate_feed_reconcile": rate_feed.rate_feed_reconcile,
 }
 

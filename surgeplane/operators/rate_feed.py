@@ -68,18 +68,41 @@ def current_rates(state: DataFrame) -> DataFrame:
     return state.where(~F.col("tombstone")).select("area", "rate", "log_offset", "log_time")
 
 
-def rate_changes(records: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
-    """Records whose rate differs from the previous record of the same key
-    (nulls equal to each other); a key's first record always counts.
-    Stored copies of a record count once."""
+def _changes(records: DataFrame, width: int) -> DataFrame:
     keyed = records.where(F.col("msg_key").isNotNull()).select(
         *RECORD_ID,
+        "log_time",
         F.col("msg_key").alias("area"),
         parse_bare_number(F.col("msg_value")).alias("rate"),
     )
     with_prev = previous_value(keyed, ["area"], "log_offset", "rate", "previous_rate", width, distinct=True)
     changed = ~F.col("has_previous") | ~F.col("rate").eqNullSafe(F.col("previous_rate"))
-    return with_prev.where(changed).select(*RECORD_ID, "area", "rate", "previous_rate")
+    return with_prev.where(changed)
+
+
+def rate_changes(records: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
+    """Records whose rate differs from the previous record of the same key
+    (nulls equal to each other); a key's first record always counts.
+    Stored copies of a record count once."""
+    return _changes(records, width).select(*RECORD_ID, "area", "rate", "previous_rate")
+
+
+def rate_timeline(records: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
+    """Each real change of an area's rate as a validity interval: the rate
+    holds from its record's log time until the log time of the area's next
+    change (null while current).  Changes follow offset order; the next
+    change is the previous one in descending order, so the same bucketed
+    operator serves both directions."""
+    changes = _changes(records, width).select(*RECORD_ID, "log_time", "area", "rate")
+    descending = changes.withColumn("__desc", -F.col("log_offset"))
+    with_next = previous_value(descending, ["area"], "__desc", "log_time", "valid_to", width)
+    return with_next.select(
+        "area",
+        "rate",
+        F.col("log_time").alias("valid_from"),
+        "valid_to",
+        *RECORD_ID,
+    )
 
 
 def rate_quantiles(typed: DataFrame, accuracy: int = 10000) -> DataFrame:

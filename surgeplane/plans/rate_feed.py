@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeplane.operators.rate_feed import current_rates, latest_per_area, merge_rates, rate_changes, rate_quantiles, typed_rates
+from surgeplane.operators.rate_feed import (
+    current_rates,
+    latest_per_area,
+    merge_rates,
+    rate_changes,
+    rate_quantiles,
+    rate_timeline,
+    typed_rates,
+)
 from surgeplane.plans.history import HISTORY_AREA_RATES_SQL, history_area_rates
 from surgeplane.session import run_dir
 from surgeplane.sources.tables import read_table
@@ -67,6 +75,12 @@ def rate_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_changes(read_table(spark, tables_dir, "rate_feed"))
 
 
+def area_rate_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's published rate as intervals of validity, one per real
+    change, for dashboards and audits of what price held when."""
+    return rate_timeline(read_table(spark, tables_dir, "rate_feed"))
+
+
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of published rates per area."""
     return rate_quantiles(_typed(spark, tables_dir))
@@ -112,6 +126,16 @@ RATE_FEED_CHANGES_SQL = (
     "WHERE rn = 1 OR rate IS DISTINCT FROM previous_rate"
 )
 
+AREA_RATE_TIMELINE_SQL = (
+    f"{_TYPED}, ordered AS (SELECT topic, log_partition, log_offset, log_time, area, rate, "
+    "lag(rate) OVER w AS previous_rate, row_number() OVER w AS rn FROM typed WHERE area IS NOT NULL "
+    "WINDOW w AS (PARTITION BY area ORDER BY log_offset)), "
+    "changes AS (SELECT * FROM ordered WHERE rn = 1 OR rate IS DISTINCT FROM previous_rate) "
+    "SELECT area, rate, log_time AS valid_from, "
+    "lead(log_time) OVER (PARTITION BY area ORDER BY log_offset) AS valid_to, "
+    "topic, log_partition, log_offset FROM changes"
+)
+
 RATE_FEED_RECONCILE_SQL = (
     f"{_LATEST}, published AS (SELECT area, rate AS published_rate FROM latest WHERE NOT tombstone), "
     "recomputed AS (" + HISTORY_AREA_RATES_SQL + ") "

@@ -38,6 +38,7 @@ JOBS = {
     "decode_rate_feed": (rate_feed.decode_rate_feed, rate_feed.DECODE_RATE_FEED_SQL),
     "current_rate_table": (rate_feed.current_rate_table, rate_feed.CURRENT_RATE_TABLE_SQL),
     "rate_feed_changes": (rate_feed.rate_feed_changes, rate_feed.RATE_FEED_CHANGES_SQL),
+    "area_rate_timeline": (rate_feed.area_rate_timeline, rate_feed.AREA_RATE_TIMELINE_SQL),
     "rate_feed_reconcile": (rate_feed.rate_feed_reconcile, rate_feed.RATE_FEED_RECONCILE_SQL),
     "land_position_log": (landing.land_position_log, landing.LAND_POSITION_LOG_SQL),
     "land_rate_feed": (landing.land_rate_feed, rate_feed.DECODE_RATE_FEED_SQL),
