@@ -148,3 +148,23 @@ def test_ingest_stream_resumes(spark, tmp_path):
     ]
 
 
+
+
+def test_any_batching_gives_the_batch_result(spark, tmp_path):
+    from conftest import tables
+    from surgeplane.plans.position_log import log_area_rates
+    from surgeplane.streaming.live import live_area_rates
+
+    source = spark.read.parquet(tables("sf0.001") + "/position_log.parquet")
+    # Three slices in a random order; the second and third repeat some
+    # records of the earlier ones, as overlapping exports do.
+    slices = source.randomSplit([0.4, 0.3, 0.3], seed=5)
+    slices[1] = slices[1].unionByName(slices[0].sample(fraction=0.2, seed=1))
+    slices[2] = slices[2].unionByName(slices[1].sample(fraction=0.2, seed=2))
+    tables_dir = str(tmp_path / "tables")
+    out_dir = str(tmp_path / "run")
+    for part in slices:
+        part.coalesce(1).write.mode("append").parquet(f"{tables_dir}/position_log.parquet")
+        streamed = {tuple(r) for r in live_area_rates(spark, tables_dir, out_dir).collect()}
+    expected = {tuple(r) for r in log_area_rates(spark, tables("sf0.001")).collect()}
+    assert streamed == expected
