@@ -39,3 +39,29 @@ def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
 def to_kafka_columns(records: DataFrame) -> DataFrame:
     """``msg_key``/``msg_value`` frames as the Kafka sink's key/value columns."""
     return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def write_topic(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publishes ``msg_key``/``msg_value`` records to a topic in one batch;
+    Kafka picks each record's partition from its key."""
+    (
+        to_kafka_columns(records)
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def start_topic_sink(stream: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, trigger: dict):
+    """Publishes a stream of ``msg_key``/``msg_value`` records to a topic
+    (at-least-once, as Kafka producers are)."""
+    return (
+        to_kafka_columns(stream)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
