@@ -26,7 +26,7 @@ from surgeplane.operators.reports import (
 from surgeplane.operators.sequence import running_sums
 from surgeplane.plans import sql_parts
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import read_table
+from surgeplane.sources.tables import append_run, read_run, read_table
 
 EVENT_COLUMNS = ["event_id", "logged_at", "username", "type", "longitude", "latitude"]
 # Width of the event-id buckets that split a replay into parallel tasks.
@@ -241,11 +241,12 @@ def log_partition_of(key, fallback, partitions: int = LOG_PARTITIONS):
     return F.pmod(F.coalesce(F.hash(key), F.hash(fallback)), F.lit(partitions)).cast("int")
 
 
-def write_log(records: DataFrame, out_dir: str) -> None:
-    """Appends records to a log folder laid out by partition.  Each task
-    writes its own files into the partition folders it holds, so the write
-    stays parallel; the job fails if any write fails."""
-    records.write.mode("append").partitionBy("log_partition").parquet(out_dir)
+def write_log(records: DataFrame, out_dir: str) -> str:
+    """Appends records to a log folder laid out by partition and returns the
+    run id they carry.  Each task writes its own files into the partition
+    folders it holds, so the write stays parallel; the job fails if any
+    write fails."""
+    return append_run(records, out_dir, ("log_partition",))
 
 
 def publish_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -259,8 +260,8 @@ def publish_positions(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.lit(POSITION_TOPIC).alias("topic"),
         log_partition_of(F.col("msg_key"), F.col("event_id")).alias("log_partition"),
     )
-    write_log(records, out_dir)
-    return spark.read.parquet(out_dir).select("event_id", "msg_key", "msg_value", "log_partition")
+    run_id = write_log(records, out_dir)
+    return read_run(spark, out_dir, run_id).select("event_id", "msg_key", "msg_value", "log_partition")
 
 
 def publish_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -275,8 +276,8 @@ def publish_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         F.lit(RATE_TOPIC).alias("topic"),
         log_partition_of(F.col("area"), F.col("area")).alias("log_partition"),
     )
-    write_log(records, out_dir)
-    return spark.read.parquet(out_dir).select("msg_key", "msg_value", "rate")
+    run_id = write_log(records, out_dir)
+    return read_run(spark, out_dir, run_id).select("msg_key", "msg_value", "rate")
 
 
 __all__ = [

@@ -13,7 +13,7 @@ from surgeplane.operators.sequence import running_sums
 from surgeplane.plans import sql_parts
 from surgeplane.schemas import RECORD_ID
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import read_table
+from surgeplane.sources.tables import append_run, read_run, read_table
 
 # Width in microseconds of the time buckets that split a log replay.
 REPLAY_BUCKET_MICROS = 10 * 60 * 1_000_000
@@ -56,8 +56,8 @@ def log_rejects(spark: SparkSession, tables_dir: str, table_dir: str | None = No
     """Writes the undecodable records of the position topic to a reject
     table and returns them (read back from the table)."""
     table_dir = table_dir or run_dir(spark, "log_rejects")
-    undecodable_records(_log(spark, tables_dir)).write.mode("append").parquet(table_dir)
-    return spark.read.parquet(table_dir).select(*RECORD_ID, "log_time", "msg_key", "msg_value", "reason")
+    run_id = append_run(undecodable_records(_log(spark, tables_dir)), table_dir)
+    return read_run(spark, table_dir, run_id).select(*RECORD_ID, "log_time", "msg_key", "msg_value", "reason")
 
 
 def log_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from surgeplane.plans import sql_parts
 from surgeplane.plans.history import log_partition_of
 from surgeplane.schemas import REJECT
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import read_table
+from surgeplane.sources.tables import RUN_ID, append_run, read_run, read_table
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def reject_positions(spark: SparkSession, tables_dir: str, table_dir: str | None
     its receive time, reason and raw body, to a reject table, and returns
     the rows appended (read back from the table)."""
     table_dir = table_dir or run_dir(spark, "reject_positions")
-    rejected(_validated(spark, tables_dir)).write.mode("append").parquet(table_dir)
-    return spark.read.schema(REJECT).parquet(table_dir)
+    run_id = append_run(rejected(_validated(spark, tables_dir)), table_dir)
+    return read_run(spark, table_dir, run_id).select(*REJECT.fieldNames())
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,32 +63,39 @@ def position_records(events: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def write_ingest(validated: DataFrame, out_dir: str, mode: str = "append") -> None:
-    """Writes one validated batch in a single pass: the batch lands once in
-    ``submissions`` split by outcome (accepted rows typed, rejected rows
-    with reason and raw body), then the accepted partition, read back with
-    partition pruning, is appended to the position log."""
+def write_ingest(validated: DataFrame, out_dir: str) -> str:
+    """Lands one validated set of submissions in a single pass into
+    ``submissions``, split by outcome (accepted rows typed, rejected rows
+    with reason and raw body) and tagged with a new run id, which it
+    returns."""
     landed = validated.select(
         *ACCEPTED,
         F.col("reason").alias("message"),
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("details"),
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    landed.write.mode(mode).partitionBy("outcome").parquet(f"{out_dir}/submissions")
+    return append_run(landed, f"{out_dir}/submissions", ("outcome",))
 
 
-def append_to_log(spark: SparkSession, out_dir: str, batch_filter=None) -> None:
-    events = spark.read.parquet(f"{out_dir}/submissions").where(F.col("outcome") == "accepted")
-    if batch_filter is not None:
-        events = events.where(batch_filter)
-    records = position_records(events, "request_id")
+def _run_submissions(spark: SparkSession, out_dir: str, run_id: str, outcome: str) -> DataFrame:
+    landed = read_run(spark, f"{out_dir}/submissions", run_id)
+    return landed.where(F.col("outcome") == F.lit(outcome))
+
+
+def append_to_log(spark: SparkSession, out_dir: str, run_id: str) -> None:
+    """Appends one run's accepted submissions to the position log, reading
+    them back from the landed submissions (the accepted partition only), so
+    the bodies are not decoded twice.  The log rows carry the run id."""
+    events = _run_submissions(spark, out_dir, run_id, "accepted")
+    records = position_records(events, "request_id").withColumn(RUN_ID, F.lit(run_id))
     records.write.mode("append").partitionBy("log_partition").parquet(f"{out_dir}/position_log")
 
 
-def receipts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Where each appended record landed: topic, partition, file and row
-    within it (the file-log analogue of an offset), and the write time."""
-    log = spark.read.parquet(f"{out_dir}/position_log")
+def receipts(spark: SparkSession, out_dir: str, run_id: str) -> DataFrame:
+    """Where each record of one run landed in the position log: topic,
+    partition, file and row within it (the file-log analogue of an offset),
+    and the write time."""
+    log = read_run(spark, f"{out_dir}/position_log", run_id)
     return log.select(
         "request_id",
         "topic",
@@ -101,12 +108,13 @@ def receipts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates every submission, quarantines the rejects, appends accepted
-    events to the position log, and returns the accepted events."""
+    events to the position log, records where each append landed, and
+    returns the accepted events of this run."""
     out_dir = out_dir or run_dir(spark, "ingest_requests")
-    write_ingest(_validated(spark, tables_dir), out_dir)
-    append_to_log(spark, out_dir)
-    receipts(spark, out_dir).write.mode("append").parquet(f"{out_dir}/receipts")
-    return spark.read.parquet(f"{out_dir}/submissions").where(F.col("outcome") == "accepted").select(*ACCEPTED)
+    run_id = write_ingest(_validated(spark, tables_dir), out_dir)
+    append_to_log(spark, out_dir, run_id)
+    receipts(spark, out_dir, run_id).write.mode("append").parquet(f"{out_dir}/receipts")
+    return _run_submissions(spark, out_dir, run_id, "accepted").select(*ACCEPTED)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeplane.schemas import TABLES
 from surgeplane.session import table_path
@@ -38,3 +41,24 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+RUN_ID = "run_id"
+
+
+def append_run(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Appends rows to a table, tagged with a new run id, and returns it.
+
+    Each file holds one run, so reading one run back skips the others'
+    files by their parquet statistics."""
+    run_id = uuid.uuid4().hex
+    writer = df.withColumn(RUN_ID, F.lit(run_id)).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_dir)
+    return run_id
+
+
+def read_run(spark: SparkSession, table_dir: str, run_id: str) -> DataFrame:
+    """The rows one run appended to a table."""
+    return spark.read.parquet(table_dir).where(F.col(RUN_ID) == F.lit(run_id))

@@ -185,3 +185,21 @@ def test_one_aggregate_equals_join_of_counts(spark):
     joined = {tuple(r) for r in contractors.join(customers, "area").collect()}
     paired = {tuple(r) for r in history.join_supply_demand(spark, folder).collect()}
     assert joined == paired
+
+
+def test_repeated_runs_into_one_folder_keep_runs_apart(spark, tmp_path):
+    from surgeplane.plans import requests
+
+    folder = tables("sf0.001")
+    out_dir = str(tmp_path / "ingest")
+    first = requests.ingest_requests(spark, folder, out_dir).count()
+    second = requests.ingest_requests(spark, folder, out_dir).count()
+    assert first == second
+    log = spark.read.parquet(out_dir + "/position_log")
+    assert log.count() == 2 * first
+    assert log.select("run_id").distinct().count() == 2
+    receipts = spark.read.parquet(out_dir + "/receipts")
+    assert receipts.count() == 2 * first
+    published = history.publish_rates(spark, folder, str(tmp_path / "rates"))
+    again = history.publish_rates(spark, folder, str(tmp_path / "rates"))
+    assert published.count() == again.count() <= 3
