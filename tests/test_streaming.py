@@ -70,6 +70,13 @@ def test_live_rates_survive_restarts(spark, tmp_path):
         state = {r["area"]: tuple(r["s"]) for r in latest.collect()}
         assert state == expected
         seen_batches.append(updates.select("batch_id").distinct().count())
+    # Rows per trigger: only areas whose counts changed, once priced.
+    per_batch = {}
+    for r in spark.read.parquet(f"{out_dir}/rate_updates").collect():
+        per_batch.setdefault(r["batch_id"], set()).add((r["area"], r["contractor_count"], r["customer_count"], r["rate"]))
+    assert per_batch.get(0, set()) == set()
+    assert per_batch[1] == {("JAKARTA", 1, 3, 10400.0)}
+    assert per_batch[2] == {("BANDUNG", 2, 1, 10000.0), ("JAKARTA", 2, 3, 10100.0)}
     landed = landing.read_landed(spark, out_dir)
     ids = [r["log_offset"] for r in landed.collect()]
     assert sorted(ids) == list(range(1, 12))
