@@ -102,7 +102,9 @@ def classify_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir).select(
         "event_id", area_of(F.col("longitude"), F.col("latitude")).alias("area")
     )
-    return one_per_report(events)
+    # Copies of a report are identical, so whole-row distinct keeps one,
+    # grouping on keys alone.
+    return events.distinct()
 
 
 def key_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def key_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per stored type value that matches neither role."""
     events = _events(spark, tables_dir).where(~is_counted(F.col("type")))
-    return one_per_report(events.select("event_id", "type")).groupBy("type").agg(
+    return events.select("event_id", "type").distinct().groupBy("type").agg(
         F.count(F.lit(1)).alias("reports")
     )
 
@@ -222,17 +224,20 @@ def count_history_replay(spark: SparkSession, tables_dir: str, width: int = REPL
 
 def encode_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report as a keyed log record: key the username, value the report
-    as a JSON object with nulls written out."""
-    events = one_per_report(
-        _events(spark, tables_dir).select("event_id", "username", "type", "longitude", "latitude")
-    )
-    return events.select(
+    as a JSON object with nulls written out.
+
+    Records are encoded before copies are dropped, so the de-duplication
+    groups on text keys alone (a hash aggregate with no buffers), and the
+    text keeps every value exactly as stored, -0.0 included."""
+    events = _events(spark, tables_dir)
+    records = events.select(
         "event_id",
         F.col("username").alias("msg_key"),
         encode_position(F.col("username"), F.col("type"), F.col("longitude"), F.col("latitude")).alias(
             "msg_value"
         ),
     )
+    return records.distinct()
 
 
 def log_partition_of(key, fallback, partitions: int = LOG_PARTITIONS):
