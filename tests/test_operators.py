@@ -203,3 +203,28 @@ def test_repeated_runs_into_one_folder_keep_runs_apart(spark, tmp_path):
     published = history.publish_rates(spark, folder, str(tmp_path / "rates"))
     again = history.publish_rates(spark, folder, str(tmp_path / "rates"))
     assert published.count() == again.count() <= 3
+
+
+def test_copies_are_dropped_and_values_kept_exactly(spark, tmp_path):
+    import math
+
+    from surgeplane.schemas import POSITION_EVENTS
+
+    # Made-up reports: a copied row, a negative zero and a NaN.
+    rows = [
+        (1, T0, "u1", "Contractor", -0.0, 5.0),
+        (1, T0, "u1", "Contractor", -0.0, 5.0),
+        (2, T0, None, "contractor", float("nan"), 0.0),
+        (3, T0, "u3", None, 1.0, 1.0),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, POSITION_EVENTS).write.parquet(folder + "/position_events.parquet")
+    got = {r["event_id"]: r for r in history.filter_contractors(spark, folder).collect()}
+    assert sorted(got) == [1, 2]
+    assert math.copysign(1.0, got[1]["longitude"]) == -1.0
+    assert math.isnan(got[2]["longitude"])
+    keyed = {r["event_id"]: r for r in history.key_by_area(spark, folder).collect()}
+    assert keyed[1]["key"] == "JAKARTA" and math.copysign(1.0, keyed[1]["longitude"]) == -1.0
+    assert keyed[2]["key"] == "SURABAYA"
+    encoded = {r["event_id"]: r["msg_value"] for r in history.encode_positions(spark, folder).collect()}
+    assert '"longitude":-0.0' in encoded[1] and '"longitude":"NaN"' in encoded[2]
