@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgeplane.functions.json_codec import NULL_VALUE, decode_positions
+from surgeplane.operators.copies import drop_copies
 from surgeplane.schemas import RECORD_ID
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record identity."""
-    return records.dropDuplicates(list(RECORD_ID))
+    """One row per record identity (rows sharing one are identical)."""
+    return drop_copies(records)
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:

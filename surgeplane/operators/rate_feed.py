@@ -35,16 +35,22 @@ def typed_rates(records: DataFrame) -> DataFrame:
 
 def latest_per_area(typed: DataFrame) -> DataFrame:
     """The greatest-offset record of each non-null key, tombstones kept:
-    ``(area, rate, log_offset, log_time, tombstone)``.  ``max_by`` merges on
-    the map side, so no key's records gather in one task."""
-    latest = F.max_by(
-        F.struct("rate", "log_offset", "log_time", "tombstone"), F.col("log_offset")
-    ).alias("latest")
+    ``(area, rate, log_offset, log_time, tombstone)``.
+
+    A key's offsets are unique once copies are gone, so one ``max_by`` per
+    column picks the same record for all of them; their buffers are fixed
+    width, so the aggregate is hash-based and merges on the map side, and
+    no key's records gather in one task."""
+    offset = F.col("log_offset")
     return (
         typed.where(F.col("area").isNotNull())
         .groupBy("area")
-        .agg(latest)
-        .select("area", "latest.*")
+        .agg(
+            F.max_by("rate", offset).alias("rate"),
+            F.max(offset).alias("log_offset"),
+            F.max_by("log_time", offset).alias("log_time"),
+            F.max_by("tombstone", offset).alias("tombstone"),
+        )
     )
 
 

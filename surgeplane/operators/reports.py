@@ -13,27 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from surgeplane.config import BASE_PRICE, CONTRACTOR, CUSTOMER, DEFAULT_AREAS, ROLES, SENSITIVITY, AreaRule
 from surgeplane.functions.areas import area_index, area_name
 from surgeplane.functions.pricing import raw_rate, surge_rate
+from surgeplane.operators.copies import drop_copies
 
 EVENT_ID = ("event_id",)
 
 
 def one_per_report(df: DataFrame) -> DataFrame:
-    """Keeps one row of each report, whose copies are identical rows.
-
-    Every column but the floating-point ones is a grouping key; those ride
-    along as ``first`` values, because grouping would turn -0.0 into 0.0,
-    and fixed-width buffers keep the aggregate hash-based (a ``first`` of a
-    string would force a sort-based one)."""
-    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    if not floats:
-        return df.distinct()
-    keys = [c for c in df.columns if c not in floats]
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats]).select(*df.columns)
+    """Keeps one row of each report (its copies are identical rows)."""
+    return drop_copies(df)
 
 
 def counted_reports(

@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgeplane.operators.copies import drop_copies
 from surgeplane.schemas import RECORD_ID
 
 # Offsets per block folder; a micro-batch reads back the stored identities
@@ -102,7 +103,7 @@ def land_batch(
     the two passes over it (block ranges, then the append) and released.
     """
     spark = batch.sparkSession
-    blocked = with_block(batch, size).repartition(*LAYOUT).dropDuplicates([*RECORD_ID, BLOCK]).persist()
+    blocked = drop_copies(with_block(batch, size).repartition(*LAYOUT)).persist()
     try:
         ranges = block_ranges(blocked)
         fresh = blocked
