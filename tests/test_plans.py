@@ -25,9 +25,9 @@ def test_decode_parses_once(spark):
         requests.request_area_rates(spark, tables("sf0.01")),
         position_log.undecodable_records(spark.read.parquet(tables("sf0.01") + "/position_log.parquet")),
     ):
-        plan = _plan(df)
-        assert plan.count("parseJson") == 1, plan
-        assert "Python" not in plan
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("parseJson") == 1, optimized
+        assert "Python" not in _plan(df)
 
 
 def test_replay_scans_and_shuffles_history_once(spark):
