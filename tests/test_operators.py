@@ -95,7 +95,7 @@ def test_quantiles_within_rank_bounds(spark):
     rnd = random.Random(11)
     rows = [("JAKARTA", repr(float(rnd.randint(10000, 12000))), 0, i) for i in range(3000)]
     rows += [("BANDUNG", "10000.0", 1, i) for i in range(5)]
-    rows += [("JAKARTA", "10000.0", 0, 2)]  # a stored copy of an earlier record
+    rows += [rows[2]]  # a stored copy of an earlier record
     got = {r["area"]: r for r in rate_quantiles(typed_rates(_feed(spark, rows))).collect()}
     jak = sorted(float(v) for k, v, _, _ in rows[:3000])
     assert got["JAKARTA"]["records"] == 3000
