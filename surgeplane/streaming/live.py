@@ -78,7 +78,10 @@ def advance_counts(stored: DataFrame, batch_id: int, out_dir: str) -> None:
     """Adds one landed micro-batch to the running counts and publishes the
     changed counts and rates of that batch."""
     spark = stored.sparkSession
-    delta = _counted(stored).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"))
+    counted = _counted(stored).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"))
+    # At most one row per area and role: taken once, so the three uses
+    # below do not each read the batch's landed rows again.
+    delta = spark.createDataFrame(counted.collect(), counted.schema)
     previous = _previous_counts(spark, out_dir, batch_id)
     both = delta if previous is None else previous.select(*COUNT_KEYS, "count").unionByName(delta)
     totals = both.groupBy(*COUNT_KEYS).agg(F.sum("count").cast("long").alias("count"))
