@@ -70,4 +70,6 @@ STREAMS = {
     "rates": live.start_live_job,
     "landing": landing.start_landing,
     "ingest": ingest.start_ingest,
+    "rate-feed": landing.start_rate_feed_landing,
+    "listener": landing.start_rate_listener,
 }

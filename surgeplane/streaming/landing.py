@@ -116,17 +116,23 @@ def rate_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def start_rate_feed_landing(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+    """Starts the landing of the rate feed as typed records into
+    ``out_dir/rates``.  Without a trigger it runs once over what is
+    available."""
+    return start_record_landing(
+        stream_table(spark, tables_dir, "rate_feed"),
+        f"{out_dir}/rates",
+        f"{out_dir}/_checkpoints/rates",
+        rate_columns,
+        trigger=trigger,
+    )
+
+
 def land_rate_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands the rate feed as typed (area, rate) records, each once."""
     out_dir = out_dir or run_dir(spark, "land_rate_feed")
-    finish(
-        start_record_landing(
-            stream_table(spark, tables_dir, "rate_feed"),
-            f"{out_dir}/rates",
-            f"{out_dir}/_checkpoints/rates",
-            rate_columns,
-        )
-    )
+    finish(start_rate_feed_landing(spark, tables_dir, out_dir))
     return spark.read.parquet(f"{out_dir}/rates").select(*RECORD_ID, "log_time", "area", "rate", "tombstone")
 
 
@@ -139,18 +145,23 @@ def rate_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def start_rate_listener(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+    """Starts the listener: one rendered line per rate record into
+    ``out_dir/lines``, with its own checkpoint."""
+    return start_record_landing(
+        stream_table(spark, tables_dir, "rate_feed"),
+        f"{out_dir}/lines",
+        f"{out_dir}/_checkpoints/lines",
+        rate_lines,
+        trigger=trigger,
+    )
+
+
 def rate_listener(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reads the rate feed as a stream with its own checkpoint and renders
     one text line per record, each record once."""
     out_dir = out_dir or run_dir(spark, "rate_listener")
-    finish(
-        start_record_landing(
-            stream_table(spark, tables_dir, "rate_feed"),
-            f"{out_dir}/lines",
-            f"{out_dir}/_checkpoints/lines",
-            rate_lines,
-        )
-    )
+    finish(start_rate_listener(spark, tables_dir, out_dir))
     return spark.read.parquet(f"{out_dir}/lines").select(*RECORD_ID, "line")
 
 
