@@ -144,10 +144,14 @@ def distinct_reporters_by_area(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def approx_distinct_reporters_by_area(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reporters_by_area(spark: SparkSession, tables_dir: str, rsd: float = 0.015) -> DataFrame:
     """Per area and role: exact reports and a HyperLogLog++ estimate of
     distinct usernames (relative standard deviation ``rsd``).
 
+    The default gives 2^13 registers, a standard error of about 1.15%, so a
+    5% error is about four standard deviations away; each partial sketch a
+    task sends is about 11 KB per area and role.
+
     The estimate needs no de-duplication (a sketch ignores repeats), so it
     is taken straight from the scan with map-side sketches; only the narrow
     ``(event_id, area, role)`` rows shuffle to count reports exactly.  Both
