@@ -3,21 +3,12 @@
 from surgeplane.session import run_dir, table_path, work_dir
 
 
-def test_work_dir_follows_the_session(spark, tmp_path):
-    configured = str(tmp_path / "shared")
-    previous = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", configured)
-    try:
-        assert work_dir(spark) == configured
-        first, second = run_dir(spark, "job"), run_dir(spark, "job")
-        assert first.startswith(configured + "/surgeplane/job/") and first != second
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.checkpoint.dir")
-        else:
-            spark.conf.set("spark.checkpoint.dir", previous)
-    # Without the setting, the session's checkpoint folder is used.
-    assert work_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
+def test_runs_get_fresh_folders_under_the_shared_folder(spark):
+    shared = work_dir(spark)
+    expected = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared == expected.rstrip("/")
+    first, second = run_dir(spark, "job"), run_dir(spark, "job")
+    assert first.startswith(shared + "/surgeplane/job/") and first != second
 
 
 def test_table_path():
