@@ -21,6 +21,8 @@ from surgeplane.streaming.sinks import finish, start_append
 
 
 def landed_submissions(requests: DataFrame) -> DataFrame:
+    """Submissions validated, with the outcome; rejected ones keep their
+    reason and raw body.  Works on a stream or a batch."""
     validated = validate_requests(requests)
     bad = F.col("reason").isNotNull()
     return validated.select(
