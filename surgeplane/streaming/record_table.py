@@ -24,7 +24,8 @@ from surgeplane.operators.copies import drop_copies
 from surgeplane.schemas import RECORD_ID
 
 # Offsets per block folder; a micro-batch reads back the stored identities
-# of the blocks it touches.
+# of the blocks it touches.  A table keeps the block size it was started
+# with: stored identities are looked up by their block.
 OFFSET_BLOCK_SIZE = 1 << 20
 BLOCK = "offset_block"
 BATCH = "batch_id"
