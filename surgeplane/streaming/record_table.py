@@ -81,6 +81,22 @@ def block_folders(spark: SparkSession, table_dir: str, ranges: list[tuple[str, i
     return folders
 
 
+def check_block_size(spark: SparkSession, table_dir: str, size: int) -> None:
+    """Records the table's block size on first use, as an empty hidden file
+    ``_block_size_N`` (readers skip names that start with ``_`` and hold no
+    ``=``), and refuses a different size later."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_block_size_*")) or []
+    sizes = {int(status.getPath().getName().rsplit("_", 1)[1]) for status in found}
+    if not sizes:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_block_size_{size}"), False).close()
+    elif sizes != {size}:
+        raise ValueError(f"{table_dir} was landed with block size {sorted(sizes)}, not {size}")
+
+
 def read_blocks(spark: SparkSession, table_dir: str, folders: Sequence[str]) -> DataFrame:
     return spark.read.option("basePath", table_dir).parquet(*folders)
 
@@ -104,6 +120,7 @@ def land_batch(
     the two passes over it (block ranges, then the append) and released.
     """
     spark = batch.sparkSession
+    check_block_size(spark, table_dir, size)
     blocked = drop_copies(with_block(batch, size).repartition(*LAYOUT)).persist()
     try:
         ranges = block_ranges(blocked)

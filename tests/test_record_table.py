@@ -60,3 +60,14 @@ def test_topic_names_are_escaped_like_spark(spark, tmp_path):
     stored = spark.read.parquet(table_dir)
     assert stored.count() == 2
     assert {r["topic"] for r in stored.collect()} == {odd_topic}
+
+
+def test_block_size_is_fixed_per_table(spark, tmp_path):
+    import pytest
+
+    table_dir = str(tmp_path / "t")
+    land_batch(_records(spark, [(0, 1)]), 0, table_dir, _keep, size=4)
+    with pytest.raises(ValueError):
+        land_batch(_records(spark, [(0, 2)]), 1, table_dir, _keep, size=8)
+    land_batch(_records(spark, [(0, 2)]), 1, table_dir, _keep, size=4)
+    assert _stored(spark, table_dir) == [(0, 1), (0, 2)]
