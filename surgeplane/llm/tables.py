@@ -17,7 +17,7 @@ from surgeplane.session import run_dir, table_path
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Rows that one window task numbers, on average.
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 10_000
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
