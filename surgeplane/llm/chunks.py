@@ -68,17 +68,17 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.bincount(owner, minlength=len(texts)), hashes.astype(np.uint64), coded.indices.to_numpy().astype(np.uint32)
 
 
-def _slices(table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(table: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.cumsum(pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(sizes):
         done = sizes[first - 1] if first else 0
-        last = max(first + 1, min(int(np.searchsorted(sizes, done + CHUNK_BYTES)), first + CHUNK_DOCUMENTS))
+        last = max(first + 1, min(int(np.searchsorted(sizes, done + chunk_bytes)), first + CHUNK_DOCUMENTS))
         yield table.slice(first, last - first)
         first = last
 
 
-def corpus_chunks(docs: DataFrame) -> DataFrame:
+def corpus_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Writes ``docs`` (``doc_id``, ``text``) as chunks and reads them back.
     Every row is kept; null texts have no words."""
 
@@ -87,7 +87,7 @@ def corpus_chunks(docs: DataFrame) -> DataFrame:
 
         number = TaskContext.get().partitionId() << 24
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, chunk_bytes):
                 n_words, hashes, codes = _split(part["text"])
                 yield arrow_rows(CHUNK_SCHEMA, [(number, part["doc_id"].to_pylist(), n_words, packed(hashes), packed(codes))])
                 number += 1
