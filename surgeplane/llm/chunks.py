@@ -140,3 +140,33 @@ def by_bucket(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     buckets = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     found, first = np.unique(buckets, return_index=True)
     return found, np.append(first, len(hashes))
+
+
+_KEY_REQUESTS = "bucket bigint, chunk bigint, keys binary, counts binary"
+KEY_ANSWERS = "chunk bigint, bucket bigint, totals binary"
+
+
+def key_totals(table: pa.Table) -> pa.Table:
+    """For the chunks that ask in one bucket, the corpus total of each key."""
+    keys = [unpacked(k.as_py(), np.uint64) for k in table["keys"]]
+    counts = np.concatenate([unpacked(c.as_py(), np.uint32) for c in table["counts"]])
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.minimum(np.bincount(at, counts), 2**32 - 1).astype(np.uint32)[at]
+    ends = np.cumsum([len(k) for k in keys])
+    parts = [packed(totals[e - len(k) : e]) for k, e in zip(keys, ends, strict=True)]
+    return pa.Table.from_batches([arrow_columns(KEY_ANSWERS, [table["chunk"].to_pylist(), table["bucket"].to_pylist(), parts])])
+
+
+def corpus_totals(chunks: DataFrame, keys_of: Callable[[dict], np.ndarray], bits: int) -> DataFrame:
+    """How often the hashes that ``keys_of`` gives for each chunk occur in all
+    chunks, in the order of the chunk's distinct hashes."""
+
+    def requests(row: dict) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(keys_of(row), return_counts=True)
+        buckets, bounds = by_bucket(keys, bits)
+        yield arrow_rows(_KEY_REQUESTS, [
+            (int(b), row["chunk"], packed(keys[bounds[i] : bounds[i + 1]]), packed(counts[bounds[i] : bounds[i + 1]].astype(np.uint32)))
+            for i, b in enumerate(buckets)
+        ])
+
+    return each_chunk(chunks, requests, _KEY_REQUESTS).groupBy("bucket").applyInArrow(key_totals, KEY_ANSWERS)
