@@ -33,7 +33,7 @@ _END, _START = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEA3D5B1F1)
 _WORD_BITS = np.uint64((1 << 40) - 1)
 
 _WORD_REQUESTS = "bucket bigint, chunk bigint, words binary, counts binary"
-_REQUESTS = "bucket bigint, chunk bigint, histories binary, sizes binary, words binary, counts binary, lower binary"
+_REQUESTS = "bucket bigint, chunk bigint, histories binary, sizes binary, words binary, counts binary, levels binary, lower binary"
 #: ``r1`` to ``r6``: how many n-grams occur that often; on one row per bucket.
 _COUNTS_OF_COUNTS = ", ".join(f"r{r} bigint" for r in range(1, DISCOUNTED + 2))
 _WORD_ANSWERS = f"chunk bigint, bucket bigint, counts binary, total bigint, types bigint, {_COUNTS_OF_COUNTS}"
@@ -166,6 +166,8 @@ def _gram_answers(chunks: DataFrame, order: int, models: list[dict], held_out, b
         lower = np.zeros(len(grams), np.float32)
         lower[at] = chunk.probabilities(order - 1, models)
         lower[counts == 0] = 0
+        # Words of equal count share a probability: each is sent once, then its number.
+        levels, lower = np.unique(lower, return_inverse=True)
         sizes = np.bincount((grams >> np.uint64(40)).astype(np.int64), minlength=len(histories)).astype(np.uint32)
         ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
         buckets, bounds = by_bucket(histories, bits)
@@ -174,7 +176,7 @@ def _gram_answers(chunks: DataFrame, order: int, models: list[dict], held_out, b
             own = slice(bounds[i], bounds[i + 1])
             part = slice(ends[bounds[i]], ends[bounds[i + 1]])
             rows.append((int(bucket), row["chunk"], packed(histories[own]), packed(sizes[own]),
-                         packed(grams[part] & _WORD_BITS), packed(counts[part]), packed(lower[part])))
+                         packed(grams[part] & _WORD_BITS), packed(counts[part]), packed(levels), packed(lower[part].astype(np.uint32))))
         yield arrow_rows(_REQUESTS, rows)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -187,7 +189,8 @@ def _gram_answers(chunks: DataFrame, order: int, models: list[dict], held_out, b
         grams, at = np.unique((after.astype(np.uint64) << np.uint64(40)) | np.concatenate(words), return_inverse=True)
         counts = np.bincount(at, np.concatenate(column("counts", np.uint32))).astype(np.int64)
         lower = np.zeros(len(grams))
-        np.maximum.at(lower, at, np.concatenate(column("lower", np.float32)))
+        sent = [levels[own] for levels, own in zip(column("levels", np.float32), column("lower", np.uint32), strict=True)]
+        np.maximum.at(lower, at, np.concatenate(sent))
         after = (grams >> np.uint64(40)).astype(np.int64)
         facts = np.zeros(len(names), _HISTORY)
         facts["total"] = np.bincount(after, counts, len(names))
