@@ -4,9 +4,10 @@ A report is a JSON object with the fields username, type, longitude and
 latitude.  Decoding is strict about the document and lenient about the
 coordinates, the way a typed record binder is:
 
-* the text must be one JSON object (single quotes, truncation, arrays,
-  blank text fail) -- parsed with ``try_parse_json`` into a VARIANT, so the
-  original JSON type of each field stays visible;
+* the text must be one JSON object and nothing else (single quotes,
+  truncation, trailing text, arrays, blank text fail) -- parsed with
+  ``try_parse_json`` into a VARIANT, so the original JSON type of each field
+  stays visible; of a repeated field the last value counts;
 * field names are exact (``Type`` is an unknown field), unknown fields are
   ignored;
 * ``type`` must be a string, ``username`` a string or null/absent;
@@ -33,7 +34,7 @@ BAD_COORDINATE = "bad_coordinate"
 
 # Text of a JSON number, as accepted inside a string coordinate or as a bare
 # rate value.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Spellings of the non-finite doubles, as strings.
 SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
@@ -90,6 +91,9 @@ def _reason(text: Column, is_object: Column, user_kind: Column, type_kind: Colum
 
 
 _TMP = "__pos_"
+# Put after the text inside an array: it is only found there if the text is one
+# complete JSON value, since the parser stops after the first value it has read.
+_END_OF_TEXT = "end of text 7c1e0f5a"
 
 
 def decode_positions(df: DataFrame, text: str, null_reason: str = MALFORMED_JSON) -> DataFrame:
@@ -104,18 +108,19 @@ def decode_positions(df: DataFrame, text: str, null_reason: str = MALFORMED_JSON
     and each field's JSON type is read once; Catalyst keeps them apart
     because the parsed values are used several times.
     """
+    # Read when the query is planned; without it a repeated field is an error.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = F.col(text)
-    staged = df.withColumn(f"{_TMP}doc", F.try_parse_json(t))
+    staged = df.withColumn(f"{_TMP}doc", F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END_OF_TEXT}"]'))))
     doc = F.col(f"{_TMP}doc")
     staged = staged.withColumns(
         {
-            # The parser stops after the first value, so the text must also
-            # end with the object's closing brace (trailing text is invalid).
-            f"{_TMP}obj": doc.isNotNull() & t.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"),
-            f"{_TMP}u": F.variant_get(doc, "$.username", "variant"),
-            f"{_TMP}t": F.variant_get(doc, "$.type", "variant"),
-            f"{_TMP}lo": F.variant_get(doc, "$.longitude", "variant"),
-            f"{_TMP}la": F.variant_get(doc, "$.latitude", "variant"),
+            f"{_TMP}obj": F.coalesce(F.try_variant_get(doc, "$[1]", "string") == F.lit(_END_OF_TEXT), F.lit(False))
+            & t.rlike(r"^[ \t\n\r]*\{"),
+            f"{_TMP}u": F.variant_get(doc, "$[0].username", "variant"),
+            f"{_TMP}t": F.variant_get(doc, "$[0].type", "variant"),
+            f"{_TMP}lo": F.variant_get(doc, "$[0].longitude", "variant"),
+            f"{_TMP}la": F.variant_get(doc, "$[0].latitude", "variant"),
         }
     )
     staged = staged.withColumns(

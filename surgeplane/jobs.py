@@ -66,6 +66,13 @@ ONE_SHOT_STREAM_JOBS: dict[str, Job] = {
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **ONE_SHOT_STREAM_JOBS}
 
+# Jobs that keep a log or table: they take its folder as a third argument, and
+# a later run with the same folder continues it.
+KEEPING_JOBS = {
+    "publish_positions", "publish_rates", "ingest_requests", "reject_positions", "log_rejects", "current_rate_table",
+    *ONE_SHOT_STREAM_JOBS,
+}
+
 STREAMS = {
     "rates": live.start_live_job,
     "landing": landing.start_landing,

@@ -5,7 +5,8 @@ one task; with three areas, or one area holding most rows, that is three
 tasks for the whole history.  Here the order column is cut into fixed-width
 buckets, the window runs per ``(key, bucket)``, and a small table of
 per-bucket results (one row per key and bucket) supplies what came before
-each bucket.  The join back uses the window's own partitioning, and AQE
+each bucket.  That table is itself cut into groups of buckets, so it may grow
+with the data.  The join back uses the window's own partitioning, and AQE
 broadcasts the bucket table when its measured size is small.
 """
 
@@ -17,6 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__seq_bucket"
+_GROUP = "__seq_group"
+# Buckets of one key whose results one task puts in order.
+BUCKETS_PER_GROUP = 10_000
+# Rows per bucket that ``bucket_width`` aims at.
+ROWS_PER_BUCKET = 200_000
+
+
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Width of time buckets, in microseconds, that hold about
+    ``rows_per_bucket`` rows each, from the number of rows and the time they
+    span.  It reads one column."""
+    time = F.unix_micros(order)
+    rows, first, last = df.agg(F.count(order), F.min(time), F.max(time)).head()
+    return max(1, (last - first) * rows_per_bucket // rows) if rows else 1
 
 
 def bucket_of(order: Column, width: int, is_time: bool = False) -> Column:
@@ -29,6 +44,11 @@ def bucket_of(order: Column, width: int, is_time: bool = False) -> Column:
     return F.coalesce(F.floor(value / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
 
 
+def _group_of_bucket() -> Column:
+    # Never null, for the same reason as the bucket itself.
+    return F.coalesce(F.floor(F.col(_BUCKET) / BUCKETS_PER_GROUP).cast("long"), F.lit(-1).cast("long"))
+
+
 def _bucketed(df: DataFrame, part: list[str], distinct: bool) -> DataFrame:
     # One shuffle by (key, bucket) serves everything after it: copies of a
     # row share key and bucket, so de-duplication needs no shuffle of its
@@ -58,10 +78,18 @@ def running_sums(
     totals = with_bucket.groupBy(*part).agg(
         *[F.sum(src).alias(f"__t_{dst}") for src, dst in values.items()]
     )
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *part,
-        *[F.coalesce(F.sum(f"__t_{dst}").over(before), F.lit(0)).alias(f"__c_{dst}") for dst in values.values()],
+    grouped = totals.withColumn(_GROUP, _group_of_bucket())
+    group_totals = grouped.groupBy(*keys, _GROUP).agg(*[F.sum(f"__t_{dst}").alias(f"__g_{dst}") for dst in values.values()])
+    groups_before = Window.partitionBy(*keys).orderBy(_GROUP).rowsBetween(Window.unboundedPreceding, -1)
+    buckets_before = Window.partitionBy(*keys, _GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    inside = grouped.select(
+        *part, _GROUP, *[F.coalesce(F.sum(f"__t_{dst}").over(buckets_before), F.lit(0)).alias(f"__i_{dst}") for dst in values.values()]
+    )
+    outside = group_totals.select(
+        *keys, _GROUP, *[F.coalesce(F.sum(f"__g_{dst}").over(groups_before), F.lit(0)).alias(f"__o_{dst}") for dst in values.values()]
+    )
+    carry = inside.join(outside, [*keys, _GROUP]).select(
+        *part, *[(F.col(f"__i_{dst}") + F.col(f"__o_{dst}")).alias(f"__c_{dst}") for dst in values.values()]
     )
 
     upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,11 +121,19 @@ def previous_value(
     with_bucket = _bucketed(df.withColumn(_BUCKET, bucket_of(F.col(order), width)), part, distinct)
 
     last = with_bucket.groupBy(*part).agg(F.max_by(F.col(value), F.col(order)).alias("__last"))
-    by_bucket = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = last.select(
+    grouped = last.withColumn(_GROUP, _group_of_bucket())
+    group_last = grouped.groupBy(*keys, _GROUP).agg(F.max_by("__last", _BUCKET).alias("__last"))
+    by_group = Window.partitionBy(*keys).orderBy(_GROUP)
+    by_bucket = Window.partitionBy(*keys, _GROUP).orderBy(_BUCKET)
+    outside = group_last.select(
+        *keys, _GROUP, F.lag("__last").over(by_group).alias("__outer"), F.lag(_GROUP).over(by_group).isNotNull().alias("__has_outer")
+    )
+    first_in_group = F.lag(_BUCKET).over(by_bucket).isNull()
+    inside = grouped.select(*part, _GROUP, F.lag("__last").over(by_bucket).alias("__inner"), first_in_group.alias("__opens"))
+    carry = inside.join(outside, [*keys, _GROUP]).select(
         *part,
-        F.lag("__last").over(by_bucket).alias("__carry"),
-        F.lag(_BUCKET).over(by_bucket).isNotNull().alias("__has_carry"),
+        F.when(F.col("__opens"), F.col("__outer")).otherwise(F.col("__inner")).alias("__carry"),
+        (~F.col("__opens") | F.col("__has_outer")).alias("__has_carry"),
     )
 
     inside = Window.partitionBy(*part).orderBy(order)

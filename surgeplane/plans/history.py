@@ -25,8 +25,10 @@ from surgeplane.operators.reports import (
 )
 from surgeplane.operators.sequence import running_sums
 from surgeplane.plans import sql_parts
+from surgeplane.schemas import PUBLISHED_POSITION, PUBLISHED_RATE
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import append_run, read_run, read_table
+from surgeplane.sources.log_tables import append_records
+from surgeplane.sources.tables import read_run, read_table
 
 EVENT_COLUMNS = ["event_id", "logged_at", "username", "type", "longitude", "latitude"]
 # Width of the event-id buckets that split a replay into parallel tasks.
@@ -247,20 +249,16 @@ def encode_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_partition_of(key, fallback, partitions: int = LOG_PARTITIONS):
     """Partition of a record: a hash of its key, so one key always lands in
     one partition; keyless records spread by ``fallback``."""
-    return F.pmod(F.coalesce(F.hash(key), F.hash(fallback)), F.lit(partitions)).cast("int")
-
-
-def write_log(records: DataFrame, out_dir: str) -> str:
-    """Appends records to a log folder laid out by partition and returns the
-    run id they carry.  Each task writes its own files into the partition
-    folders it holds, so the write stays parallel; the job fails if any
-    write fails."""
-    return append_run(records, out_dir, ("log_partition",))
+    # The hash of a null is a number, not null.
+    return F.pmod(F.when(key.isNull(), F.hash(fallback)).otherwise(F.hash(key)), F.lit(partitions)).cast("int")
 
 
 def publish_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Appends every report to a ten-partition position log keyed by
-    username and returns the records as written (read back from the log)."""
+    username and returns the records as written (read back from the log).
+
+    ``out_dir`` is the log's folder; named ``position_log.parquet``, it is a
+    table that the log jobs read."""
     out_dir = out_dir or run_dir(spark, "position_log")
     records = encode_positions(spark, tables_dir).select(
         "event_id",
@@ -269,24 +267,31 @@ def publish_positions(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.lit(POSITION_TOPIC).alias("topic"),
         log_partition_of(F.col("msg_key"), F.col("event_id")).alias("log_partition"),
     )
-    run_id = write_log(records, out_dir)
-    return read_run(spark, out_dir, run_id).select("event_id", "msg_key", "msg_value", "log_partition")
+    run_id = append_records(records, out_dir, "event_id")
+    return read_run(spark, out_dir, run_id, PUBLISHED_POSITION).select("event_id", "msg_key", "msg_value", "log_partition")
 
 
-def publish_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publishes the current rate of every priced area as rate records keyed
-    by area, and returns them as written."""
-    out_dir = out_dir or run_dir(spark, "rate_feed")
-    rates = history_area_rates(spark, tables_dir)
-    records = rates.select(
+def rate_records(rates: DataFrame) -> DataFrame:
+    """Rates per area as records of the rate feed, keyed by area."""
+    return rates.select(
+        F.xxhash64("area").alias("rate_id"),
         F.col("area").alias("msg_key"),
         render_rate(F.col("rate")).alias("msg_value"),
         "rate",
         F.lit(RATE_TOPIC).alias("topic"),
         log_partition_of(F.col("area"), F.col("area")).alias("log_partition"),
     )
-    run_id = write_log(records, out_dir)
-    return read_run(spark, out_dir, run_id).select("msg_key", "msg_value", "rate")
+
+
+def publish_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the current rate of every priced area as rate records keyed
+    by area, and returns them as written.
+
+    ``out_dir`` is the feed's folder; named ``rate_feed.parquet``, it is a table
+    that the rate-feed jobs read."""
+    out_dir = out_dir or run_dir(spark, "rate_feed")
+    run_id = append_records(rate_records(history_area_rates(spark, tables_dir)), out_dir, "rate_id")
+    return read_run(spark, out_dir, run_id, PUBLISHED_RATE).select("msg_key", "msg_value", "rate")
 
 
 __all__ = [

@@ -9,15 +9,12 @@ from surgeplane.config import DEFAULT_AREAS
 from surgeplane.functions.areas import area_name
 from surgeplane.operators.logs import decode_records, distinct_records, duplicate_records, reason_summary, receipts_by_key
 from surgeplane.operators.reports import area_counts, counted_reports, price
-from surgeplane.operators.sequence import running_sums
+from surgeplane.operators.sequence import bucket_width, running_sums
 from surgeplane.plans import sql_parts
-from surgeplane.schemas import RECORD_ID
+from surgeplane.schemas import LOG_REJECT, RECORD_ID
 from surgeplane.session import run_dir
 from surgeplane.sources.tables import append_run, read_run, read_table
 
-# Width in microseconds of the time buckets that split a log replay.
-REPLAY_BUCKET_MICROS = 10 * 60 * 1_000_000
-
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "position_log")
@@ -32,8 +29,9 @@ def decode_position_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The position topic as typed events in one batch: each distinct record
     whose value decodes, with its identity and time.  The batch twin of the
     landing stream."""
-    decoded = decoded_log(distinct_records(_log(spark, tables_dir))).where(F.col("reason").isNull())
-    return decoded.select(*RECORD_ID, "log_time", "username", "type", "longitude", "latitude")
+    # Copies are dropped after decoding, on the typed columns alone.
+    decoded = decoded_log(_log(spark, tables_dir)).where(F.col("reason").isNull())
+    return distinct_records(decoded.select(*RECORD_ID, "log_time", "username", "type", "longitude", "latitude"))
 
 
 def log_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,10 +44,8 @@ def log_area_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def undecodable_records(records: DataFrame) -> DataFrame:
     """Distinct records whose value does not decode, with the reason."""
-    decoded = decoded_log(distinct_records(records))
-    return decoded.where(F.col("reason").isNotNull()).select(
-        *RECORD_ID, "log_time", "msg_key", "msg_value", "reason"
-    )
+    rejects = decoded_log(records).where(F.col("reason").isNotNull())
+    return distinct_records(rejects.select(*RECORD_ID, "log_time", "msg_key", "msg_value", "reason"))
 
 
 def log_rejects(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -57,12 +53,13 @@ def log_rejects(spark: SparkSession, tables_dir: str, table_dir: str | None = No
     table and returns them (read back from the table)."""
     table_dir = table_dir or run_dir(spark, "log_rejects")
     run_id = append_run(undecodable_records(_log(spark, tables_dir)), table_dir)
-    return read_run(spark, table_dir, run_id).select(*RECORD_ID, "log_time", "msg_key", "msg_value", "reason")
+    return read_run(spark, table_dir, run_id, LOG_REJECT).select(*RECORD_ID, "log_time", "msg_key", "msg_value", "reason")
 
 
 def log_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable records per reason with the first and last record time."""
-    rejects = undecodable_records(_log(spark, tables_dir))
+    rejects = decoded_log(_log(spark, tables_dir)).where(F.col("reason").isNotNull())
+    rejects = distinct_records(rejects.select(*RECORD_ID, "log_time", "reason"))
     return reason_summary(rejects, "reason", "log_time", "records", "first_time", "last_time")
 
 
@@ -76,11 +73,13 @@ def position_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receipts_by_key(_log(spark, tables_dir))
 
 
-def log_rate_replay(spark: SparkSession, tables_dir: str, width_micros: int = REPLAY_BUCKET_MICROS) -> DataFrame:
+def log_rate_replay(spark: SparkSession, tables_dir: str, width_micros: int | None = None) -> DataFrame:
     """The rate of the touched area after every counted record, in log
     order: producer time, ties broken by partition and offset.  Rows start
-    once the area has both roles."""
-    decoded = decoded_log(_log(spark, tables_dir)).where(F.col("reason").isNull())
+    once the area has both roles.  The time buckets that split the replay are
+    as wide as the log's density asks for, unless ``width_micros`` is given."""
+    log = _log(spark, tables_dir)
+    decoded = decoded_log(log).where(F.col("reason").isNull())
     reports = counted_reports(decoded, ids=RECORD_ID, keep=["log_time"], dedup=False).select(
         *RECORD_ID,
         "log_time",
@@ -94,7 +93,7 @@ def log_rate_replay(spark: SparkSession, tables_dir: str, width_micros: int = RE
         keys=["area_idx"],
         order=["log_time", "topic", "log_partition", "log_offset"],
         values={"c": "contractor_count", "u": "customer_count"},
-        width=width_micros,
+        width=width_micros or bucket_width(log, "log_time"),
         is_time=True,
         distinct=True,
     )

@@ -19,6 +19,10 @@ from surgeplane.session import run_dir
 from surgeplane.sources.tables import read_table
 
 
+# A hidden file that marks a version of the rate table as written in full.
+COMPLETE = "_COMPLETE"
+
+
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_rates(read_table(spark, tables_dir, "rate_feed"))
 
@@ -29,20 +33,23 @@ def decode_rate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark, tables_dir)
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Number of the newest stored version of a rate table, if any."""
+def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
+    """The stored versions of a rate table, and whether each is complete."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    versions = [
-        int(status.getPath().getName().split("=", 1)[1])
-        for status in fs.listStatus(path)
-        if status.isDirectory() and status.getPath().getName().startswith("version=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-    ]
-    return max(versions) if versions else None
+        return {}
+    folders = [status.getPath() for status in fs.listStatus(path) if status.isDirectory()]
+    return {
+        int(f.getName().split("=", 1)[1]): fs.exists(jvm.org.apache.hadoop.fs.Path(f, COMPLETE))
+        for f in folders if f.getName().startswith("version=")
+    }
+
+
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
 
 
 def merge_into_rate_table(spark: SparkSession, records: DataFrame, table_dir: str) -> DataFrame:
@@ -51,16 +58,18 @@ def merge_into_rate_table(spark: SparkSession, records: DataFrame, table_dir: st
 
     Each merge reads the newest complete version, merges the records into
     it and writes the result as the next version folder; nothing is
-    overwritten or deleted, and a failed merge leaves no complete version
-    behind.  The stored state keeps tombstones, so merging the same records
+    overwritten or deleted.  A failed merge leaves an incomplete version behind,
+    which later merges pass over.  The stored state keeps tombstones, so merging the same records
     again, or older ones, changes nothing.
     """
-    latest = _latest_version(spark, table_dir)
+    versions = _versions(spark, table_dir)
+    latest = max((number for number, complete in versions.items() if complete), default=None)
     state = None if latest is None else spark.read.parquet(f"{table_dir}/version={latest}")
     merged = merge_rates(state, typed_rates(records))
-    target = f"{table_dir}/version={0 if latest is None else latest + 1}"
+    target = f"{table_dir}/version={max(versions, default=-1) + 1}"
     merged.write.mode("errorifexists").parquet(target)
-    return current_rates(spark.read.parquet(target))
+    _mark_complete(spark, target)
+    return current_rates(spark.read.schema(merged.schema).parquet(target))
 
 
 def current_rate_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

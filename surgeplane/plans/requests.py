@@ -16,9 +16,10 @@ from surgeplane.operators.logs import reason_summary
 from surgeplane.operators.requests import ACCEPTED, accepted, rejected, validate_requests
 from surgeplane.plans import sql_parts
 from surgeplane.plans.history import log_partition_of
-from surgeplane.schemas import REJECT
+from surgeplane.schemas import INGESTED_POSITION, LANDED_SUBMISSIONS, RECORD_ID, REJECT
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import RUN_ID, append_run, read_run, read_table
+from surgeplane.sources.log_tables import append_records
+from surgeplane.sources.tables import append_run, read_run, read_table
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def reject_positions(spark: SparkSession, tables_dir: str, table_dir: str | None
     the rows appended (read back from the table)."""
     table_dir = table_dir or run_dir(spark, "reject_positions")
     run_id = append_run(rejected(_validated(spark, tables_dir)), table_dir)
-    return read_run(spark, table_dir, run_id).select(*REJECT.fieldNames())
+    return read_run(spark, table_dir, run_id, REJECT).select(*REJECT.fieldNames())
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,32 +79,22 @@ def write_ingest(validated: DataFrame, out_dir: str) -> str:
 
 
 def _run_submissions(spark: SparkSession, out_dir: str, run_id: str, outcome: str) -> DataFrame:
-    landed = read_run(spark, f"{out_dir}/submissions", run_id)
+    landed = read_run(spark, f"{out_dir}/submissions", run_id, LANDED_SUBMISSIONS)
     return landed.where(F.col("outcome") == F.lit(outcome))
 
 
-def append_to_log(spark: SparkSession, out_dir: str, run_id: str) -> None:
+def append_to_log(spark: SparkSession, out_dir: str, run_id: str, log_dir: str) -> str:
     """Appends one run's accepted submissions to the position log, reading
     them back from the landed submissions (the accepted partition only), so
-    the bodies are not decoded twice.  The log rows carry the run id."""
+    the bodies are not decoded twice.  Returns the run id of the append."""
     events = _run_submissions(spark, out_dir, run_id, "accepted")
-    records = position_records(events, "request_id").withColumn(RUN_ID, F.lit(run_id))
-    records.write.mode("append").partitionBy("log_partition").parquet(f"{out_dir}/position_log")
-
-
-def receipts(spark: SparkSession, out_dir: str, run_id: str) -> DataFrame:
-    """Where each record of one run landed in the position log: topic,
-    partition, file and row within it (the file-log analogue of an offset),
-    and the write time."""
-    log = read_run(spark, f"{out_dir}/position_log", run_id)
-    return log.select(
-        "request_id",
-        "topic",
-        "log_partition",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.row_index").alias("log_offset"),
-        F.col("_metadata.file_modification_time").alias("log_time"),
-    )
+    return append_records(position_records(events, "request_id"), log_dir, "request_id")
+
+
+def receipts(spark: SparkSession, log_dir: str, run_id: str) -> DataFrame:
+    """Where each record of one append landed in the position log: topic,
+    partition, offset and time."""
+    return read_run(spark, log_dir, run_id, INGESTED_POSITION).select("request_id", *RECORD_ID, "log_time")
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,16 +102,16 @@ def ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     events to the position log, records where each append landed, and
     returns the accepted events of this run."""
     out_dir = out_dir or run_dir(spark, "ingest_requests")
+    log_dir = f"{out_dir}/position_log.parquet"
     run_id = write_ingest(_validated(spark, tables_dir), out_dir)
-    append_to_log(spark, out_dir, run_id)
-    receipts(spark, out_dir, run_id).write.mode("append").parquet(f"{out_dir}/receipts")
+    receipts(spark, log_dir, append_to_log(spark, out_dir, run_id, log_dir)).write.mode("append").parquet(f"{out_dir}/receipts")
     return _run_submissions(spark, out_dir, run_id, "accepted").select(*ACCEPTED)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reject table of an ingest folder: request id, receive time,
     reason and raw body."""
-    landed = spark.read.parquet(f"{out_dir}/submissions").where(F.col("outcome") == "rejected")
+    landed = spark.read.schema(LANDED_SUBMISSIONS).parquet(f"{out_dir}/submissions").where(F.col("outcome") == "rejected")
     return landed.select("request_id", F.col("received_at").alias("timestamp"), "message", "details")
 
 

@@ -61,16 +61,6 @@ RATE_FEED = StructType(
     ]
 )
 
-# A decoded report, as carried through the pricing jobs.
-POSITION = StructType(
-    [
-        StructField("username", StringType()),
-        StructField("type", StringType()),
-        StructField("longitude", DoubleType()),
-        StructField("latitude", DoubleType()),
-    ]
-)
-
 REJECT = StructType(
     [
         StructField("request_id", LongType()),
@@ -80,17 +70,12 @@ REJECT = StructType(
     ]
 )
 
-TYPED_RATE = StructType(
-    [
-        StructField("topic", StringType()),
-        StructField("log_partition", IntegerType()),
-        StructField("log_offset", LongType()),
-        StructField("log_time", TimestampType()),
-        StructField("area", StringType()),
-        StructField("rate", DoubleType()),
-        StructField("tombstone", BooleanType()),
-    ]
-)
+# Records as the publishing jobs append them to a log folder.
+PUBLISHED_POSITION = StructType([StructField("event_id", LongType()), *POSITION_LOG.fields])
+PUBLISHED_RATE = StructType([StructField("rate", DoubleType()), *RATE_FEED.fields])
+INGESTED_POSITION = StructType([StructField("request_id", LongType()), *POSITION_LOG.fields])
+
+LOG_REJECT = StructType([*RATE_FEED.fields, StructField("reason", StringType())])
 
 TABLES = {
     "position_log": POSITION_LOG,
@@ -125,6 +110,41 @@ LANDED_LOG = StructType(
     ]
 )
 
+_RECORD = [StructField("topic", StringType()), StructField("log_partition", IntegerType()), StructField("log_offset", LongType())]
+
+# The landed rate feed as typed records, and as rendered lines.
+LANDED_RATE = StructType(
+    [
+        *_RECORD,
+        StructField("log_time", TimestampType()),
+        StructField("area", StringType()),
+        StructField("rate", DoubleType()),
+        StructField("tombstone", BooleanType()),
+    ]
+)
+LANDED_LINE = StructType([*_RECORD, StructField("line", StringType())])
+
+# What the continuous rate job publishes per micro-batch.
+RATE_UPDATE = StructType(
+    [
+        StructField("area", StringType()),
+        StructField("contractor_count", LongType()),
+        StructField("customer_count", LongType()),
+        StructField("rate", DoubleType()),
+        StructField("msg_key", StringType()),
+        StructField("msg_value", StringType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+COUNT_CHANGE = StructType(
+    [
+        StructField("role", StringType()),
+        StructField("area", StringType()),
+        StructField("count", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
 # Landed submissions: accepted (typed) or rejected (reason and raw body).
 LANDED_SUBMISSIONS = StructType(
     [

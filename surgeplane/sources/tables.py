@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from surgeplane.schemas import TABLES
 from surgeplane.session import table_path
@@ -20,14 +21,37 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _path(spark: SparkSession, path: str):
+    """A path and its file system, whatever store it is in."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _path(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Makes a folder if there is none, so that a stream can start on it
+    before its first file arrives."""
+    jpath, fs = _path(spark, path)
+    fs.mkdirs(jpath)
+    return path
+
+
+def stream_folder(spark: SparkSession, path: str, schema: StructType, options: dict[str, str] | None = None) -> DataFrame:
+    """Streams a parquet folder: what is there and what is added later.
+
+    By default a file stream ignores files that are a week older than the
+    newest one it has seen; here every file counts, however old.  ``options``
+    are those of the file source; ``maxFilesPerTrigger`` and
+    ``maxBytesPerTrigger`` split a large backlog into several micro-batches.
+    """
+    return spark.readStream.schema(schema).options(**{"maxFileAge": "36500d", **(options or {})}).parquet(path)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Streaming read of one table with its fixed schema.
 
     A table stored as a folder is streamed as that folder, so files added
@@ -35,12 +59,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     streamed from its parent folder with a file-name filter.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    if is_folder(spark, path):
+        return stream_folder(spark, path, TABLES[name], options)
+    return stream_folder(spark, tables_dir, TABLES[name], {"pathGlobFilter": f"{name}.parquet", **(options or {})})
 
 
 RUN_ID = "run_id"
@@ -59,6 +80,8 @@ def append_run(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()
     return run_id
 
 
-def read_run(spark: SparkSession, table_dir: str, run_id: str) -> DataFrame:
-    """The rows one run appended to a table."""
-    return spark.read.parquet(table_dir).where(F.col(RUN_ID) == F.lit(run_id))
+def read_run(spark: SparkSession, table_dir: str, run_id: str, schema: StructType) -> DataFrame:
+    """The rows one run appended to a table, with the columns of ``schema``.
+    A run that wrote nothing has no rows."""
+    tagged = StructType([*schema.fields, StructField(RUN_ID, StringType())])
+    return spark.read.schema(tagged).parquet(table_dir).where(F.col(RUN_ID) == F.lit(run_id)).drop(RUN_ID)

@@ -1,10 +1,11 @@
 """Continuous ingest of report submissions.
 
 Two chained queries: submissions land once, split by outcome (accepted as
-typed events, rejected with reason and raw body); accepted submissions then
-stream into the position log, keyed by username.  Both use the file sink's
-exactly-once commit, so a stop and restart neither loses nor repeats a
-submission.  Submission ids are unique, so no de-duplication state is kept.
+typed events, rejected with reason and raw body), with the file sink's
+exactly-once commit; accepted submissions then stream into the position log,
+keyed by username.  A batch that is repeated after a failure skips what the log
+already holds, so a stop and restart neither loses nor repeats a submission.
+Submission ids are unique, so no de-duplication state is kept.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from surgeplane.operators.requests import ACCEPTED, validate_requests
 from surgeplane.plans.requests import position_records
 from surgeplane.schemas import LANDED_SUBMISSIONS
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import stream_table
+from surgeplane.sources.log_tables import append_records, not_in_log
+from surgeplane.sources.tables import ensure_folder, stream_folder, stream_table
 from surgeplane.streaming.sinks import finish, start_append
 
 
@@ -33,12 +35,20 @@ def landed_submissions(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+def start_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    trigger: dict | None = None,
+    options: dict[str, str] | None = None,
+    log_dir: str | None = None,
+):
     """Starts the submission landing and the position-log append queries.
     Without a trigger each runs once over what is available, one after the
-    other."""
+    other.  ``log_dir`` is the log to append to, by default one in ``out_dir``."""
+    log_dir = log_dir or f"{out_dir}/position_log.parquet"
     submissions = start_append(
-        landed_submissions(stream_table(spark, tables_dir, "position_requests")),
+        landed_submissions(stream_table(spark, tables_dir, "position_requests", options)),
         f"{out_dir}/submissions",
         f"{out_dir}/_checkpoints/submissions",
         partition_by=["outcome"],
@@ -46,19 +56,14 @@ def start_ingest(spark: SparkSession, tables_dir: str, out_dir: str, trigger: di
     )
     if trigger is None:
         finish(submissions)
-    accepted = (
-        spark.readStream.schema(LANDED_SUBMISSIONS)
-        .parquet(f"{out_dir}/submissions")
-        .where(F.col("outcome") == "accepted")
-    )
-    log = start_append(
-        position_records(accepted, "request_id"),
-        f"{out_dir}/position_log",
-        f"{out_dir}/_checkpoints/position_log",
-        partition_by=["log_partition"],
-        trigger=trigger,
-    )
-    return submissions, log
+    landed = stream_folder(spark, ensure_folder(spark, f"{out_dir}/submissions"), LANDED_SUBMISSIONS)
+    accepted = position_records(landed.where(F.col("outcome") == "accepted"), "request_id")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_records(not_in_log(batch, log_dir, "request_id"), log_dir, "request_id")
+
+    log = accepted.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/position_log").foreachBatch(append)
+    return submissions, log.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def stream_ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

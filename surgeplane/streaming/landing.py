@@ -18,7 +18,7 @@ from surgeplane.config import RATE_LINE_PREFIX
 from surgeplane.functions.json_codec import parse_bare_number
 from surgeplane.operators.logs import decode_records
 from surgeplane.plans import sql_parts
-from surgeplane.schemas import LANDED_LOG, RECORD_ID
+from surgeplane.schemas import LANDED_LINE, LANDED_LOG, LANDED_RATE, RECORD_ID
 from surgeplane.session import run_dir
 from surgeplane.sources.tables import stream_table
 from surgeplane.streaming.record_table import BLOCK, land_batch
@@ -54,37 +54,39 @@ def start_record_landing(
     checkpoint: str,
     transform: Callable[[DataFrame], DataFrame],
     extra_layout: tuple[str, ...] = (),
-    after: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
 ):
     """Starts a query that lands each micro-batch of a log stream into
-    ``table_dir``; ``after`` then receives the batch's stored rows."""
+    ``table_dir``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stored = land_batch(batch, batch_id, table_dir, transform, extra_layout)
-        if after is not None:
-            after(stored, batch_id)
+        land_batch(batch, batch_id, table_dir, transform, extra_layout)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    records = stream.select(*RECORD_ID, "log_time", "msg_key", "msg_value")
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_landing(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | None,
     out_dir: str,
     trigger: dict | None = None,
-    after: Callable[[DataFrame, int], None] | None = None,
+    options: dict[str, str] | None = None,
+    stream: DataFrame | None = None,
 ):
-    """Starts the landing stream of ``position_log`` into ``out_dir/landed``.
-    Without a trigger it runs once over what is available."""
+    """Starts the landing of the position topic into ``out_dir/landed``.
+
+    Records come from ``stream`` (a message topic, say) or else from the table
+    ``position_log``.  Without a trigger the query runs once over what is
+    available; ``options`` of the file source can split a large backlog into
+    micro-batches."""
     return start_record_landing(
-        stream_table(spark, tables_dir, "position_log"),
+        stream if stream is not None else stream_table(spark, tables_dir, "position_log", options),
         f"{out_dir}/landed",
         f"{out_dir}/_checkpoints/landed",
         landed_records,
         ("outcome",),
-        after,
         trigger,
     )
 
@@ -116,12 +118,19 @@ def rate_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def start_rate_feed_landing(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+def start_rate_feed_landing(
+    spark: SparkSession,
+    tables_dir: str | None,
+    out_dir: str,
+    trigger: dict | None = None,
+    options: dict[str, str] | None = None,
+    stream: DataFrame | None = None,
+):
     """Starts the landing of the rate feed as typed records into
     ``out_dir/rates``.  Without a trigger it runs once over what is
     available."""
     return start_record_landing(
-        stream_table(spark, tables_dir, "rate_feed"),
+        stream if stream is not None else stream_table(spark, tables_dir, "rate_feed", options),
         f"{out_dir}/rates",
         f"{out_dir}/_checkpoints/rates",
         rate_columns,
@@ -133,7 +142,7 @@ def land_rate_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Lands the rate feed as typed (area, rate) records, each once."""
     out_dir = out_dir or run_dir(spark, "land_rate_feed")
     finish(start_rate_feed_landing(spark, tables_dir, out_dir))
-    return spark.read.parquet(f"{out_dir}/rates").select(*RECORD_ID, "log_time", "area", "rate", "tombstone")
+    return spark.read.schema(LANDED_RATE).parquet(f"{out_dir}/rates").select(*RECORD_ID, "log_time", "area", "rate", "tombstone")
 
 
 def rate_lines(records: DataFrame) -> DataFrame:
@@ -145,11 +154,18 @@ def rate_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def start_rate_listener(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
+def start_rate_listener(
+    spark: SparkSession,
+    tables_dir: str | None,
+    out_dir: str,
+    trigger: dict | None = None,
+    options: dict[str, str] | None = None,
+    stream: DataFrame | None = None,
+):
     """Starts the listener: one rendered line per rate record into
     ``out_dir/lines``, with its own checkpoint."""
     return start_record_landing(
-        stream_table(spark, tables_dir, "rate_feed"),
+        stream if stream is not None else stream_table(spark, tables_dir, "rate_feed", options),
         f"{out_dir}/lines",
         f"{out_dir}/_checkpoints/lines",
         rate_lines,
@@ -162,7 +178,7 @@ def rate_listener(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     one text line per record, each record once."""
     out_dir = out_dir or run_dir(spark, "rate_listener")
     finish(start_rate_listener(spark, tables_dir, out_dir))
-    return spark.read.parquet(f"{out_dir}/lines").select(*RECORD_ID, "line")
+    return spark.read.schema(LANDED_LINE).parquet(f"{out_dir}/lines").select(*RECORD_ID, "line")
 
 
 # DuckDB statements restating what the landing jobs return; the tests

@@ -1,23 +1,20 @@
 """The continuous rate job.
 
-One streaming query over the position topic.  Each micro-batch
-
-1. lands its new records (``landing``): decoded once each, undecodable ones
-   quarantined, records already stored skipped;
-2. counts the batch's landed reports per area and role and adds them to the
-   running counts of the previous batch, a table of at most one row per
-   area and role;
-3. publishes, for every area whose counts changed and that has both roles,
-   a rate update: the record ``(msg_key = area, msg_value = rate as a bare
-   JSON number)`` with the counts behind it; and the changed counts
-   themselves as a changelog.
-
-Counting both roles per area in one aggregate is the streaming form of
-joining the two count tables on area.  Counts never fall, so a published
-rate is never retracted.  Each batch writes its outputs into folders named
-by batch id, replaced if the batch is replayed after a failure, and the
-counts it starts from are those stored for the previous batch, so a replay
-gives the same outputs.
+Three streaming queries, each with its own checkpoint:
+
+1. ``landing`` lands the position topic as a table: each record once, decoded
+   once, undecodable ones quarantined;
+2. the rates query reads that table and counts both roles per area; for every
+   area whose counts changed and that has both roles it publishes a rate update:
+   the record ``(msg_key = area, msg_value = rate as a bare JSON number)`` with
+   the counts behind it;
+3. the changelog query reads the same table and publishes each changed count
+   of a role in an area.
+
+Spark keeps the running counts, at most six rows, as streaming state.  Counts
+never fall, so a published rate is never retracted.  Updates are appended with
+the number of their micro-batch; one that is repeated after a failure appends the
+same rows again, and readers take them once.
 """
 
 from __future__ import annotations
@@ -25,88 +22,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeplane.config import BASE_PRICE, CONTRACTOR, SENSITIVITY
-from surgeplane.functions.areas import area_index, area_name
 from surgeplane.functions.json_codec import render_rate
-from surgeplane.functions.pricing import surge_rate
-from surgeplane.functions.roles import is_counted, is_role
-from surgeplane.operators.reports import role_name
+from surgeplane.operators.reports import area_counts, counted_reports, price, role_counts
 from surgeplane.plans import sql_parts
+from surgeplane.schemas import COUNT_CHANGE, LANDED_LOG, RATE_UPDATE
 from surgeplane.session import run_dir
+from surgeplane.sources.tables import ensure_folder, stream_folder
 from surgeplane.streaming.landing import LANDED, start_landing
 from surgeplane.streaming.sinks import finish
 
-COUNT_KEYS = ["area_idx", "is_contractor"]
 
+def _reports(spark: SparkSession, out_dir: str, options: dict[str, str] | None) -> DataFrame:
+    """The landed reports that count, as a stream of area and role."""
+    landed = stream_folder(spark, ensure_folder(spark, f"{out_dir}/landed"), LANDED_LOG, options)
+    return counted_reports(landed.where(F.col("outcome") == LANDED), ids=[], dedup=False)
 
-def _counted(landed: DataFrame) -> DataFrame:
-    return landed.where((F.col("outcome") == LANDED) & is_counted(F.col("type"))).select(
-        area_index(F.col("longitude"), F.col("latitude")).alias("area_idx"),
-        is_role(F.col("type"), CONTRACTOR).alias("is_contractor"),
-    )
 
+def _start_updates(changed: DataFrame, out_dir: str, name: str, trigger: dict | None):
+    """Appends each micro-batch's changed rows to ``out_dir/name``."""
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/{name}")
 
+    writer = changed.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+    return writer.foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start()
 
-def _previous_counts(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    path = f"{out_dir}/counts/batch_id={batch_id - 1}"
-    return spark.read.parquet(path) if batch_id > 0 and _exists(spark, f"{path}/_SUCCESS") else None
 
+def start_rate_updates(spark: SparkSession, out_dir: str, trigger: dict | None = None, options: dict[str, str] | None = None):
+    """Starts the query that prices the areas of the landed table."""
+    rates = price(area_counts(_reports(spark, out_dir, options)))
+    updates = rates.withColumns({"msg_key": F.col("area"), "msg_value": render_rate(F.col("rate"))})
+    return _start_updates(updates, out_dir, "rate_updates", trigger)
 
-def per_area(counts: DataFrame, base: float = BASE_PRICE, sensitivity: float = SENSITIVITY) -> DataFrame:
-    """Running counts per role and area as rate rows for areas with both roles."""
-    wide = counts.groupBy("area_idx").agg(
-        F.sum(F.when(F.col("is_contractor"), F.col("count")).otherwise(0)).alias("contractor_count"),
-        F.sum(F.when(~F.col("is_contractor"), F.col("count")).otherwise(0)).alias("customer_count"),
-    )
-    priced = wide.where((F.col("contractor_count") > 0) & (F.col("customer_count") > 0))
-    rate = surge_rate(F.col("customer_count"), F.col("contractor_count"), base, sensitivity)
-    return priced.select(
-        "area_idx",
-        area_name(F.col("area_idx")).alias("area"),
-        F.col("contractor_count").cast("long").alias("contractor_count"),
-        F.col("customer_count").cast("long").alias("customer_count"),
-        rate.alias("rate"),
-    ).select("*", F.col("area").alias("msg_key"), render_rate(F.col("rate")).alias("msg_value"))
-
-
-def advance_counts(stored: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Adds one landed micro-batch to the running counts and publishes the
-    changed counts and rates of that batch."""
-    spark = stored.sparkSession
-    counted = _counted(stored).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("count"))
-    # At most one row per area and role: taken once, so the three uses
-    # below do not each read the batch's landed rows again.
-    delta = spark.createDataFrame(counted.collect(), counted.schema)
-    previous = _previous_counts(spark, out_dir, batch_id)
-    both = delta if previous is None else previous.select(*COUNT_KEYS, "count").unionByName(delta)
-    totals = both.groupBy(*COUNT_KEYS).agg(F.sum("count").cast("long").alias("count"))
-    counts_path = f"{out_dir}/counts/batch_id={batch_id}"
-    totals.write.mode("overwrite").parquet(counts_path)
-
-    counts = spark.read.parquet(counts_path)
-    changed = counts.join(delta.select(*COUNT_KEYS), COUNT_KEYS, "left_semi")
-    changed.select(
-        role_name(F.col("is_contractor")).alias("role"),
-        area_name(F.col("area_idx")).alias("area"),
-        "count",
-    ).write.mode("overwrite").parquet(f"{out_dir}/count_changes/batch_id={batch_id}")
-
-    touched = delta.select("area_idx").distinct()
-    updates = per_area(counts).join(touched, "area_idx", "left_semi").drop("area_idx")
-    updates.write.mode("overwrite").parquet(f"{out_dir}/rate_updates/batch_id={batch_id}")
-
-
-def start_live_job(spark: SparkSession, tables_dir: str, out_dir: str, trigger: dict | None = None):
-    """Starts the continuous rate job (landing, counts, rate updates and the
-    count changelog) with its checkpoint under ``out_dir``."""
-    return start_landing(
-        spark, tables_dir, out_dir, trigger, after=lambda stored, batch_id: advance_counts(stored, batch_id, out_dir)
-    )
+
+def start_count_changelog(spark: SparkSession, out_dir: str, trigger: dict | None = None, options: dict[str, str] | None = None):
+    """Starts the query that publishes each changed count of the landed table."""
+    changes = role_counts(_reports(spark, out_dir, options))
+    return _start_updates(changes, out_dir, "count_changes", trigger)
+
+
+def start_live_job(
+    spark: SparkSession,
+    tables_dir: str | None,
+    out_dir: str,
+    trigger: dict | None = None,
+    options: dict[str, str] | None = None,
+    stream: DataFrame | None = None,
+    outputs=(start_rate_updates, start_count_changelog),
+):
+    """Starts the continuous rate job with everything it keeps under
+    ``out_dir``.  Records come from ``stream`` or else from the table
+    ``position_log``.  Without a trigger the landing runs to its end over what is
+    available before the other queries do the same."""
+    landing = start_landing(spark, tables_dir, out_dir, trigger, options, stream)
+    if trigger is None:
+        finish(landing)
+    return (landing, *(start(spark, out_dir, trigger, options) for start in outputs))
 
 
 def _latest(updates: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -115,21 +86,22 @@ def _latest(updates: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
 
 
 def read_rate_updates(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rate_updates")
+    """Every published rate update, once."""
+    return spark.read.schema(RATE_UPDATE).parquet(f"{out_dir}/rate_updates").distinct()
 
 
 def live_area_rates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the continuous rate job over the position topic and returns the
     final state: the latest published update of every priced area."""
     out_dir = out_dir or run_dir(spark, "live_area_rates")
-    finish(start_live_job(spark, tables_dir, out_dir))
+    finish(*start_live_job(spark, tables_dir, out_dir, outputs=(start_rate_updates,)))
     return _latest(read_rate_updates(spark, out_dir), ["area"], ["contractor_count", "customer_count", "rate"])
 
 
 def stream_rate_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rate update rows emitted per trigger by the continuous rate job."""
     out_dir = out_dir or run_dir(spark, "stream_rate_updates")
-    finish(start_live_job(spark, tables_dir, out_dir))
+    finish(*start_live_job(spark, tables_dir, out_dir, outputs=(start_rate_updates,)))
     return read_rate_updates(spark, out_dir).select(
         "batch_id", "area", "contractor_count", "customer_count", "rate", "msg_key", "msg_value"
     )
@@ -139,8 +111,8 @@ def stream_count_changelog(spark: SparkSession, tables_dir: str, out_dir: str |
     """Keeps the running count of each role per area from the position
     topic, emitting each change; returns the final counts."""
     out_dir = out_dir or run_dir(spark, "stream_count_changelog")
-    finish(start_live_job(spark, tables_dir, out_dir))
-    changes = spark.read.parquet(f"{out_dir}/count_changes")
+    finish(*start_live_job(spark, tables_dir, out_dir, outputs=(start_count_changelog,)))
+    changes = spark.read.schema(COUNT_CHANGE).parquet(f"{out_dir}/count_changes")
     return _latest(changes, ["role", "area"], ["count"])
 
 

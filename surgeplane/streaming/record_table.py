@@ -17,10 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgeplane.operators.copies import drop_copies
 from surgeplane.schemas import RECORD_ID
 
 # Offsets per block folder; a micro-batch reads back the stored identities
@@ -29,11 +28,8 @@ from surgeplane.schemas import RECORD_ID
 OFFSET_BLOCK_SIZE = 1 << 20
 BLOCK = "offset_block"
 BATCH = "batch_id"
+_STORED = "__stored"
 LAYOUT = ("topic", "log_partition", BLOCK)
-# Up to this many blocks of one log partition are probed one by one;
-# wider ranges list the partition's folder once.
-_PROBE_LIMIT = 64
-
 
 # Characters Spark escapes in partition folder names, as %XX.
 _ESCAPED = {chr(c) for c in range(1, 32)} | set('"#%\'*/:=?\\\x7f{[]^')
@@ -66,18 +62,10 @@ def block_folders(spark: SparkSession, table_dir: str, ranges: list[tuple[str, i
         base = f"{table_dir}/topic={partition_folder_value(topic)}/log_partition={partition}"
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(base)):
             continue
-        if hi - lo < _PROBE_LIMIT:
-            for block in range(lo, hi + 1):
-                folder = f"{base}/{BLOCK}={block}"
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
-                    folders.append(folder)
-        else:
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base)):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{BLOCK}="):
-                    block = int(name.split("=", 1)[1])
-                    if lo <= block <= hi:
-                        folders.append(f"{base}/{name}")
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BLOCK}=") and lo <= int(name.split("=", 1)[1]) <= hi:
+                folders.append(f"{base}/{name}")
     return folders
 
 
@@ -108,32 +96,28 @@ def land_batch(
     transform: Callable[[DataFrame], DataFrame],
     extra_layout: Sequence[str] = (),
     size: int = OFFSET_BLOCK_SIZE,
-) -> DataFrame:
+) -> None:
     """Appends the records of one micro-batch that the table does not hold
-    yet, transformed and tagged with the batch id, and returns every stored
-    row of this batch id (those of an earlier, failed attempt included).
-
-    One shuffle by (topic, log partition, block) serves both the
-    de-duplication within the batch and the comparison with the stored
-    blocks; a block holds at most ``size`` offsets of one partition, so a
-    busy partition still spreads over many tasks.  The batch is kept for
-    the two passes over it (block ranges, then the append) and released.
+    yet, transformed and tagged with the batch id.
+
+    The identities stored in the blocks that the batch touches are put beside
+    the batch, and one shuffle by (topic, log partition, block) brings each
+    record together with its copies and its stored identity.  A block holds at
+    most ``size`` offsets of one partition, so a busy partition still spreads
+    over many tasks.
     """
     spark = batch.sparkSession
     check_block_size(spark, table_dir, size)
-    blocked = drop_copies(with_block(batch, size).repartition(*LAYOUT)).persist()
-    try:
-        ranges = block_ranges(blocked)
-        fresh = blocked
-        folders = block_folders(spark, table_dir, ranges)
-        if folders:
-            stored = read_blocks(spark, table_dir, folders).select(*RECORD_ID, BLOCK)
-            fresh = blocked.join(stored, [*RECORD_ID, BLOCK], "left_anti")
-        landed = transform(fresh).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        landed.write.mode("append").partitionBy(*LAYOUT, *extra_layout).parquet(table_dir)
-    finally:
-        blocked.unpersist()
+    blocked = with_block(batch, size)
+    ranges = block_ranges(blocked)
     folders = block_folders(spark, table_dir, ranges)
-    if not folders:
-        return landed.limit(0)
-    return read_blocks(spark, table_dir, folders).where(F.col(BATCH) == F.lit(batch_id))
+    both = blocked.withColumn(_STORED, F.lit(False))
+    if folders:
+        stored = read_blocks(spark, table_dir, folders).select(*RECORD_ID, BLOCK, F.lit(True).alias(_STORED))
+        both = both.unionByName(stored, allowMissingColumns=True)
+    same_record = Window.partitionBy(*LAYOUT, "log_offset").orderBy(F.desc(_STORED))
+    first = both.repartition(*LAYOUT).withColumn("__copy", F.row_number().over(same_record)).where(
+        (F.col("__copy") == 1) & ~F.col(_STORED)
+    )
+    landed = transform(first.drop("__copy", _STORED)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    landed.write.mode("append").partitionBy(*LAYOUT, *extra_layout).parquet(table_dir)

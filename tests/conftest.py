@@ -1,16 +1,6 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    """Folder of one scale ('sf0.001', 'sf0.01', 'sf0.1') or the 'odd' copy."""
-    return os.path.join(DATA_ROOT, scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

@@ -4,7 +4,7 @@ import os
 import subprocess
 import sys
 
-from conftest import tables
+from table_folders import tables
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

@@ -3,7 +3,7 @@ odd copy (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from conftest import tables
+from table_folders import tables
 from surgeplane.plans import history, position_log, rate_feed, requests
 from surgeplane.streaming import ingest, landing, live
 from surgeplane.testing import diff

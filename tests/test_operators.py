@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from surgeplane.functions import decode_positions
 from surgeplane.operators.rate_feed import current_rates, merge_rates, rate_quantiles, typed_rates
 from surgeplane.operators.sequence import previous_value, running_sums
@@ -195,11 +195,13 @@ def test_repeated_runs_into_one_folder_keep_runs_apart(spark, tmp_path):
     first = requests.ingest_requests(spark, folder, out_dir).count()
     second = requests.ingest_requests(spark, folder, out_dir).count()
     assert first == second
-    log = spark.read.parquet(out_dir + "/position_log")
+    log = spark.read.parquet(out_dir + "/position_log.parquet")
     assert log.count() == 2 * first
     assert log.select("run_id").distinct().count() == 2
-    receipts = spark.read.parquet(out_dir + "/receipts")
-    assert receipts.count() == 2 * first
+    # A receipt names one record: no two appends share a place in the log.
+    receipts = spark.read.parquet(out_dir + "/receipts").select("topic", "log_partition", "log_offset")
+    assert receipts.distinct().count() == receipts.count() == 2 * first
+    assert receipts.exceptAll(log.select(receipts.columns)).isEmpty()
     published = history.publish_rates(spark, folder, str(tmp_path / "rates"))
     again = history.publish_rates(spark, folder, str(tmp_path / "rates"))
     assert published.count() == again.count() <= 3

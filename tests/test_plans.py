@@ -1,7 +1,7 @@
 """Physical plan shape: pruned scans, few shuffles, no Python evaluation,
 one JSON parse per record."""
 
-from conftest import tables
+from table_folders import tables
 from surgeplane.plans import history, position_log, requests
 
 

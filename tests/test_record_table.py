@@ -29,13 +29,12 @@ def test_batches_and_replays_land_each_record_once(spark, tmp_path):
     table_dir = str(tmp_path / "t")
     first = [(0, 1), (0, 2), (0, 2), (1, 5)]
     land_batch(_records(spark, first), 0, table_dir, _keep, size=2)
-    # The same batch again (a replay) adds nothing and returns its rows.
-    again = land_batch(_records(spark, first), 0, table_dir, _keep, size=2)
-    assert sorted((r["log_partition"], r["log_offset"]) for r in again.collect()) == [(0, 1), (0, 2), (1, 5)]
+    # The same batch again (a replay) adds nothing.
+    land_batch(_records(spark, first), 0, table_dir, _keep, size=2)
+    assert _stored(spark, table_dir) == [(0, 1), (0, 2), (1, 5)]
     # A later batch repeating old records lands only the new ones.
     second = [(0, 2), (1, 5), (1, 6), (0, 9)]
-    stored = land_batch(_records(spark, second), 1, table_dir, _keep, size=2)
-    assert sorted((r["log_partition"], r["log_offset"]) for r in stored.collect()) == [(0, 9), (1, 6)]
+    land_batch(_records(spark, second), 1, table_dir, _keep, size=2)
     assert _stored(spark, table_dir) == [(0, 1), (0, 2), (0, 9), (1, 5), (1, 6)]
     assert {r[BATCH] for r in spark.read.parquet(table_dir).collect()} == {0, 1}
 

@@ -62,7 +62,7 @@ def test_live_rates_survive_restarts(spark, tmp_path):
     seen_batches = []
     for batch, expected in zip(BATCHES, EXPECTED_AFTER):
         _append_log(spark, tables_dir, batch)
-        finish(start_live_job(spark, tables_dir, out_dir))
+        finish(*start_live_job(spark, tables_dir, out_dir))
         updates = spark.read.parquet(f"{out_dir}/rate_updates")
         latest = updates.groupBy("area").agg(
             F.max_by(F.struct("contractor_count", "customer_count", "rate"), "batch_id").alias("s")
@@ -146,7 +146,7 @@ def test_ingest_stream_resumes(spark, tmp_path):
         )
         accepted = ingest.stream_ingest_requests(spark, tables_dir, out_dir)
     assert sorted(r["request_id"] for r in accepted.collect()) == [1, 4]
-    log = spark.read.parquet(f"{out_dir}/position_log")
+    log = spark.read.parquet(f"{out_dir}/position_log.parquet")
     assert sorted(r["request_id"] for r in log.collect()) == [1, 4]
     rejected = spark.read.parquet(f"{out_dir}/submissions").where("outcome = 'rejected'")
     assert sorted((r["request_id"], r["message"]) for r in rejected.collect()) == [
@@ -158,7 +158,7 @@ def test_ingest_stream_resumes(spark, tmp_path):
 
 
 def test_any_batching_gives_the_batch_result(spark, tmp_path):
-    from conftest import tables
+    from table_folders import tables
     from surgeplane.plans.position_log import log_area_rates
     from surgeplane.streaming.live import live_area_rates
 
