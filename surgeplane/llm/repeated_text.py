@@ -103,7 +103,8 @@ class _TextChunk:
                 at = (lowest & np.uint64(2 * _BLOCK - 1)).astype(np.int64)
                 changes = np.flatnonzero(np.diff(at, prepend=-1))
                 places.append(first + at[changes])
-                hashes.append(names[at[changes]])
+                # Anchors have small hashes; hashed again, they spread over all buckets.
+                hashes.append(mixed(names[at[changes]] + np.uint64(1)))
                 bounds.append(first + np.stack([changes, np.append(changes[1:], len(at)) - 1], 1))
                 if with_strings:
                     strings.append((first, block.of_length(LENGTH)))
