@@ -27,10 +27,13 @@ from surgeplane.llm.tables import read_corpus, stored
 ORDER = 2
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-CHUNK_TEXT_BYTES = 12_000_000
+CHUNK_TEXT_BYTES = 10_000_000
 
-_END, _START = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEA3D5B1F1)
-_WORD_BITS = np.uint64((1 << 40) - 1)
+#: Words and histories are told apart by 48 hash bits, and the words after one
+#: history by the first 40 of them, which saves a quarter of what is shuffled.
+_HASH_BITS = ~np.uint64((1 << 16) - 1)
+_WORD_SHIFT, _WORD_BITS = np.uint64(24), np.uint64((1 << 40) - 1)
+_END, _START = np.uint64(0x9AE16A3B2F900000), np.uint64(0xC949C7DEA3D50000)
 
 _WORD_REQUESTS = "bucket bigint, chunk bigint, words binary, counts binary"
 _REQUESTS = "bucket bigint, chunk bigint, histories binary, sizes binary, words binary, counts binary, levels binary, lower binary"
@@ -71,7 +74,7 @@ class Chunk:
         self.tokens = np.full(self.sizes.sum(), _END)
         inside = np.ones(len(self.tokens), bool)
         inside[ends] = False
-        self.tokens[inside] = mixed(unpacked(row["words"], np.uint64))[unpacked(row["codes"], np.uint32)]
+        self.tokens[inside] = (mixed(unpacked(row["words"], np.uint64)) & _HASH_BITS)[unpacked(row["codes"], np.uint32)]
         self.held_out = np.array([held_out(i) for i in row["ids"]], bool)
         self.learned = np.repeat(~self.held_out, self.sizes)
 
@@ -82,13 +85,13 @@ class Chunk:
             before = np.roll(before, 1)
             before[self.starts] = _START
             out = mixed(out + before)
-        return out
+        return out & _HASH_BITS
 
     def keys(self, length: int):
         """Distinct histories, distinct n-grams as history and word bits, in that
         order, and the n-gram of each token."""
         histories, of_token = np.unique(self.histories(length), return_inverse=True)
-        grams, at = np.unique((of_token.astype(np.uint64) << np.uint64(40)) | (self.tokens & _WORD_BITS), return_inverse=True)
+        grams, at = np.unique((of_token.astype(np.uint64) << np.uint64(40)) | (self.tokens >> _WORD_SHIFT), return_inverse=True)
         return histories, grams, at
 
     def word_counts(self) -> tuple[np.ndarray, np.ndarray]:
