@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeplane.plans import history, position_log, rate_feed, requests
+from surgeplane.plans import audits, history, position_log, rate_feed, requests, service
 from surgeplane.streaming import ingest, landing, live
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,6 +50,10 @@ BATCH_JOBS: dict[str, Job] = {
     "approx_rate_quantiles": rate_feed.approx_rate_quantiles,
     "area_rate_timeline": rate_feed.area_rate_timeline,
     "rate_feed_reconcile": rate_feed.rate_feed_reconcile,
+    "account_rate_influence": audits.account_rate_influence,
+    "quoted_rates": audits.quoted_rates,
+    "rate_update_latency": audits.rate_update_latency,
+    "run_rate_service": service.run_rate_service,
 }
 
 # Streaming jobs run once over what is available and return their final
@@ -70,6 +74,7 @@ JOBS: dict[str, Job] = {**BATCH_JOBS, **ONE_SHOT_STREAM_JOBS}
 # a later run with the same folder continues it.
 KEEPING_JOBS = {
     "publish_positions", "publish_rates", "ingest_requests", "reject_positions", "log_rejects", "current_rate_table",
+    "run_rate_service",
     *ONE_SHOT_STREAM_JOBS,
 }
 

@@ -148,3 +148,41 @@ def previous_value(
         F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")).alias(out),
         F.when(F.col("__first"), F.col("__has_carry")).otherwise(F.lit(True)).alias("has_previous"),
     )
+
+
+def as_of(
+    asks: DataFrame,
+    facts: DataFrame,
+    key: str,
+    time: str,
+    ties: Sequence[str],
+    values: Sequence[str],
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Adds to every row of ``asks`` the ``values`` of the latest row of ``facts``
+    with the same ``key`` whose ``time`` is not after its own; null where there is
+    none.  Among facts of equal time the greatest by ``ties`` counts.
+
+    Both sides are put in one order and cut into time buckets, so a key that holds
+    most rows is searched by many tasks.  Keys must not be null."""
+    fact = F.struct(*values)
+    order = F.struct(time, *ties)
+    both = asks.select("*", F.lit(None).cast(facts.select(fact).schema[0].dataType).alias("__fact"), F.lit(None).cast(
+        facts.select(order).schema[0].dataType).alias("__order"), F.lit(1).alias("__asks")).unionByName(
+        facts.select(key, time, fact.alias("__fact"), order.alias("__order"), F.lit(0).alias("__asks")), allowMissingColumns=True)
+    width = bucket_width(asks.select(time).unionByName(facts.select(time)), time, rows_per_bucket)
+    both = both.withColumn(_BUCKET, bucket_of(F.col(time), width, is_time=True)).repartition(key, _BUCKET)
+
+    last = both.where("__asks = 0").groupBy(key, _BUCKET).agg(F.max_by("__fact", "__order").alias("__last"))
+    every = both.select(key, _BUCKET).distinct().join(last, [key, _BUCKET], "left").withColumn(_GROUP, _group_of_bucket())
+    in_group = Window.partitionBy(key, _GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    groups = every.groupBy(key, _GROUP).agg(F.max_by("__last", F.when(F.col("__last").isNotNull(), F.col(_BUCKET))).alias("__last"))
+    over_groups = Window.partitionBy(key).orderBy(_GROUP).rowsBetween(Window.unboundedPreceding, -1)
+    outer = groups.select(key, _GROUP, F.last("__last", ignorenulls=True).over(over_groups).alias("__outer"))
+    carry = every.withColumn("__inner", F.last("__last", ignorenulls=True).over(in_group)).join(outer, [key, _GROUP]).select(
+        key, _BUCKET, F.coalesce("__inner", "__outer").alias("__carry")
+    )
+    inside = Window.partitionBy(key, _BUCKET).orderBy(time, "__asks", "__order").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("__found", F.last("__fact", ignorenulls=True).over(inside)).where("__asks = 1").join(carry, [key, _BUCKET])
+    chosen = F.coalesce("__found", "__carry")
+    return found.select(*asks.columns, *[chosen[v].alias(v) for v in values])

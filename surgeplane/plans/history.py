@@ -148,33 +148,19 @@ def distinct_reporters_by_area(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_distinct_reporters_by_area(spark: SparkSession, tables_dir: str, rsd: float = 0.015) -> DataFrame:
     """Per area and role: exact reports and a HyperLogLog++ estimate of
-    distinct usernames (relative standard deviation ``rsd``).
-
-    The default gives 2^13 registers, a standard error of about 1.15%, so a
-    5% error is about four standard deviations away; each partial sketch a
-    task sends is about 11 KB per area and role.
-
-    The estimate needs no de-duplication (a sketch ignores repeats), so it
-    is taken straight from the scan with map-side sketches; only the narrow
-    ``(event_id, area, role)`` rows shuffle to count reports exactly.  Both
-    sides have at most one row per area and role, a fixed bound, so the
-    sketch side is broadcast into the join.
-    """
-    events = _events(spark, tables_dir)
-    exact = counted_reports(events).groupBy("area_idx", "is_contractor").agg(
-        F.count(F.lit(1)).alias("reports")
-    )
-    sketch = (
-        events.where(is_counted(F.col("type")))
-        .select(
-            area_index(F.col("longitude"), F.col("latitude")).alias("area_idx"),
-            is_role(F.col("type"), CONTRACTOR).alias("is_contractor"),
-            "username",
-        )
-        .groupBy("area_idx", "is_contractor")
-        .agg(F.approx_count_distinct("username", rsd).cast("double").alias("reporters_estimate"))
+    distinct non-null usernames.
+
+    ``rsd`` is the estimate's standard error, chosen so that an error of 5% is
+    several standard deviations away.  Usernames travel as hashes, so the shuffle
+    that drops copies of a report moves narrow rows however long the names are."""
+    hashed = _events(spark, tables_dir).withColumn(
+        "reporter", F.when(F.col("username").isNotNull(), F.xxhash64("username"))
     )
-    return exact.join(F.broadcast(sketch), ["area_idx", "is_contractor"]).select(
+    reports = counted_reports(hashed, keep=["reporter"])
+    return reports.groupBy("area_idx", "is_contractor").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.approx_count_distinct("reporter", rsd).cast("double").alias("reporters_estimate"),
+    ).select(
         area_name(F.col("area_idx")).alias("area"),
         role_name(F.col("is_contractor")).alias("role"),
         "reports",

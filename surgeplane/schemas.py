@@ -61,6 +61,17 @@ RATE_FEED = StructType(
     ]
 )
 
+RATE_TRIGGERS = StructType(
+    [
+        StructField("trigger_id", LongType()),
+        StructField("topic", StringType()),
+        StructField("log_partition", IntegerType()),
+        StructField("first_offset", LongType()),
+        StructField("last_offset", LongType()),
+        StructField("published_at", TimestampType()),
+    ]
+)
+
 REJECT = StructType(
     [
         StructField("request_id", LongType()),
@@ -82,6 +93,7 @@ TABLES = {
     "position_events": POSITION_EVENTS,
     "position_requests": POSITION_REQUESTS,
     "rate_feed": RATE_FEED,
+    "rate_triggers": RATE_TRIGGERS,
 }
 
 # Columns that identify one record of a log; rows equal in these are copies.
@@ -124,18 +136,19 @@ LANDED_RATE = StructType(
 )
 LANDED_LINE = StructType([*_RECORD, StructField("line", StringType())])
 
-# What the continuous rate job publishes per micro-batch.
-RATE_UPDATE = StructType(
+AREA_RATE = StructType(
     [
         StructField("area", StringType()),
         StructField("contractor_count", LongType()),
         StructField("customer_count", LongType()),
         StructField("rate", DoubleType()),
-        StructField("msg_key", StringType()),
-        StructField("msg_value", StringType()),
-        StructField("batch_id", LongType()),
     ]
 )
+
+# What the continuous rate job publishes per micro-batch.
+RATE_UPDATE = StructType(
+    [*AREA_RATE.fields, StructField("msg_key", StringType()), StructField("msg_value", StringType()), StructField("batch_id", LongType())]
+)
 COUNT_CHANGE = StructType(
     [
         StructField("role", StringType()),

@@ -36,14 +36,21 @@ def not_in_log(records: DataFrame, log_dir: str, record_id: str) -> DataFrame:
     return records.join(stored.where(F.col(record_id).between(low, high)), record_id, "left_anti")
 
 
-def append_records(records: DataFrame, log_dir: str, record_id: str) -> str:
+def append_records(records: DataFrame, log_dir: str, record_id: str, begins_in: DataFrame | None = None) -> str:
     """Appends records (``topic``, ``log_partition``, key, value and a unique
     long ``record_id``) to a log in the order of their ids, and returns the run
-    id they carry.  The job fails if any write fails."""
+    id they carry.  The job fails if any write fails.
+
+    ``begins_in`` holds earlier records of the same log that are stored elsewhere;
+    offsets continue after those too."""
+    last = last_offsets(records.sparkSession, log_dir)
+    if begins_in is not None:
+        earlier = begins_in.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("last_offset"))
+        last = last.unionByName(earlier).groupBy("topic", "log_partition").agg(F.max("last_offset").alias("last_offset"))
     numbered = running_sums(
         records.withColumn("__one", F.lit(1)), ["topic", "log_partition"], [record_id], {"__one": "__number"}, NUMBERING_WIDTH
     )
-    placed = numbered.join(last_offsets(records.sparkSession, log_dir), ["topic", "log_partition"], "left").select(
+    placed = numbered.join(last, ["topic", "log_partition"], "left").select(
         *records.columns,
         (F.coalesce("last_offset", F.lit(-1)) + F.col("__number")).cast("long").alias("log_offset"),
         F.current_timestamp().alias("log_time"),

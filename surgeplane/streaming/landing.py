@@ -20,7 +20,7 @@ from surgeplane.operators.logs import decode_records
 from surgeplane.plans import sql_parts
 from surgeplane.schemas import LANDED_LINE, LANDED_LOG, LANDED_RATE, RECORD_ID
 from surgeplane.session import run_dir
-from surgeplane.sources.tables import stream_table
+from surgeplane.sources.tables import ensure_folder, stream_table
 from surgeplane.streaming.record_table import BLOCK, land_batch
 from surgeplane.streaming.sinks import finish
 
@@ -58,6 +58,7 @@ def start_record_landing(
 ):
     """Starts a query that lands each micro-batch of a log stream into
     ``table_dir``."""
+    ensure_folder(stream.sparkSession, table_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, table_dir, transform, extra_layout)

@@ -40,9 +40,10 @@ def _reports(spark: SparkSession, out_dir: str, options: dict[str, str] | None)
 
 def _start_updates(changed: DataFrame, out_dir: str, name: str, trigger: dict | None):
     """Appends each micro-batch's changed rows to ``out_dir/name``."""
+    table_dir = ensure_folder(changed.sparkSession, f"{out_dir}/{name}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/{name}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
 
     writer = changed.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
     return writer.foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start()

@@ -13,7 +13,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = ("position_log", "position_events", "position_requests", "rate_feed")
+TABLE_NAMES = ("position_log", "position_events", "position_requests", "rate_feed", "rate_triggers")
 
 
 def _norm(value):

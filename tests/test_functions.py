@@ -108,6 +108,13 @@ BODIES = [
     ("{'type':'customer'}", "malformed_json", None),
     ('[{"type":"customer"}]', "malformed_json", None),
     ('{"type":"customer"} trailing', "malformed_json", None),
+    ('{"type":"customer"}}', "malformed_json", None),
+    ('{"type":"customer"}{"type":"customer"}', "malformed_json", None),
+    ('{"type":"customer"},{"type":"customer"}', "malformed_json", None),
+    ('{"type":"customer"} junk }', "malformed_json", None),
+    ('{"type":"customer"}]', "malformed_json", None),
+    ('{"type":"guest","type":"customer","latitude":1,"latitude":2}', None, (None, "customer", 0.0, 2.0)),
+    ('{"type":"customer","longitude":"10400.0\\n"}', "bad_coordinate", None),
     ('"customer"', "malformed_json", None),
     ("", "malformed_json", None),
     ("   \n", "malformed_json", None),

@@ -4,7 +4,7 @@ odd copy (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from table_folders import tables
-from surgeplane.plans import history, position_log, rate_feed, requests
+from surgeplane.plans import audits, history, position_log, rate_feed, requests, service
 from surgeplane.streaming import ingest, landing, live
 from surgeplane.testing import diff
 
@@ -40,6 +40,9 @@ JOBS = {
     "rate_feed_changes": (rate_feed.rate_feed_changes, rate_feed.RATE_FEED_CHANGES_SQL),
     "area_rate_timeline": (rate_feed.area_rate_timeline, rate_feed.AREA_RATE_TIMELINE_SQL),
     "rate_feed_reconcile": (rate_feed.rate_feed_reconcile, rate_feed.RATE_FEED_RECONCILE_SQL),
+    "account_rate_influence": (audits.account_rate_influence, audits.ACCOUNT_RATE_INFLUENCE_SQL),
+    "quoted_rates": (audits.quoted_rates, audits.QUOTED_RATES_SQL),
+    "run_rate_service": (service.run_rate_service, service.RUN_RATE_SERVICE_SQL),
     "land_position_log": (landing.land_position_log, landing.LAND_POSITION_LOG_SQL),
     "land_rate_feed": (landing.land_rate_feed, rate_feed.DECODE_RATE_FEED_SQL),
     "rate_listener": (landing.rate_listener, landing.RATE_LISTENER_SQL),

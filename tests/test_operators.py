@@ -230,3 +230,33 @@ def test_copies_are_dropped_and_values_kept_exactly(spark, tmp_path):
     assert keyed[2]["key"] == "SURABAYA"
     encoded = {r["event_id"]: r["msg_value"] for r in history.encode_positions(spark, folder).collect()}
     assert '"longitude":-0.0' in encoded[1] and '"longitude":"NaN"' in encoded[2]
+
+
+def test_time_buckets_follow_the_density_of_the_log(spark):
+    from surgeplane.operators import sequence
+
+    def rows(count):
+        step = 3_600_000_000 // count
+        return spark.range(count).select(F.timestamp_micros(F.col("id") * step).alias("at"), "id", F.lit("a").alias("key"), F.lit(1).alias("one"))
+
+    for count in (2_000, 20_000):
+        df = rows(count)
+        width = sequence.bucket_width(df, "at", 500)
+        per_bucket = df.groupBy(sequence.bucket_of(F.col("at"), width, is_time=True)).count().agg(F.max("count")).head()[0]
+        assert 450 <= per_bucket <= 550
+        sums = sequence.running_sums(df, ["key"], ["at"], {"one": "n"}, width, is_time=True)
+        assert sums.where("n <> id + 1").isEmpty() and sums.count() == count
+    assert sequence.bucket_width(rows(1).limit(0), "at") == 1
+
+
+def test_groups_of_buckets_do_not_change_results(spark, monkeypatch):
+    from surgeplane.operators import sequence
+
+    df = spark.range(1_000).where("id % 7 <> 3").select("id", (F.col("id") % 3).alias("key"), F.lit(1).alias("one"))
+    run = lambda: (
+        sorted(map(tuple, sequence.running_sums(df, ["key"], ["id"], {"one": "n"}, 10).collect())),
+        sorted(map(tuple, sequence.previous_value(df, ["key"], "id", "id", "before", 10).collect())),
+    )
+    expected = run()
+    monkeypatch.setattr(sequence, "BUCKETS_PER_GROUP", 4)
+    assert run() == expected

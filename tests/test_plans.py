@@ -44,3 +44,35 @@ def test_replay_scans_and_shuffles_history_once(spark):
     for line in plan.splitlines():
         if "Window [" in line and "event_id" in line:
             assert "windowspecdefinition(area_idx#" in line and "__seq_bucket" in line
+
+
+def test_rejects_are_found_before_copies_are_dropped(spark):
+    df = position_log.log_reject_summary(spark, tables("sf0.01"))
+    plan = _plan(df)
+    assert "headers" not in plan and "msg_key" not in plan.split("ReadSchema")[1]
+    for line in plan.splitlines():
+        if "HashAggregate(keys=" in line:
+            assert "msg_value" not in line
+    typed = _plan(position_log.decode_position_log(spark, tables("sf0.01")))
+    assert "headers" not in typed and all("msg_value" not in row for row in typed.splitlines() if "HashAggregate(keys=" in row)
+
+
+def test_landing_shuffles_a_batch_once(spark, tmp_path, monkeypatch):
+    from surgeplane.schemas import RECORD_ID
+    from surgeplane.streaming import record_table
+
+    log = spark.read.parquet(tables("sf0.001") + "/rate_feed.parquet").select(*RECORD_ID, "log_time", "msg_key", "msg_value")
+    plans = []
+
+    def keep(df):
+        plans.append(_plan(df))
+        return df
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch_id in (0, 1):
+            record_table.land_batch(log, batch_id, str(tmp_path / "t"), keep)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert spark.read.parquet(str(tmp_path / "t")).count() == log.select(*RECORD_ID).distinct().count()

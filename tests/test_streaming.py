@@ -175,3 +175,50 @@ def test_any_batching_gives_the_batch_result(spark, tmp_path):
         streamed = {tuple(r) for r in live_area_rates(spark, tables_dir, out_dir).collect()}
     expected = {tuple(r) for r in log_area_rates(spark, tables("sf0.001")).collect()}
     assert streamed == expected
+
+
+def test_files_much_older_than_the_newest_are_landed(spark, tmp_path):
+    import os
+    import time
+
+    tables_dir, out_dir = str(tmp_path / "tables"), str(tmp_path / "run")
+    _append_log(spark, tables_dir, BATCHES[0])
+    landing.land_position_log(spark, tables_dir, out_dir)
+    known = set((tmp_path / "tables" / "position_log.parquet").glob("part-*"))
+    _append_log(spark, tables_dir, BATCHES[2])
+    for path in set((tmp_path / "tables" / "position_log.parquet").glob("part-*")) - known:
+        os.utime(path, (time.time() - 10 * 86400,) * 2)
+    landed = landing.land_position_log(spark, tables_dir, out_dir)
+    assert sorted(r["log_offset"] for r in landed.collect()) == [1, 2, 3, 8, 9, 10, 11]
+
+
+def test_rates_after_landing_alone_and_without_success_files(spark, tmp_path):
+    tables_dir, out_dir = str(tmp_path / "tables"), str(tmp_path / "run")
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    try:
+        for batch in BATCHES:
+            _append_log(spark, tables_dir, batch)
+            finish(landing.start_landing(spark, tables_dir, out_dir))
+        rates = {tuple(r) for r in live.live_area_rates(spark, tables_dir, out_dir).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert rates == {("JAKARTA", 2, 3, 10100.0), ("BANDUNG", 2, 1, 10000.0)}
+
+
+def test_many_micro_batches_and_a_given_stream_equal_one_run(spark, tmp_path):
+    from surgeplane.sources.tables import stream_folder
+
+    tables_dir = str(tmp_path / "tables")
+    for batch in BATCHES:
+        _append_log(spark, tables_dir, batch)
+    one = {tuple(r) for r in live.live_area_rates(spark, tables_dir, str(tmp_path / "one")).collect()}
+    split = str(tmp_path / "split")
+    finish(*start_live_job(spark, tables_dir, split, options={"maxFilesPerTrigger": "1"}))
+    assert landing.read_landed(spark, split).select("batch_id").distinct().count() == 3
+    assert {tuple(r) for r in live.live_area_rates(spark, tables_dir, split).collect()} == one
+    given = str(tmp_path / "given")
+    stream = stream_folder(spark, f"{tables_dir}/position_log.parquet", POSITION_LOG)
+    finish(*start_live_job(spark, None, given, stream=stream))
+    latest = live.read_rate_updates(spark, given).select("area", "contractor_count", "customer_count", "rate")
+    assert {tuple(r) for r in latest.collect()} == one
