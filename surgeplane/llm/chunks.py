@@ -31,6 +31,8 @@ _ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(), "string": pa.string(),
     "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
 }
+#: Words are told apart by 48 hash bits; the empty bytes cost no space.
+HASH_BITS = ~np.uint64((1 << 16) - 1)
 CHUNK_SCHEMA = "chunk bigint, ids array<bigint>, n_words array<int>, words binary, codes binary"
 
 
@@ -65,15 +67,16 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     coded = words.filter(pa.array(filled)).dictionary_encode()
     coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
     hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)
-    return np.bincount(owner, minlength=len(texts)), hashes.astype(np.uint64), coded.indices.to_numpy().astype(np.uint32)
+    return np.bincount(owner, minlength=len(texts)), hashes.astype(np.uint64) & HASH_BITS, coded.indices.to_numpy().astype(np.uint32)
 
 
 def _slices(table: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into parts of about equal text, none much above ``chunk_bytes``."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy(zero_copy_only=False))
-    first = 0
+    step, first = sizes[-1] / max(1, -(-sizes[-1] // chunk_bytes)) if len(sizes) else 0, 0
     while first < len(sizes):
         done = sizes[first - 1] if first else 0
-        last = max(first + 1, min(int(np.searchsorted(sizes, done + chunk_bytes)), first + CHUNK_DOCUMENTS))
+        last = max(first + 1, min(int(np.searchsorted(sizes, done + step, "right")), first + CHUNK_DOCUMENTS))
         yield table.slice(first, last - first)
         first = last
 

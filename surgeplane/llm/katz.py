@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeplane.llm.chunks import (
-    arrow_columns, arrow_rows, bucket_bits, by_bucket, corpus_chunks, each_chunk, mixed, packed, unpacked,
+    HASH_BITS, arrow_columns, arrow_rows, bucket_bits, by_bucket, corpus_chunks, each_chunk, mixed, packed, unpacked,
 )
 from surgeplane.llm.tables import read_corpus, stored
 
@@ -29,9 +29,8 @@ ORDER = 2
 DISCOUNTED = 5
 CHUNK_TEXT_BYTES = 10_000_000
 
-#: Words and histories are told apart by 48 hash bits, and the words after one
-#: history by the first 40 of them, which saves a quarter of what is shuffled.
-_HASH_BITS = ~np.uint64((1 << 16) - 1)
+#: Histories are told apart by 48 hash bits too, and the words after one history
+#: by the first 40.
 _WORD_SHIFT, _WORD_BITS = np.uint64(24), np.uint64((1 << 40) - 1)
 _END, _START = np.uint64(0x9AE16A3B2F900000), np.uint64(0xC949C7DEA3D50000)
 
@@ -74,7 +73,7 @@ class Chunk:
         self.tokens = np.full(self.sizes.sum(), _END)
         inside = np.ones(len(self.tokens), bool)
         inside[ends] = False
-        self.tokens[inside] = (mixed(unpacked(row["words"], np.uint64)) & _HASH_BITS)[unpacked(row["codes"], np.uint32)]
+        self.tokens[inside] = (mixed(unpacked(row["words"], np.uint64)) & HASH_BITS)[unpacked(row["codes"], np.uint32)]
         self.held_out = np.array([held_out(i) for i in row["ids"]], bool)
         self.learned = np.repeat(~self.held_out, self.sizes)
 
@@ -85,7 +84,7 @@ class Chunk:
             before = np.roll(before, 1)
             before[self.starts] = _START
             out = mixed(out + before)
-        return out & _HASH_BITS
+        return out & HASH_BITS
 
     def keys(self, length: int):
         """Distinct histories, distinct n-grams as history and word bits, in that
