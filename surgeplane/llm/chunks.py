@@ -67,7 +67,13 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     coded = words.filter(pa.array(filled)).dictionary_encode()
     coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
     hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)
-    return np.bincount(owner, minlength=len(texts)), hashes.astype(np.uint64) & HASH_BITS, coded.indices.to_numpy().astype(np.uint32)
+    hashes, codes = hashes.astype(np.uint64) & HASH_BITS, coded.indices.to_numpy()
+    # Frequent words get small codes and equally frequent ones are sorted, so both
+    # lists compress well.
+    order = np.lexsort((hashes, -np.bincount(codes, minlength=len(hashes))))
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
+    return np.bincount(owner, minlength=len(texts)), hashes[order], place[codes]
 
 
 def _slices(table: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
