@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgeplane.plans import audits, history, position_log, rate_feed, requests, service
+from surgeplane.plans import audits, dispatch, history, position_log, rate_feed, requests, service
 from surgeplane.streaming import ingest, landing, live
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -52,6 +52,7 @@ BATCH_JOBS: dict[str, Job] = {
     "rate_feed_reconcile": rate_feed.rate_feed_reconcile,
     "account_rate_influence": audits.account_rate_influence,
     "quoted_rates": audits.quoted_rates,
+    "nearest_contractors": dispatch.nearest_contractors,
     "rate_update_latency": audits.rate_update_latency,
     "run_rate_service": service.run_rate_service,
 }

@@ -165,24 +165,28 @@ def as_of(
 
     Both sides are put in one order and cut into time buckets, so a key that holds
     most rows is searched by many tasks.  Keys must not be null."""
-    fact = F.struct(*values)
-    order = F.struct(time, *ties)
-    both = asks.select("*", F.lit(None).cast(facts.select(fact).schema[0].dataType).alias("__fact"), F.lit(None).cast(
-        facts.select(order).schema[0].dataType).alias("__order"), F.lit(1).alias("__asks")).unionByName(
-        facts.select(key, time, fact.alias("__fact"), order.alias("__order"), F.lit(0).alias("__asks")), allowMissingColumns=True)
-    width = bucket_width(asks.select(time).unionByName(facts.select(time)), time, rows_per_bucket)
+    in_order = F.struct(time, *ties)
+    told = facts.select(key, time, F.struct(*values).alias("__fact"), in_order.alias("__order"), F.lit(False).alias("__asks"))
+    both = asks.withColumn("__asks", F.lit(True)).unionByName(told, allowMissingColumns=True)
+    width = bucket_width(both.select(time), time, rows_per_bucket)
     both = both.withColumn(_BUCKET, bucket_of(F.col(time), width, is_time=True)).repartition(key, _BUCKET)
 
-    last = both.where("__asks = 0").groupBy(key, _BUCKET).agg(F.max_by("__fact", "__order").alias("__last"))
-    every = both.select(key, _BUCKET).distinct().join(last, [key, _BUCKET], "left").withColumn(_GROUP, _group_of_bucket())
-    in_group = Window.partitionBy(key, _GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    groups = every.groupBy(key, _GROUP).agg(F.max_by("__last", F.when(F.col("__last").isNotNull(), F.col(_BUCKET))).alias("__last"))
-    over_groups = Window.partitionBy(key).orderBy(_GROUP).rowsBetween(Window.unboundedPreceding, -1)
-    outer = groups.select(key, _GROUP, F.last("__last", ignorenulls=True).over(over_groups).alias("__outer"))
-    carry = every.withColumn("__inner", F.last("__last", ignorenulls=True).over(in_group)).join(outer, [key, _GROUP]).select(
-        key, _BUCKET, F.coalesce("__inner", "__outer").alias("__carry")
-    )
-    inside = Window.partitionBy(key, _BUCKET).orderBy(time, "__asks", "__order").rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("__found", F.last("__fact", ignorenulls=True).over(inside)).where("__asks = 1").join(carry, [key, _BUCKET])
-    chosen = F.coalesce("__found", "__carry")
-    return found.select(*asks.columns, *[chosen[v].alias(v) for v in values])
+    # The last fact of each bucket, and for each bucket the last one before it.
+    last = F.max_by("__fact", F.when(~F.col("__asks"), F.col("__order"))).alias("__last")
+    buckets = both.groupBy(key, _BUCKET).agg(last).withColumn(_GROUP, _group_of_bucket())
+    filled = F.when(F.col("__last").isNotNull(), F.col(_BUCKET))
+    groups = buckets.groupBy(key, _GROUP).agg(F.max_by("__last", filled).alias("__last"))
+
+    def before(order: str, *parts: str) -> Column:
+        earlier = Window.partitionBy(*parts).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("__last", ignorenulls=True).over(earlier)
+
+    outside = groups.select(key, _GROUP, before(_GROUP, key).alias("__outer"))
+    inside = buckets.select(key, _GROUP, _BUCKET, before(_BUCKET, key, _GROUP).alias("__inner"))
+    carry = inside.join(outside, [key, _GROUP]).select(key, _BUCKET, F.coalesce("__inner", "__outer").alias("__carry"))
+
+    # At equal times a fact comes before the rows that ask.
+    upto = Window.partitionBy(key, _BUCKET).orderBy(time, "__asks", "__order").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("__found", F.last("__fact", ignorenulls=True).over(upto)).where("__asks").join(carry, [key, _BUCKET])
+    answer = F.coalesce("__found", "__carry")
+    return found.select(*asks.columns, *[answer[v].alias(v) for v in values])

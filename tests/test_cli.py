@@ -28,3 +28,15 @@ def test_run_writes_result(spark, tmp_path):
     assert out.returncode == 0, out.stderr[-2000:]
     written = {r["area"] for r in spark.read.parquet(target).collect()}
     assert written <= {"JAKARTA", "BANDUNG", "SURABAYA"} and written
+
+
+def test_two_runs_append_to_one_log(spark, tmp_path):
+    log = str(tmp_path / "rate_feed.parquet")
+    for run in ("first", "second"):
+        out = _run(
+            "run", "publish_rates", "--tables", tables("sf0.001"), "--out", str(tmp_path / run), "--keep", log, "--master", "local[2]"
+        )
+        assert out.returncode == 0, out.stderr[-2000:]
+    places = spark.read.parquet(log).select("log_partition", "log_offset")
+    assert places.count() == places.distinct().count() == 2 * spark.read.parquet(str(tmp_path / "first")).count()
+    assert _run("run", "surge_rate", "--tables", "x", "--out", "y", "--keep", log).returncode != 0

@@ -4,7 +4,7 @@ odd copy (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from table_folders import tables
-from surgeplane.plans import audits, history, position_log, rate_feed, requests, service
+from surgeplane.plans import audits, dispatch, history, position_log, rate_feed, requests, service
 from surgeplane.streaming import ingest, landing, live
 from surgeplane.testing import diff
 
@@ -41,6 +41,7 @@ JOBS = {
     "area_rate_timeline": (rate_feed.area_rate_timeline, rate_feed.AREA_RATE_TIMELINE_SQL),
     "rate_feed_reconcile": (rate_feed.rate_feed_reconcile, rate_feed.RATE_FEED_RECONCILE_SQL),
     "account_rate_influence": (audits.account_rate_influence, audits.ACCOUNT_RATE_INFLUENCE_SQL),
+    "nearest_contractors": (dispatch.nearest_contractors, dispatch.NEAREST_CONTRACTORS_SQL),
     "quoted_rates": (audits.quoted_rates, audits.QUOTED_RATES_SQL),
     "run_rate_service": (service.run_rate_service, service.RUN_RATE_SERVICE_SQL),
     "land_position_log": (landing.land_position_log, landing.LAND_POSITION_LOG_SQL),
