@@ -118,6 +118,7 @@ def arrow_rows(schema: str, rows: list[tuple]) -> pa.RecordBatch:
 
 
 def arrow_columns(schema: str, columns: list) -> pa.RecordBatch:
+    """Columns as a record batch of a Spark schema."""
     arrow = _arrow_schema(schema)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 

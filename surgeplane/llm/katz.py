@@ -86,15 +86,15 @@ class Chunk:
             out = mixed(out + before)
         return out & HASH_BITS
 
-    def keys(self, length: int):
+    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct histories, distinct n-grams as history and word bits, in that
         order, and the n-gram of each token."""
         histories, of_token = np.unique(self.histories(length), return_inverse=True)
         grams, at = np.unique((of_token.astype(np.uint64) << np.uint64(40)) | (self.tokens >> _WORD_SHIFT), return_inverse=True)
         return histories, grams, at
 
-    def word_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often training texts have each token, and the distinct words' places."""
+    def word_counts(self) -> np.ndarray:
+        """How often training texts have each token."""
         _, at = np.unique(self.tokens, return_inverse=True)
         counts = np.concatenate([unpacked(a["counts"], np.uint32) for a in self.row["answers1"]])
         return counts[at].astype(np.float64)

@@ -139,7 +139,7 @@ def fit_quality_model(
         bags = [encode_passages(t) for t in table["text"]]
         quality = table["__quality"].to_numpy()
         if len(set(quality)) < 2:
-            return pd.DataFrame({"name": [], "shape": [], "values": []})
+            return pd.DataFrame([], columns=["name", "shape", "values"], dtype=object)
         starts = np.cumsum([0] + [len(b) for b in bags[:-1]])
         model = AttentionModel.start().fit(np.concatenate(bags).astype(np.float64), starts, quality)
         return pd.DataFrame(
