@@ -62,34 +62,27 @@ def balance(cells: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     """
     word_mean = F.sum(F.col("docs") * F.col("size") * F.col("size")) / F.sum(F.col("docs") * F.col("size"))
     state = cells.groupBy("__source").agg(
-        word_mean.alias("scale"), F.lit(0.0).alias("tilt"), F.lit(-1e9).alias("low"), F.lit(1e9).alias("high"),
-        F.lit(1.0).alias("gap"),
+        word_mean.alias("scale"), F.lit(0.0).alias("tilt"), F.lit(-1e9).alias("low"), F.lit(1e9).alias("high"), F.lit(1.0).alias("gap")
     )
     state = stored(state, "mixing-tilt")
+    rate, words = _rate(max_copies), F.col("docs") * F.col("size")
+    slope = rate * (1 - rate / max_copies) * F.col("size") / F.col("scale")
     for _ in range(_STEPS):
-        rate = _rate(max_copies)
-        slope = rate * (1 - rate / max_copies) * F.col("size") / F.col("scale")
-        words = F.col("docs") * F.col("size")
         sums = cells.join(state, "__source").groupBy("__source", "scale", "tilt", "low", "high").agg(
-            (F.sum(words * rate) - F.first("target")).alias("excess"),
-            F.sum(words * slope).alias("slope"), F.first("target").alias("target"),
+            (F.sum(words * rate) - F.first("target")).alias("excess"), F.sum(words * slope).alias("slope"), F.first("target").alias("target")
         )
-        low = F.when(F.col("excess") < 0, F.col("tilt")).otherwise(F.col("low"))
-        high = F.when(F.col("excess") > 0, F.col("tilt")).otherwise(F.col("high"))
+        bracketed = sums.withColumns({
+            "low": F.when(F.col("excess") <= 0, F.col("tilt")).otherwise(F.col("low")),
+            "high": F.when(F.col("excess") >= 0, F.col("tilt")).otherwise(F.col("high")),
+        })
+        # No step goes farther than this while one side of the bracket is open.
+        reach = 2 * (1 + F.abs("tilt"))
+        lowest, highest = F.greatest("low", F.col("tilt") - reach), F.least("high", F.col("tilt") + reach)
         newton = F.col("tilt") - F.col("excess") / F.greatest("slope", F.lit(1e-300))
-        reach = 1 + F.abs("tilt")  # an open side of the bracket is tried this far out
-        middle = (F.greatest("low", F.col("tilt") - reach * 2) + F.least("high", F.col("tilt") + reach * 2)) / 2
-        inside = (newton > F.greatest("low", F.col("tilt") - reach * 2)) & (newton < F.least("high", F.col("tilt") + reach * 2))
-        open_side = F.when(F.col("excess") < 0, F.col("tilt") + reach).otherwise(F.col("tilt") - reach)
-        is_open = F.when(F.col("excess") < 0, F.col("high") > 1e8).otherwise(F.col("low") < -1e8)
+        step = F.when((newton > lowest) & (newton < highest), newton).otherwise((lowest + highest) / 2)
+        gap = F.abs("excess") / F.greatest("target", F.lit(1.0))
         state = stored(
-            sums.withColumn("low", low).withColumn("high", high).select(
-                "__source", "scale",
-                F.when(F.col("excess") == 0, F.col("tilt")).when(inside, newton).when(is_open, open_side)
-                .otherwise(middle).alias("tilt"),
-                "low", "high", (F.abs("excess") / F.greatest("target", F.lit(1.0))).alias("gap"),
-            ),
-            "mixing-tilt",
+            bracketed.select("__source", "scale", step.alias("tilt"), "low", "high", gap.alias("gap")), "mixing-tilt"
         )
         if (state.agg(F.max("gap")).head()[0] or 0.0) < _TOLERANCE:
             break
