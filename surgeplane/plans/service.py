@@ -39,10 +39,12 @@ def run_rate_service(
     """
     out_dir = out_dir or run_dir(spark, "run_rate_service")
     log_dir, feed_dir = log_dir or f"{out_dir}/position_log.parquet", feed_dir or f"{out_dir}/rate_feed.parquet"
-    beginning = (log if log is not None else read_table(spark, tables_dir, "position_log")).select(*RECORD_ID, "log_time", "msg_key", "msg_value")
+    log = log if log is not None else read_table(spark, tables_dir, "position_log")
+    beginning = log.select(*RECORD_ID, "log_time", "msg_key", "msg_value")
 
     submissions = f"{out_dir}/submissions"
-    write_ingest(not_in_log(validate_requests(read_table(spark, tables_dir, "position_requests")), submissions, "request_id"), out_dir)
+    new = not_in_log(read_table(spark, tables_dir, "position_requests"), submissions, "request_id")
+    write_ingest(validate_requests(new), out_dir)
     landed = spark.read.schema(LANDED_SUBMISSIONS).parquet(submissions).where("outcome = 'accepted'")
     # An earlier run may have stopped between the two writes.
     records = not_in_log(position_records(landed, "request_id"), log_dir, "request_id")
