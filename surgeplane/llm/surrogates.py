@@ -94,7 +94,9 @@ def _surrogate() -> Column:
         F.when(c.rlike("[0-9]"), draw(i, 10).cast("string")).when(c.rlike("[A-Z]"), letters("A", i))
         .when(c.rlike(r"\p{L}"), letters("a", i)).otherwise(c)
     )), "")
-    longer = F.when(attempt > 2, F.substr(F.conv(F.substr(digest, F.lit(1), F.lit(12)), 16, 10), F.lit(1), attempt)).otherwise("")
+    # A short value may find every value of its length taken; digits then make it longer.
+    digits = F.substr(F.conv(F.substr(digest, F.lit(1), F.lit(12)), 16, 10), F.lit(1), attempt)
+    longer = F.when(attempt > 5, digits).otherwise("")
     lower_hex = F.substr(digest, F.lit(1), F.length(value))
 
     def is_valid(number: Column) -> Column:
@@ -107,7 +109,7 @@ def _surrogate() -> Column:
 
     def invented(syllables: tuple[str, ...], end: str) -> Column:
         one_of = F.array(*map(F.lit, syllables))
-        places = F.sequence(F.lit(1), F.least(F.lit(6), 3 + attempt))
+        places = F.sequence(F.lit(1), 3 + attempt)
         return F.initcap(F.concat(
             F.array_join(F.transform(places, lambda i: F.element_at(one_of, draw(i, len(syllables)) + 1)), ""), F.lit(end)
         ))
@@ -128,7 +130,7 @@ def _surrogate() -> Column:
         .when(kind == "given name, male", name("n", "н"))
         .when(kind == "given name", name("l", "ль"))
         .when(kind == "family name", name("s", "к"))
-        .otherwise(same_format)
+        .otherwise(F.concat(same_format, longer))
     )
 
 

@@ -30,10 +30,10 @@ def test_surrogates_keep_kind_format_and_identity(documents):
 
 
 def test_clashing_surrogates_are_drawn_again(spark):
-    numbers = spark.range(70).select(F.lit("number").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("value"))
+    numbers = spark.range(100).select(F.lit("number").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("value"))
     names = spark.range(3_000).select(F.lit("family name").alias("kind"), F.concat(F.lit("N"), F.col("id").cast("string")).alias("value"))
-    found = surrogate_map(numbers.limit(30).unionByName(names), "key").collect()
-    assert len({(r.kind, r.surrogate) for r in found}) == len(found) == 3_030
+    found = surrogate_map(numbers.unionByName(names), "key").collect()
+    assert len({(r.kind, r.surrogate) for r in found}) == len(found) == 3_100
     assert not {(r.kind, r.surrogate) for r in found} & {(r.kind, r.value) for r in found}
 
 
