@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from surgeplane.operators.sequence import running_sums
 from surgeplane.sources.tables import append_run, is_folder
 
-_PLACE = "topic string, log_partition int, log_offset bigint"
+_PLACE = "log_partition int, log_offset bigint"
 # Ids per bucket when records are numbered; see ``running_sums``.
 NUMBERING_WIDTH = 1_000_000
 
@@ -21,7 +21,7 @@ NUMBERING_WIDTH = 1_000_000
 def last_offsets(spark: SparkSession, log_dir: str) -> DataFrame:
     """The highest stored offset of each log partition: one row per partition."""
     stored = spark.read.schema(_PLACE).parquet(log_dir) if is_folder(spark, log_dir) else spark.createDataFrame([], _PLACE)
-    return stored.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("last_offset"))
+    return stored.groupBy("log_partition").agg(F.max("log_offset").alias("last_offset"))
 
 
 def not_in_log(records: DataFrame, log_dir: str, record_id: str) -> DataFrame:
@@ -45,12 +45,13 @@ def append_records(records: DataFrame, log_dir: str, record_id: str, begins_in:
     offsets continue after those too."""
     last = last_offsets(records.sparkSession, log_dir)
     if begins_in is not None:
-        earlier = begins_in.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("last_offset"))
-        last = last.unionByName(earlier).groupBy("topic", "log_partition").agg(F.max("last_offset").alias("last_offset"))
+        earlier = begins_in.groupBy("log_partition").agg(F.max("log_offset").alias("last_offset"))
+        last = last.unionByName(earlier).groupBy("log_partition").agg(F.max("last_offset").alias("last_offset"))
     numbered = running_sums(
-        records.withColumn("__one", F.lit(1)), ["topic", "log_partition"], [record_id], {"__one": "__number"}, NUMBERING_WIDTH
+        records.withColumn("__one", F.lit(1)), ["log_partition"], [record_id], {"__one": "__number"}, NUMBERING_WIDTH
     )
-    placed = numbered.join(last, ["topic", "log_partition"], "left").select(
+    # One row per log partition, so it is sent to every task.
+    placed = numbered.join(F.broadcast(last), "log_partition", "left").select(
         *records.columns,
         (F.coalesce("last_offset", F.lit(-1)) + F.col("__number")).cast("long").alias("log_offset"),
         F.current_timestamp().alias("log_time"),
