@@ -108,9 +108,13 @@ class _TextChunk:
                 bounds.append(first + np.stack([changes, np.append(changes[1:], len(at)) - 1], 1))
                 if with_strings:
                     strings.append((first, block.of_length(LENGTH)))
-        self.places = np.concatenate(places or [np.empty(0, np.int64)])
-        self.hashes = np.concatenate(hashes or [np.empty(0, np.uint64)])
-        self.bounds = np.concatenate(bounds or [np.empty((0, 2), np.int64)])
+        places = np.concatenate(places or [np.empty(0, np.int64)])
+        bounds = np.concatenate(bounds or [np.empty((0, 2), np.int64)])
+        # Strings on both sides of a block's edge can have one anchor: it is one place.
+        new = np.diff(places, prepend=-1) != 0
+        self.places = places[new]
+        self.hashes = np.concatenate(hashes or [np.empty(0, np.uint64)])[new]
+        self.bounds = np.stack([bounds[new, 0], bounds[np.append(new, True)[1:], 1]], 1)
         self.strings = strings
 
     def totals(self, answers: str) -> np.ndarray:

@@ -61,3 +61,11 @@ def test_a_very_long_text_and_an_empty_table(documents, prose):
     found = {r.doc_id: r for r in without_repeated_text(documents([(1, long_text), (2, long_text[1_048_000:1_049_500])])).collect()}
     assert found[2].n_removed == 1_500 and found[1].n_removed == 1_500 and found[1].n_spans == 1
     assert without_repeated_text(documents([])).isEmpty()
+
+
+@pytest.mark.parametrize("common", [20_000, 1])
+def test_a_very_long_text_without_repeats_stays_whole(documents, prose, common):
+    long_text = prose(4, 450_000)
+    assert len(long_text) > 2 << 20
+    found = without_repeated_text(documents([(1, long_text)]), common).head()
+    assert (found.n_removed, found.n_spans, bytes(found.kept)) == (0, 0, long_text.encode())
