@@ -1,4 +1,8 @@
-"""Near-duplicate vectors from a forest of random-projection trees."""
+"""Near-duplicate vectors from a forest of random-projection trees.
+
+The trees find the groups.  A group that is larger than a leaf is split by every
+tree, so its vectors are compared once more, each with every other.
+"""
 
 from __future__ import annotations
 
@@ -22,6 +26,8 @@ LEAF = 1_000
 SPLIT_SAMPLE = 2_000
 #: Share of a node's vectors nearest to a split that go to both sides.
 SPILL = 0.15
+#: Distinct vectors of a large component that are compared in one block, about.
+BLOCK = 5_000
 
 _DEPTH = 5
 _SPLIT = np.dtype([("node", np.int64), ("low", np.float64), ("high", np.float64)])
@@ -29,6 +35,7 @@ _VECTOR_SCHEMA = "vec_id bigint, label string, vector binary"
 _SPLIT_SCHEMA = "node bigint, splits binary"
 _PLACE_SCHEMA = "node bigint, unit_id bigint, weight bigint, vector binary"
 _FOUND_SCHEMA = "a bigint, b bigint, links bigint"
+_LINKS_SCHEMA = "unit_id bigint, all_links bigint"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -164,13 +171,43 @@ def _compare(leaves: DataFrame, single: bool, cosine: float) -> DataFrame:
     return leaves.groupBy("node").applyInArrow(compare, _FOUND_SCHEMA)
 
 
+def _large_component_links(units: DataFrame, single: bool, cosine: float) -> DataFrame:
+    """``unit_id`` and ``all_links`` of the vectors whose component is larger than
+    a leaf.  Such a component is cut into blocks and every pair of its blocks is
+    compared by itself, so that no pair of vectors is missed and no task grows
+    with the component."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        vectors, weight = _unit_rows(table["vector"], single), table["weight"].to_numpy().astype(np.float64)
+        block, first, second = table["block"].to_numpy(), table["first"][0].as_py(), table["second"][0].as_py()
+        left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        others, links = vectors[right].T, np.zeros(len(block))
+        for rows in np.array_split(left, len(left) // 500 + 1):
+            linked = (vectors[rows] @ others >= cosine) & (rows[:, None] != right)
+            links[rows] += linked @ weight[right]
+            if first != second:
+                links[right] += weight[rows] @ linked
+        return pa.Table.from_batches([arrow_columns(_LINKS_SCHEMA, [table["unit_id"].to_pylist(), links.astype(np.int64)])])
+
+    sizes = units.groupBy("component").agg(F.count(F.lit(1)).alias("vectors")).filter(F.col("vectors") > LEAF)
+    sizes = sizes.select("component", F.ceil(F.col("vectors") / BLOCK).cast("int").alias("blocks"))
+    blocks = units.join(F.broadcast(sizes), "component").select(
+        "component", "unit_id", "weight", "vector", F.pmod(F.xxhash64("unit_id"), F.col("blocks")).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    )
+    pairs = blocks.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("other")
+    found = pairs.groupBy("component", "first", "second").applyInArrow(compare, _LINKS_SCHEMA)
+    return found.groupBy("unit_id").agg(F.sum("all_links").alias("all_links"))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of
     ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
     Two vectors link when their labels are equal and their cosine, in double
     precision, is at least ``cosine``.  Every link returned is verified; a link is
-    missed only if all trees separate its vectors.  ``n_links`` counts the other
+    missed only if all trees separate its vectors and no component larger than a
+    leaf holds both.  ``n_links`` counts the other
     rows that a row links to, ``component_id`` is the smallest id that links
     reach, and ``kept`` marks the row that stands for its component.
 
@@ -189,9 +226,11 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, trees: int = TREES)
 
     links = found.groupBy(F.col("a").alias("unit_id")).agg(F.sum("links").alias("links"))
     joined = components(found.select("a", "b")).withColumnRenamed("node", "unit_id")
+    all_links = stored(_large_component_links(units.join(joined, "unit_id"), single, cosine), "large-component-links")
     result = units.select("unit", "unit_id", "weight").join(links, "unit_id", "left").join(joined, "unit_id", "left")
+    result = result.join(all_links, "unit_id", "left")
     linked = rows.filter("unit is not null").join(result, "unit").select(
-        "vec_id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        "vec_id", (F.col("weight") - 1 + F.coalesce("all_links", "links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "unit_id").alias("component_id"),
     )
     alone = rows.filter("unit is null").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -47,3 +47,13 @@ def test_repeated_rows_and_an_empty_table(spark):
     found = sorted(tuple(r) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
     assert found == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
     assert near_vectors(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_a_large_group_of_noisy_copies_keeps_its_links(spark):
+    draw = np.random.default_rng(3)
+    vectors = (draw.normal(size=16) + 0.2 * draw.normal(size=(10_000, 16))).astype(np.float32)
+    rows = [(i, v, 1, "") for i, v in enumerate(vectors.tolist())]
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = np.concatenate([(part @ units.T >= 0.93).sum(1) - 1 for part in np.split(units, 10)])
+    found = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i] for i in range(10_000)] == expected.tolist()
