@@ -19,11 +19,18 @@ _HEX = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])"
 _SECRET = r"(?<=(?:key|token|secret|password|passwd) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9_+/-]{8,}+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"(?<![\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})"
-_PHONE = r"(\+[0-9]{1,3}[ .-]?)(\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
+#: Longer numbers end before an address that follows them.
+_NO_ADDRESS = rf"(?![ -]{_ADDRESS})"
+#: After an area code, four pairs with dots are a phone number, not an address.
+_PAIRS = r"[ -][0-9]{2}(?:\.[0-9]{2}){3}"
+_PHONE = rf"(\+[0-9]{{1,3}}[ .-]?)(\(?[0-9]{{1,4}}\)?(?:{_PAIRS}|(?:{_NO_ADDRESS}[ .-]?[0-9]{{2,4}}){{2,4}}))(?![0-9])"
 _LOCAL_PHONE = r"(?<![\p{N}+(-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])"
 _SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-_ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
-_CARD = r"(?<![\p{L}\p{N}-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+_ACCOUNT = (
+    r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}"
+    rf"(?:{_NO_ADDRESS} ?[A-Z0-9]{{1,3}})?(?![\p{{L}}\p{{N}}])"
+)
+_CARD = rf"(?<![\p{{L}}\p{{N}}-])[0-9](?:{_NO_ADDRESS}[ -]?[0-9]){{12,18}}(?![0-9])"
 
 #: What counts as personal data, in the order in which it is tried.
 PATTERNS = (_EMAIL, _SECRET, _HEX, _ADDRESS, _PHONE, _LOCAL_PHONE, _SOCIAL, _ACCOUNT, _CARD, _PERSON)

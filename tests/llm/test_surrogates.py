@@ -29,6 +29,19 @@ def test_surrogates_keep_kind_format_and_identity(documents):
     assert with_surrogates(docs, "other").filter("doc_id = 0").head().text != first
 
 
+def test_an_address_after_another_number_is_replaced_whole(documents):
+    numbers = [
+        "+1 (826) 555-4081", "+18265554081", "+49 1234 5678", "(826) 555-4081", "4111 1111 1111 1111", "BE00 1234 5678 9012", "at",
+    ]
+    docs = documents([(i, f"{number} 190.137.223.204 up") for i, number in enumerate(numbers)] + [(7, "+33 1 42.68.53.12")])
+    out = {r.doc_id: r for r in with_surrogates(docs, "key").collect()}
+    address = out[6].text.split()[1]
+    assert address != "190.137.223.204" and [out[i].n_entities for i in range(8)] == [2] * 6 + [1, 1]
+    for i, number in enumerate(numbers[:6]):
+        assert out[i].text.endswith(f" {address} up") and len(out[i].text) == len(f"{number} {address} up") and number not in out[i].text
+    assert re.fullmatch(r"\+33 \d \d\d\.\d\d\.\d\d\.\d\d", out[7].text)
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     numbers = spark.range(100).select(F.lit("number").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("value"))
     names = spark.range(3_000).select(F.lit("family name").alias("kind"), F.concat(F.lit("N"), F.col("id").cast("string")).alias("value"))
