@@ -76,7 +76,7 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.bincount(owner, minlength=len(texts)), hashes[order], place[codes]
 
 
-def _slices(table: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_slices(table: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into parts of about equal text, none much above ``chunk_bytes``."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy(zero_copy_only=False))
     step, first = sizes[-1] / max(1, -(-sizes[-1] // chunk_bytes)) if len(sizes) else 0, 0
@@ -96,7 +96,7 @@ def corpus_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
         number = TaskContext.get().partitionId() << 24
         for batch in batches:
-            for part in _slices(batch, chunk_bytes):
+            for part in text_slices(batch, chunk_bytes):
                 n_words, hashes, codes = _split(part["text"])
                 yield arrow_rows(CHUNK_SCHEMA, [(number, part["doc_id"].to_pylist(), n_words, packed(hashes), packed(codes))])
                 number += 1
