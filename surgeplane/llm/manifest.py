@@ -158,7 +158,7 @@ def build_manifest(rows: DataFrame, group: str, order: Sequence[str]) -> Manifes
     tops = forest.tops().select(F.lit("").alias("tree"), F.col("tree").alias("of"), "digest")
     above = build_forest(tops, ["of"])
     root = above.tops().head()
-    start = rows.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast(_PATH).alias("path"))
+    start = rows.sparkSession.createDataFrame([("", [])], T.StructType([T.StructField("tree", T.StringType()), T.StructField("path", _PATH)]))
     groups = above.with_paths(start).select(F.col("of").alias("tree"), F.col("digest").alias("subroot"), "path")
     return Manifest(root and root["digest"], forest, stored(groups, "manifest-groups"))
 

@@ -210,5 +210,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans."""
     found = with_secrets(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"))
     by_form = F.filter("secrets", lambda s: s["kind"].isin(*FORMS))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(span_list(by_form), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(span_list(by_form), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))

@@ -1,13 +1,14 @@
 """Every key, token and password here is made up for the test."""
 
 import base64
+import hashlib
 import json
 import re
 import struct
 
 import pytest
 
-from surgeplane.llm.secret_scan import find_secrets, with_secrets
+from surgeplane.llm.secret_scan import document_secrets, find_secrets, with_secrets
 
 
 def der(tag, *parts):
@@ -100,3 +101,13 @@ def test_odd_rows(documents, odd_rows):
     rows = {r.doc_id: [tuple(s) for s in r.secrets] for r in out.collect()}
     assert rows.pop(11) == [("assign", 0, 18)] and not any(rows.values()) and out.count() == len(odd_rows) + 2
     assert with_secrets(documents([])).isEmpty()
+
+
+def test_the_report_digests_what_was_found_by_form(spark, documents, tmp_path):
+    key = base64.b64encode(KEYS["named"]).decode()
+    text = f"token = {'0a' * 12} AKIA{'X' * 16} {key}"
+    documents([(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = "assign:0:32,hex:8:32,access:33:53"
+    assert tuple(first) == (1, 1, 1, 1, 1, 0, hashlib.sha256(spans.encode()).hexdigest(), f"{spans},private_key:54:{54 + len(key)}")
+    assert tuple(second) == (2, 0, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
