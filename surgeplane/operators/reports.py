@@ -52,16 +52,17 @@ def counted_reports(
     return narrow.distinct() if dedup else narrow
 
 
-def area_counts(reports: DataFrame, rule: AreaRule = DEFAULT_AREAS) -> DataFrame:
-    """``(area, contractor_count, customer_count)`` for every area with a
+def area_counts(reports: DataFrame, rule: AreaRule = DEFAULT_AREAS, by: Sequence[str] = ()) -> DataFrame:
+    """``(area, by..., contractor_count, customer_count)`` for every area with a
     counted report.  One aggregate with two conditional counts replaces the
     join of two count tables: an area has a row on each side exactly when
     its count there is positive."""
-    return reports.groupBy("area_idx").agg(
+    return reports.groupBy("area_idx", *by).agg(
         F.count_if(F.col("is_contractor")).alias("contractor_count"),
         F.count_if(~F.col("is_contractor")).alias("customer_count"),
     ).select(
         area_name(F.col("area_idx"), rule).alias("area"),
+        *by,
         "contractor_count",
         "customer_count",
     )

@@ -257,8 +257,9 @@ def publish_positions(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_run(spark, out_dir, run_id, PUBLISHED_POSITION).select("event_id", "msg_key", "msg_value", "log_partition")
 
 
-def rate_records(rates: DataFrame) -> DataFrame:
-    """Rates per area as records of the rate feed, keyed by area."""
+def rate_records(rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rates per area as records of the rate feed, keyed by area, with the
+    columns to ``keep``."""
     return rates.select(
         F.xxhash64("area").alias("rate_id"),
         F.col("area").alias("msg_key"),
@@ -266,6 +267,7 @@ def rate_records(rates: DataFrame) -> DataFrame:
         "rate",
         F.lit(RATE_TOPIC).alias("topic"),
         log_partition_of(F.col("area"), F.col("area")).alias("log_partition"),
+        *keep,
     )
 
 

@@ -145,9 +145,11 @@ AREA_RATE = StructType(
     ]
 )
 
-# What the continuous rate job publishes per micro-batch.
-RATE_UPDATE = StructType(
-    [*AREA_RATE.fields, StructField("msg_key", StringType()), StructField("msg_value", StringType()), StructField("batch_id", LongType())]
+# What the continuous jobs publish per micro-batch.  A rate update is a record of
+# the rate feed, with the rate and the counts behind it.
+RATE_UPDATE = StructType([*RATE_FEED.fields, *AREA_RATE.fields[1:], StructField("batch_id", LongType())])
+WINDOW_RATE = StructType(
+    [AREA_RATE.fields[0], StructField("window_start", TimestampType()), *AREA_RATE.fields[1:], StructField("batch_id", LongType())]
 )
 COUNT_CHANGE = StructType(
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from surgeplane.schemas import TABLES
-from surgeplane.session import table_path
+from surgeplane.session import run_dir, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,6 +64,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, options: dict[
     return stream_folder(spark, tables_dir, TABLES[name], {"pathGlobFilter": f"{name}.parquet", **(options or {})})
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes rows that several steps use to a fresh folder in the shared work
+    folder and reads them back, so that no step computes them again."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 RUN_ID = "run_id"
 
 

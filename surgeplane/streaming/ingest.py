@@ -3,8 +3,9 @@
 Two chained queries: submissions land once, split by outcome (accepted as
 typed events, rejected with reason and raw body), with the file sink's
 exactly-once commit; accepted submissions then stream into the position log,
-keyed by username.  A batch that is repeated after a failure skips what the log
-already holds, so a stop and restart neither loses nor repeats a submission.
+keyed by username, and each gets a receipt.  A batch that is repeated after a failure
+skips what the log already holds and writes the receipts that are missing, so a stop
+and restart neither loses nor repeats a submission or its receipt.
 Submission ids are unique, so no de-duplication state is kept.
 """
 
@@ -17,7 +18,7 @@ from surgeplane.operators.requests import ACCEPTED, validate_requests
 from surgeplane.plans.requests import position_records
 from surgeplane.schemas import LANDED_SUBMISSIONS
 from surgeplane.session import run_dir
-from surgeplane.sources.log_tables import append_records, not_in_log
+from surgeplane.sources.log_tables import append_records, not_in_log, write_receipts
 from surgeplane.sources.tables import ensure_folder, stream_folder, stream_table
 from surgeplane.streaming.sinks import finish, start_append
 
@@ -42,13 +43,18 @@ def start_ingest(
     trigger: dict | None = None,
     options: dict[str, str] | None = None,
     log_dir: str | None = None,
+    stream: DataFrame | None = None,
+    begins_in: DataFrame | None = None,
 ):
     """Starts the submission landing and the position-log append queries.
     Without a trigger each runs once over what is available, one after the
-    other.  ``log_dir`` is the log to append to, by default one in ``out_dir``."""
+    other.  Submissions come from ``stream`` or else from the table
+    ``position_requests``.  ``log_dir`` is the log to append to, by default one in
+    ``out_dir``; its offsets continue after those in ``begins_in``, a small table of
+    ``log_partition`` and ``log_offset``."""
     log_dir = log_dir or f"{out_dir}/position_log.parquet"
     submissions = start_append(
-        landed_submissions(stream_table(spark, tables_dir, "position_requests", options)),
+        landed_submissions(stream if stream is not None else stream_table(spark, tables_dir, "position_requests", options)),
         f"{out_dir}/submissions",
         f"{out_dir}/_checkpoints/submissions",
         partition_by=["outcome"],
@@ -60,7 +66,8 @@ def start_ingest(
     accepted = position_records(landed.where(F.col("outcome") == "accepted"), "request_id")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_records(not_in_log(batch, log_dir, "request_id"), log_dir, "request_id")
+        append_records(not_in_log(batch, log_dir, "request_id"), log_dir, "request_id", begins_in)
+        write_receipts(batch, log_dir, f"{out_dir}/receipts", "request_id")
 
     log = accepted.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/position_log").foreachBatch(append)
     return submissions, log.trigger(**(trigger or {"availableNow": True})).start()

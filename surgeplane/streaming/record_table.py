@@ -8,85 +8,44 @@ records only with the stored blocks it touches before appending what is
 new.  Nothing is kept in streaming state, so only the table grows with the
 data, and a micro-batch replayed after a failure finds its own earlier rows
 and appends only what is still missing.
-
-Topic names become folder names, escaped the way Spark escapes partition
-values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeplane.schemas import RECORD_ID
+from surgeplane.sources.tables import ensure_folder
 
-# Offsets per block folder; a micro-batch reads back the stored identities
-# of the blocks it touches.  A table keeps the block size it was started
-# with: stored identities are looked up by their block.
+# Offsets per block: the table is laid out by it, so a micro-batch reads back
+# only the blocks that it touches.  Tables landed with one size keep it, since
+# stored records are looked up by their block.
 OFFSET_BLOCK_SIZE = 1 << 20
 BLOCK = "offset_block"
 BATCH = "batch_id"
 _STORED = "__stored"
 LAYOUT = ("topic", "log_partition", BLOCK)
-
-# Characters Spark escapes in partition folder names, as %XX.
-_ESCAPED = {chr(c) for c in range(1, 32)} | set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_folder_value(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
-
-
-def with_block(records: DataFrame, size: int = OFFSET_BLOCK_SIZE) -> DataFrame:
-    return records.withColumn(BLOCK, F.floor(F.col("log_offset") / F.lit(size)).cast("long"))
-
-
-def block_ranges(blocked: DataFrame) -> list[tuple[str, int, int, int]]:
-    """``(topic, log_partition, first block, last block)`` per log partition
-    in a micro-batch: one small row per log partition."""
-    rows = blocked.groupBy("topic", "log_partition").agg(F.min(BLOCK).alias("lo"), F.max(BLOCK).alias("hi")).collect()
-    return [(r["topic"], r["log_partition"], r["lo"], r["hi"]) for r in rows]
-
-
-def block_folders(spark: SparkSession, table_dir: str, ranges: list[tuple[str, int, int, int]]) -> list[str]:
-    """The stored block folders that fall in ``ranges``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    folders = []
-    for topic, partition, lo, hi in ranges:
-        base = f"{table_dir}/topic={partition_folder_value(topic)}/log_partition={partition}"
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(base)):
-            continue
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(base)):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BLOCK}=") and lo <= int(name.split("=", 1)[1]) <= hi:
-                folders.append(f"{base}/{name}")
-    return folders
+_IDENTITIES = f"log_offset bigint, topic string, log_partition int, {BLOCK} bigint"
 
 
-def check_block_size(spark: SparkSession, table_dir: str, size: int) -> None:
-    """Records the table's block size on first use, as an empty hidden file
-    ``_block_size_N`` (readers skip names that start with ``_`` and hold no
-    ``=``), and refuses a different size later."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_block_size_*")) or []
-    sizes = {int(status.getPath().getName().rsplit("_", 1)[1]) for status in found}
-    if not sizes:
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/_block_size_{size}"), False).close()
-    elif sizes != {size}:
-        raise ValueError(f"{table_dir} was landed with block size {sorted(sizes)}, not {size}")
+def with_block(records: DataFrame) -> DataFrame:
+    return records.withColumn(BLOCK, F.floor(F.col("log_offset") / F.lit(OFFSET_BLOCK_SIZE)).cast("long"))
 
 
-def read_blocks(spark: SparkSession, table_dir: str, folders: Sequence[str]) -> DataFrame:
-    return spark.read.option("basePath", table_dir).parquet(*folders)
+def stored_identities(spark: SparkSession, table_dir: str, blocked: DataFrame) -> DataFrame | None:
+    """The identities that the table holds in the blocks of a micro-batch, or
+    None for an empty batch.  The filter names partition columns only, so Spark
+    reads no file of another block; it takes one small row per log partition."""
+    ranges = blocked.groupBy("topic", "log_partition").agg(F.min(BLOCK).alias("lo"), F.max(BLOCK).alias("hi")).collect()
+    touched = [
+        (F.col("topic") == r["topic"]) & (F.col("log_partition") == r["log_partition"]) & F.col(BLOCK).between(r["lo"], r["hi"])
+        for r in ranges
+    ]
+    return spark.read.schema(_IDENTITIES).parquet(table_dir).where(reduce(Column.__or__, touched)) if touched else None
 
 
 def land_batch(
@@ -95,7 +54,6 @@ def land_batch(
     table_dir: str,
     transform: Callable[[DataFrame], DataFrame],
     extra_layout: Sequence[str] = (),
-    size: int = OFFSET_BLOCK_SIZE,
 ) -> None:
     """Appends the records of one micro-batch that the table does not hold
     yet, transformed and tagged with the batch id.
@@ -103,18 +61,15 @@ def land_batch(
     The identities stored in the blocks that the batch touches are put beside
     the batch, and one shuffle by (topic, log partition, block) brings each
     record together with its copies and its stored identity.  A block holds at
-    most ``size`` offsets of one partition, so a busy partition still spreads
+    most ``OFFSET_BLOCK_SIZE`` offsets of one partition, so a busy partition still spreads
     over many tasks.
     """
     spark = batch.sparkSession
-    check_block_size(spark, table_dir, size)
-    blocked = with_block(batch, size)
-    ranges = block_ranges(blocked)
-    folders = block_folders(spark, table_dir, ranges)
-    both = blocked.withColumn(_STORED, F.lit(False))
-    if folders:
-        stored = read_blocks(spark, table_dir, folders).select(*RECORD_ID, BLOCK, F.lit(True).alias(_STORED))
-        both = both.unionByName(stored, allowMissingColumns=True)
+    blocked = with_block(batch)
+    stored = stored_identities(spark, ensure_folder(spark, table_dir), blocked)
+    if stored is None:
+        return
+    both = blocked.withColumn(_STORED, F.lit(False)).unionByName(stored.withColumn(_STORED, F.lit(True)), allowMissingColumns=True)
     same_record = Window.partitionBy(*LAYOUT, "log_offset").orderBy(F.desc(_STORED))
     first = both.repartition(*LAYOUT).withColumn("__copy", F.row_number().over(same_record)).where(
         (F.col("__copy") == 1) & ~F.col(_STORED)

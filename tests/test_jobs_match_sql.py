@@ -48,6 +48,7 @@ JOBS = {
     "land_rate_feed": (landing.land_rate_feed, rate_feed.DECODE_RATE_FEED_SQL),
     "rate_listener": (landing.rate_listener, landing.RATE_LISTENER_SQL),
     "live_area_rates": (live.live_area_rates, position_log.LOG_AREA_RATES_SQL),
+    "windowed_area_rates": (live.windowed_area_rates, live.WINDOWED_AREA_RATES_SQL),
     "stream_count_changelog": (live.stream_count_changelog, live.STREAM_COUNT_CHANGELOG_SQL),
     "stream_ingest_requests": (ingest.stream_ingest_requests, requests.INGEST_REQUESTS_SQL),
 }

@@ -63,7 +63,7 @@ def test_live_rates_survive_restarts(spark, tmp_path):
     for batch, expected in zip(BATCHES, EXPECTED_AFTER):
         _append_log(spark, tables_dir, batch)
         finish(*start_live_job(spark, tables_dir, out_dir))
-        updates = spark.read.parquet(f"{out_dir}/rate_updates")
+        updates = live.read_rate_updates(spark, out_dir)
         latest = updates.groupBy("area").agg(
             F.max_by(F.struct("contractor_count", "customer_count", "rate"), "batch_id").alias("s")
         )
@@ -72,7 +72,7 @@ def test_live_rates_survive_restarts(spark, tmp_path):
         seen_batches.append(updates.select("batch_id").distinct().count())
     # Rows per trigger: only areas whose counts changed, once priced.
     per_batch = {}
-    for r in spark.read.parquet(f"{out_dir}/rate_updates").collect():
+    for r in live.read_rate_updates(spark, out_dir).collect():
         per_batch.setdefault(r["batch_id"], set()).add((r["area"], r["contractor_count"], r["customer_count"], r["rate"]))
     assert per_batch.get(0, set()) == set()
     assert per_batch[1] == {("JAKARTA", 1, 3, 10400.0)}
@@ -83,7 +83,7 @@ def test_live_rates_survive_restarts(spark, tmp_path):
     quarantined = landed.where("outcome = 'quarantined'").collect()
     assert [(r["log_offset"], r["reason"]) for r in quarantined] == [(7, "malformed_json")]
     # Rate messages are bare JSON numbers keyed by area.
-    for r in spark.read.parquet(f"{out_dir}/rate_updates").collect():
+    for r in live.read_rate_updates(spark, out_dir).collect():
         assert float(r["msg_value"]) == r["rate"] and r["msg_key"] == r["area"]
 
 
