@@ -1,7 +1,8 @@
-"""The nearest of many points on a plane, exactly, by a pyramid of grid cells.
+"""The nearest of many points on a plane, exactly, by a pyramid of cells.
 
-Cells of one level are cut into eight by eight smaller ones until they hold few
-points.  From the top down, each asking point keeps only the cells that may hold
+Cells of one level are cut into up to eight by eight smaller ones until they hold few
+points.  The cuts are quantiles of the points in the cell, so that dense spots are cut
+finely however far away other points lie.  From the top down, each asking point keeps only the cells that may hold
 its nearest: those that are not farther away than some other cell is in whole.
 No level compares points with each other, however dense or far apart they lie.
 """
@@ -13,24 +14,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgeplane.session import run_dir
+from surgeplane.sources.tables import stored
 
-# Points that a cell holds at most before it is cut, and how often cells are cut.
+# Points that a cell holds at most before it is cut, and strips per direction.
 CELL_POINTS = 16
-LEVELS = 10
-_BITS = 3
+STRIPS = 8
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = run_dir(df.sparkSession, "nearest")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def cut_cells(points: DataFrame) -> DataFrame:
+    """Adds ``parent``, the ``cell`` of every point until now, and its new, smaller
+    ``cell``.  Of distinct points some always get apart."""
+    shares = F.array(*[F.lit(i / STRIPS) for i in range(1, STRIPS)])
+    quantiles = [F.percentile_approx(c, shares).alias(f"cuts_{c}") for c in ("x", "y")]
+    cuts = stored(points.groupBy(F.col("cell").alias("parent")).agg(*quantiles), "nearest")
 
+    def strip(column: str) -> Column:
+        return F.size(F.filter(f"cuts_{column}", lambda cut: cut < F.col(column)))
 
-def _cell(level: int) -> Column:
-    """The cell of a point at a level; level 0 is one cell for all."""
-    shift = _BITS * (LEVELS - level)
-    return F.concat_ws(",", F.lit(level), F.shiftright("__gx", shift), F.shiftright("__gy", shift))
+    return points.withColumnRenamed("cell", "parent").join(cuts, "parent").select(
+        *[c for c in points.columns if c != "cell"], "parent", F.concat_ws(",", "parent", strip("x"), strip("y")).alias("cell")
+    )
 
 
 def _distance(dx: Column, dy: Column) -> Column:
@@ -44,23 +47,18 @@ def nearest_points(asks: DataFrame, points: DataFrame) -> DataFrame:
     ``ask`` unique."""
     # Of points in the same place only the first by name can be an answer.
     places = points.groupBy("x", "y").agg(F.min("name").alias("name"))
-    x0, x1, y0, y1 = places.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).head()
-    if x0 is None:
+    left = stored(places.withColumn("cell", F.lit("0")), "nearest")
+    if left.isEmpty():
         return asks.select("ask", F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("distance"))
-    cells, side = 1 << (_BITS * LEVELS), max(x1 - x0, y1 - y0) or 1.0
-
-    def grid(at: Column, first: float) -> Column:
-        return F.least(F.floor((at - F.lit(first)) / F.lit(side) * cells), F.lit(cells - 1)).cast("long")
-
-    left = _stored(places.withColumns({"__gx": grid(F.col("x"), x0), "__gy": grid(F.col("y"), y0)}))
-    open_asks = asks.select("ask", F.col("x").alias("ax"), F.col("y").alias("ay"), F.lit(float("inf")).alias("reach"), F.lit("0,0,0").alias("parent"))
+    open_asks = asks.select("ask", F.col("x").alias("ax"), F.col("y").alias("ay"), F.lit(float("inf")).alias("reach"), F.lit("0").alias("parent"))
     finals, settled = [], []
-    for level in range(1, LEVELS + 1):
-        inner = left.withColumns({"parent": _cell(level - 1), "cell": _cell(level)})
-        boxes = _stored(
+    while True:
+        inner = stored(cut_cells(left), "nearest")
+        boxes = stored(
             inner.groupBy("parent", "cell")
             .agg(F.count(F.lit(1)).alias("points"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("x", "y") for f in (F.min, F.max)])
-            .withColumn("whole", (F.col("points") <= CELL_POINTS) | F.lit(level == LEVELS))
+            .withColumn("whole", F.col("points") <= CELL_POINTS),
+            "nearest",
         )
         # How far away the nearest and the farthest point of a cell can be.
         gaps = {c: (F.col(f"min_{c}") - F.col(f"a{c}"), F.col(f"a{c}") - F.col(f"max_{c}")) for c in ("x", "y")}
@@ -72,13 +70,13 @@ def nearest_points(asks: DataFrame, points: DataFrame) -> DataFrame:
         )
         # A little slack, so that rounding never drops an equally near point.
         kept = F.filter("cells", lambda c: c["near"] <= F.col("reach") * (1 + 1e-9) + 1e-12)
-        kept = _stored(by_ask.select("ask", "ax", "ay", "reach", F.explode(kept).alias("c")).select("ask", "ax", "ay", "reach", "c.*"))
+        kept = stored(by_ask.select("ask", "ax", "ay", "reach", F.explode(kept).alias("c")).select("ask", "ax", "ay", "reach", "c.*"), "nearest")
         finals.append(kept.where("whole"))
         settled.append(inner.join(boxes.where("whole").select("cell"), "cell").select("cell", "x", "y", "name"))
         if boxes.where("not whole").isEmpty():
             break
         open_asks = kept.where("not whole").select("ask", "ax", "ay", "reach", F.col("cell").alias("parent"))
-        left = left.withColumn("cell", _cell(level)).join(boxes.where("not whole").select("cell"), "cell", "left_semi").drop("cell")
+        left = inner.drop("parent").join(boxes.where("not whole").select("cell"), "cell", "left_semi")
     # Cells that are not cut further, with the few points they hold.
     pairs = reduce(DataFrame.unionByName, finals).join(reduce(DataFrame.unionByName, settled), "cell")
     distance = _distance(F.col("x") - F.col("ax"), F.col("y") - F.col("ay"))

@@ -31,3 +31,21 @@ def test_without_points_there_is_no_answer(spark):
     assert [tuple(r) for r in nearest.nearest_points(asks, spark.createDataFrame([], SCHEMA.format("name"))).collect()] == [("a", None, None)]
     one = nearest.nearest_points(asks, spark.createDataFrame([("p", 4.0, 5.0)], SCHEMA.format("name"))).collect()
     assert [tuple(r) for r in one] == [("a", "p", 5.0)]
+
+
+def test_a_far_point_does_not_keep_the_others_together(spark, monkeypatch):
+    draw = random.Random(4)
+    points = [(f"p{i}", draw.uniform(0, 200), draw.choice([7.0, draw.uniform(0, 200)])) for i in range(3_000)] + [("far", 1e13, -1e13)]
+    cells = []
+
+    def kept(df, job, store=nearest.stored):
+        out = store(df, job)
+        cells.extend([out] if "whole" in out.columns and "points" in out.columns else [])
+        return out
+
+    monkeypatch.setattr(nearest, "stored", kept)
+    asks = [(f"a{i}", *p[1:]) for i, p in enumerate(points[:200])]
+    found = nearest.nearest_points(spark.createDataFrame(asks, SCHEMA.format("ask")), spark.createDataFrame(points, SCHEMA.format("name")))
+    assert all(r["distance"] == 0 for r in found.collect())
+    assert sum(c.where("whole").agg({"points": "sum"}).head()[0] or 0 for c in cells) == len(points)
+    assert max(c.where("whole").agg({"points": "max"}).head()[0] or 0 for c in cells) <= nearest.CELL_POINTS and len(cells) <= 5
