@@ -18,7 +18,7 @@ from surgeplane.llm.tables import read_corpus
 
 #: Lines per window.
 WINDOW_LINES = 3
-#: Characters in a window from which unmarked text can be an article.
+#: Characters in a window from which text can be an article.
 SURGE_CHARS = 80
 
 _MARKUP = re.compile(
@@ -56,10 +56,10 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     return any(_FURNITURE.search("".join(names)) for names in _NAMES.findall(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page as lines: text, its characters outside links, and whether an
-    article element holds it.  Page furniture leaves empty lines."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """The page as lines: text, and its characters outside links.  Page furniture
+    leaves empty lines, except inside an article element, which goes on after it."""
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = 0
     # Open elements: name, and how many of them and those around them are
@@ -71,7 +71,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), counts[1] > 0))
+            lines.append((text, max(0, len(text) - linked)))
         parts.clear()
         linked = 0
 
@@ -90,8 +90,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 was_furniture = counts[0]
                 del stack[depth:]
                 counts = stack[-1][1:] if stack else (0, 0, 0)
-                if was_furniture and not counts[0]:
-                    lines.extend([("", 0, False)] * WINDOW_LINES)
+                if was_furniture and not any(counts[:2]):
+                    lines.extend([("", 0)] * WINDOW_LINES)
                 return
             if stack[depth][0] in within:
                 return
@@ -130,18 +130,12 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The article of a page: its lines joined by line feeds.
 
-    If the page marks an article, any text in it is a surge and all else counts
-    as empty.  Otherwise a run of lines is kept if some window in it reaches
-    ``SURGE_CHARS``, or half of the page's fullest window when that is less.  A
-    run ends where a whole window is empty.
+    A run of lines is kept if some window in it reaches ``SURGE_CHARS``, or half of the
+    page's fullest window when that is less.  A run ends where a whole window is empty.
     """
     lines = page_lines(page or "")
-    marked = any(in_article for _, _, in_article in lines)
-    if marked:
-        lines = [line if line[2] else ("", 0, False) for line in lines]
-    lengths = [len(text) if marked else plain for text, plain, _ in lines]
-    windows = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))]
-    surge = 1 if marked else max(1, min(SURGE_CHARS, max(windows, default=0) / 2))
+    windows = [sum(plain for _, plain in lines[i : i + WINDOW_LINES]) for i in range(len(lines))]
+    surge = max(1, min(SURGE_CHARS, max(windows, default=0) / 2))
     kept: list[str] = []
     first = 0
     while first < len(lines):
@@ -152,7 +146,7 @@ def main_text(page: str | None) -> str:
         while dive < len(lines) and windows[dive]:
             dive += 1
         if max(windows[first:dive]) >= surge:
-            kept += [text for text, _, _ in lines[first:dive] if text]
+            kept += [text for text, _ in lines[first:dive] if text]
         first = dive
     return "\n".join(kept)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from surgeplane.llm.tables import read_corpus, stored
 
+KEY_SETTING = "spark.surgeplane.surrogateKey"
+
 #: Titles that announce a name, by the gender that they state.
 MALE_TITLES = ("Mr", "Mister", "Sir", "Herr", "Señor", "Sr", "Monsieur", "господин", "г-н")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Señora", "Sra", "Señorita", "Madame", "Mme", "госпожа", "г-жа")
@@ -78,6 +80,19 @@ def _parts(entity: Column) -> Column:
     )
 
 
+def _names(entities: Column) -> Column:
+    """The single names, as ``value`` and ``kind``, of all persons among entities."""
+    persons = F.filter(entities, lambda e: e.rlike(_whole(_PERSON)))
+    return F.array_distinct(F.filter(
+        F.flatten(F.transform(persons, _parts)), lambda part: part["kind"].contains("name") & (part["value"] != "")
+    ))
+
+
+def _mention(names: Column) -> Column:
+    """Adds the names, each on its own, to what is looked for."""
+    return F.concat(F.lit(rf"{ANY_PATTERN}|(?<![\p{{L}}\p{{N}}])(?:"), names, F.lit(r")(?![\p{L}\p{N}])"))
+
+
 def _digest(key: str) -> Column:
     """Hexadecimal digits, two per character of the value and more, that depend
     on the key, the kind, the value and the attempt only."""
@@ -170,7 +185,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Found are mail addresses, phone numbers, IPv4 addresses, card, account and
     social security numbers, long hexadecimal strings, values given as a key,
-    token, secret or password, and names after a title.  A value has the same
+    token, secret or password, and names after a title; such a name is also replaced
+    wherever else it stands in the document, each of its words being a place.  A value has the same
     surrogate wherever it occurs and distinct values have distinct ones; without
     ``key`` they cannot be traced back.  Digits stay digits and letters letters;
     valid card numbers stay valid; names keep their script and the gender that
@@ -181,28 +197,47 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.drop("n_entities")
     keyed = docs.withColumn("__text_key", F.coalesce(F.md5("text"), F.lit("")))
-    found = keyed.select("__text_key", F.regexp_extract_all("text", F.lit(ANY_PATTERN), F.lit(0)).alias("entities"))
-    found = found.filter(F.size("entities") > 0).distinct()
+    entities = F.regexp_extract_all("text", F.lit(ANY_PATTERN), F.lit(0)).alias("entities")
+    has_person = F.exists("entities", lambda e: e.rlike(_whole(_PERSON)))
+    found = keyed.select("__text_key", "text", entities).filter(F.size("entities") > 0).select(
+        "__text_key", "entities", F.when(has_person, F.col("text")).alias("text")
+    ).distinct()
+    # Texts with a person are searched again, for the names alone.
+    named = found.filter("text is not null").withColumn("names", _names(F.col("entities")))
+    named = named.withColumn("mentions", F.array_join(F.transform("names", lambda name: name["value"]), "|"))
+    again = named.select(
+        "__text_key", F.regexp_extract_all("text", _mention(F.col("mentions")), F.lit(0)).alias("entities"), "names", "mentions"
+    )
+    everything = found.filter("text is null").select("__text_key", "entities").unionByName(again, allowMissingColumns=True)
+    known = F.filter("names", lambda name: name["value"] == F.col("entity"))
     parts = stored(
-        found.select("__text_key", F.posexplode("entities").alias("place", "entity"))
-        .select("__text_key", "place", F.posexplode(_parts(F.col("entity"))).alias("part", "of"))
-        .select("__text_key", "place", "part", "of.kind", "of.value"),
+        everything.select("__text_key", "mentions", "names", F.posexplode("entities").alias("place", "entity"))
+        .select("__text_key", "mentions", "place", F.posexplode(
+            F.when(F.size(known) > 0, F.slice(known, 1, 1)).otherwise(_parts(F.col("entity")))).alias("part", "of"))
+        .select("__text_key", "mentions", "place", "part", "of.kind", "of.value"),
         "surrogate-parts",
     )
     mapped = parts.join(surrogate_map(parts.select("kind", "value").distinct(), key), ["kind", "value"])
-    places = mapped.groupBy("__text_key", "place").agg(
+    places = mapped.groupBy("__text_key", "mentions", "place").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("part", "surrogate")))["surrogate"], "").alias("surrogate")
     )
-    replaced = places.groupBy("__text_key").agg(
+    replaced = places.groupBy("__text_key", F.col("mentions").alias("__mentions")).agg(
         F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("__surrogates")
     )
-    between = F.split("text", ANY_PATTERN, -1)
+    between = F.when(F.col("__mentions").isNull(), F.split("text", ANY_PATTERN, -1)).otherwise(
+        F.split("text", _mention(F.col("__mentions")), -1)
+    )
     rebuilt = F.array_join(F.flatten(F.zip_with(between, "__surrogates", lambda t, s: F.array(t, F.coalesce(s, F.lit(""))))), "")
     out = keyed.join(replaced, "__text_key", "left")
     out = out.withColumn("text", F.when(F.col("__surrogates").isNull(), F.col("text")).otherwise(rebuilt))
     return out.select(*docs.columns, F.coalesce(F.size("__surrogates"), F.lit(0)).alias("n_entities"))
 
 
-def private_documents(spark: SparkSession, tables_dir: str, key: str = "surgeplane") -> DataFrame:
-    """Every document with its personal data replaced."""
+def private_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.  The secret ``key`` comes from
+    the caller or else from the setting ``spark.surgeplane.surrogateKey``: whoever
+    knows it can look for the surrogate of a guessed value."""
+    key = key or spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"surrogates need a secret key: pass one or set {KEY_SETTING}")
     return with_surrogates(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"), key)

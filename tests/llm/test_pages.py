@@ -18,6 +18,12 @@ def test_unmarked_text_is_kept_between_surge_and_dive():
     assert main_text(page) == f"Title\n{TEXT.strip()}\nx"
 
 
+def test_teasers_do_not_hide_the_main_text():
+    teasers = "".join(f"<article><a href=/{i}>Another story</a><p>Read it</p></article>" for i in range(3))
+    page = f"<body><h1>Title</h1><div><p>{TEXT}<p>{TEXT}</div><div class=related>{teasers}</div><aside></aside>{teasers}"
+    assert main_text(page) == f"Title\n{TEXT.strip()}\n{TEXT.strip()}"
+
+
 def test_broken_markup_does_not_lose_text():
     assert main_text("<article><p>one <b>two<p title='a>b'>three</article") == "one two\nthree</article"
     assert main_text('<p class="x>one<p>two') == '<p class="x>one\ntwo'

@@ -1,8 +1,9 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from surgeplane.llm.surrogates import surrogate_map, with_surrogates
+from surgeplane.llm.surrogates import private_documents, surrogate_map, with_surrogates
 
 # All persons, addresses, numbers and secrets here are made up for the test.
 TEXTS = [
@@ -57,3 +58,26 @@ def test_odd_rows(documents, odd_rows):
     assert out.filter("n_entities = 0").drop("n_entities").exceptAll(documents(odd_rows)).isEmpty()
     assert [r.n_entities for r in out.filter("n_entities > 0").orderBy("doc_id").collect()] == [4, 5, 5]
     assert with_surrogates(documents([]), "key").isEmpty()
+
+
+def test_names_are_replaced_wherever_they_stand(documents):
+    docs = documents([
+        (1, "Mr. Adam Probe called. Adam Probe left. Probe wrote. Probes and Adams stay, Adam."),
+        (2, "Probe is no name here."), (3, "Dr Zoë Tester-Case met Frau Tester; Tester, Zoë!"),
+    ])
+    out = {r.doc_id: r for r in with_surrogates(docs, "key").collect()}
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) called\. \1 \2 left\. \2 wrote\. Probes and Adams stay, \1\.", out[1].text)
+    assert first and not {"Adam", "Probe"} & set(first.groups()) and out[1].n_entities == 5
+    assert out[2].text == "Probe is no name here." and not re.search("Zoë|Tester", out[3].text)
+
+
+def test_a_key_is_needed(spark, documents, tmp_path):
+    documents([(1, TEXTS[0])]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="spark.surgeplane.surrogateKey"):
+        private_documents(spark, str(tmp_path))
+    spark.conf.set("spark.surgeplane.surrogateKey", "made up for the test")
+    try:
+        from_setting = private_documents(spark, str(tmp_path)).head()
+    finally:
+        spark.conf.unset("spark.surgeplane.surrogateKey")
+    assert from_setting == private_documents(spark, str(tmp_path), "made up for the test").head()
