@@ -6,11 +6,12 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeplane.plans import audits, dispatch, history, position_log, rate_feed, requests, service
-from surgeplane.streaming import ingest, landing, live
+from surgeplane.streaming import ingest, landing, live, serving
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -67,6 +68,8 @@ ONE_SHOT_STREAM_JOBS: dict[str, Job] = {
     "stream_rate_updates": live.stream_rate_updates,
     "stream_count_changelog": live.stream_count_changelog,
     "stream_ingest_requests": ingest.stream_ingest_requests,
+    "windowed_area_rates": live.windowed_area_rates,
+    "serve_submissions": serving.serve_submissions,
 }
 
 JOBS: dict[str, Job] = {**BATCH_JOBS, **ONE_SHOT_STREAM_JOBS}
@@ -85,4 +88,6 @@ STREAMS = {
     "ingest": ingest.start_ingest,
     "rate-feed": landing.start_rate_feed_landing,
     "listener": landing.start_rate_listener,
+    "recent-rates": partial(live.start_live_job, outputs=(live.start_window_rates,)),
+    "service": serving.start_service,
 }
