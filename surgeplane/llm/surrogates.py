@@ -199,9 +199,9 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     keyed = docs.withColumn("__text_key", F.coalesce(F.md5("text"), F.lit("")))
     entities = F.regexp_extract_all("text", F.lit(ANY_PATTERN), F.lit(0)).alias("entities")
     has_person = F.exists("entities", lambda e: e.rlike(_whole(_PERSON)))
-    found = keyed.select("__text_key", "text", entities).filter(F.size("entities") > 0).select(
+    found = stored(keyed.select("__text_key", "text", entities).filter(F.size("entities") > 0).select(
         "__text_key", "entities", F.when(has_person, F.col("text")).alias("text")
-    ).distinct()
+    ).distinct(), "surrogate-entities")
     # Texts with a person are searched again, for the names alone.
     named = found.filter("text is not null").withColumn("names", _names(F.col("entities")))
     named = named.withColumn("mentions", F.array_join(F.transform("names", lambda name: name["value"]), "|"))
