@@ -18,7 +18,9 @@ _TITLE = "|".join(sorted(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES, key=len, re
 _PERSON = rf"(?<![\p{{L}}\p{{N}}])((?:{_TITLE})\.? )(\p{{Lu}}\p{{L}}++)(?:( )(\p{{Lu}}\p{{L}}++))?"
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])([\p{L}\p{N}._%+-]++)@([\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)*\.(\p{L}{2,}+))"
 _HEX = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])"
-_SECRET = r"(?<=(?:key|token|secret|password|passwd) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9_+/-]{8,}+"
+#: The sign before the value is looked for first, since few places have one.
+_SIGN = r"[=:] {0,2}[\"']?"
+_SECRET = rf"(?<={_SIGN})(?<=(?:key|token|secret|password|passwd) {{0,2}}{_SIGN})[A-Za-z0-9_+/-]{{8,}}+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"(?<![\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})"
 #: Longer numbers end before an address that follows them.
@@ -36,7 +38,9 @@ _CARD = rf"(?<![\p{{L}}\p{{N}}-])[0-9](?:{_NO_ADDRESS}[ -]?[0-9]){{12,18}}(?![0-
 
 #: What counts as personal data, in the order in which it is tried.
 PATTERNS = (_EMAIL, _SECRET, _HEX, _ADDRESS, _PHONE, _LOCAL_PHONE, _SOCIAL, _ACCOUNT, _CARD, _PERSON)
-ANY_PATTERN = "|".join(f"(?:{p})" for p in PATTERNS)
+#: None starts with a space or within a word, which spares most places the search.
+_START = r"(?! |(?<=[a-z])[a-z])"
+ANY_PATTERN = f"{_START}(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
 
 #: Syllables of invented names, by script; endings state the gender.
 LATIN = ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pe", "ra", "si", "to", "ve", "zo", "lu", "ma")
