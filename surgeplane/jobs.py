@@ -54,6 +54,7 @@ BATCH_JOBS: dict[str, Job] = {
     "account_rate_influence": audits.account_rate_influence,
     "quoted_rates": audits.quoted_rates,
     "nearest_contractors": dispatch.nearest_contractors,
+    "assign_contractors": dispatch.assign_contractors,
     "demand_hotspots": dispatch.demand_hotspots,
     "rate_update_latency": audits.rate_update_latency,
     "run_rate_service": service.run_rate_service,
