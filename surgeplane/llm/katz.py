@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeplane.llm.chunks import (
-    HASH_BITS, arrow_columns, arrow_rows, bucket_bits, by_bucket, corpus_chunks, each_chunk, mixed, packed, unpacked,
+    BUCKET_KEYS, HASH_BITS, arrow_columns, arrow_rows, bucket_bits, by_bucket, corpus_chunks, each_chunk, mixed, packed, unpacked,
 )
 from surgeplane.llm.tables import read_corpus, stored
 
@@ -28,6 +29,8 @@ ORDER = 2
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 CHUNK_TEXT_BYTES = 10_000_000
+#: Histories with at least this share of all tokens can be split between counting tasks.
+MOST_SPLIT = 1 / 65_536
 
 #: Histories are told apart by 48 hash bits too, and the words after one history
 #: by the first 40.
@@ -35,12 +38,12 @@ _WORD_SHIFT, _WORD_BITS = np.uint64(24), np.uint64((1 << 40) - 1)
 _END, _START = np.uint64(0x9AE16A3B2F900000), np.uint64(0xC949C7DEA3D50000)
 
 _WORD_REQUESTS = "bucket bigint, chunk bigint, words binary, counts binary"
-_REQUESTS = "bucket bigint, chunk bigint, histories binary, sizes binary, words binary, counts binary, levels binary, lower binary"
+_REQUESTS = "bucket bigint, chunk bigint, histories binary, sizes binary, words binary, counts binary, levels binary, lower binary, split binary"
 #: ``r1`` to ``r6``: how many n-grams occur that often; on one row per bucket.
 _COUNTS_OF_COUNTS = ", ".join(f"r{r} bigint" for r in range(1, DISCOUNTED + 2))
 _WORD_ANSWERS = f"chunk bigint, bucket bigint, counts binary, total bigint, types bigint, {_COUNTS_OF_COUNTS}"
-_ANSWERS = f"chunk bigint, bucket bigint, counts binary, histories binary, total bigint, types bigint, {_COUNTS_OF_COUNTS}"
-_HISTORY = np.dtype([("total", np.uint32), ("open", np.float32), *[(f"r{r}", np.uint32) for r in range(1, DISCOUNTED + 1)]])
+_ANSWERS = f"chunk bigint, bucket bigint, counts binary, histories binary, split binary, split_facts binary, total bigint, types bigint, {_COUNTS_OF_COUNTS}"
+_HISTORY = np.dtype([("total", np.float32), ("open", np.float32), *[(f"r{r}", np.uint32) for r in range(1, DISCOUNTED + 1)]])
 
 
 def held_out_document(doc_id: int | None) -> bool:
@@ -62,11 +65,30 @@ def discounts(of_counts: list[int]) -> np.ndarray:
     return out
 
 
+class Asks(NamedTuple):
+    """How the n-grams of a chunk are dealt to counting tasks."""
+
+    histories: np.ndarray
+    grams: np.ndarray
+    #: The n-gram of each token, and the history and bucket of each n-gram.
+    at: np.ndarray
+    after: np.ndarray
+    buckets: np.ndarray
+    #: The n-grams by bucket, and where among them another history or bucket starts.
+    order: np.ndarray
+    first: np.ndarray
+    #: Whether the words after a history go to several buckets.
+    split: np.ndarray
+
+
 class Chunk:
-    """The tokens of one chunk, and their probabilities by growing order."""
+    """The tokens of one chunk, and their probabilities by growing order.
+
+    N-grams are dealt to ``2 ** bits`` buckets by their history.  One with more than
+    ``share`` tokens is split by the words after it, and its parts are added up."""
 
-    def __init__(self, row: dict, held_out: Callable[[int | None], bool]):
-        self.row = row
+    def __init__(self, row: dict, held_out: Callable[[int | None], bool], bits: int = 0, share: float = math.inf):
+        self.row, self.bits, self.share = row, bits, share
         self.sizes = np.array(row["n_words"], np.int64) + 1
         ends = np.cumsum(self.sizes) - 1
         self.starts = ends + 1 - self.sizes
@@ -96,8 +118,34 @@ class Chunk:
     def word_counts(self) -> np.ndarray:
         """How often training texts have each token."""
         _, at = np.unique(self.tokens, return_inverse=True)
-        counts = np.concatenate([unpacked(a["counts"], np.uint32) for a in self.row["answers1"]])
-        return counts[at].astype(np.float64)
+        return self._told(1)[at]
+
+    def _told(self, order: int) -> np.ndarray:
+        return np.concatenate([unpacked(a["counts"], np.uint64) for a in self.row[f"answers{order}"]]).astype(np.float64)
+
+    def gram_counts(self, order: int) -> np.ndarray:
+        """How often training texts have the ``order`` tokens that end at each token."""
+        if order == 1:
+            return self.word_counts()
+        asks = self.asks(order - 1)
+        counts = np.empty(len(asks.grams))
+        counts[asks.order] = self._told(order)
+        return counts[asks.at]
+
+    def asks(self, length: int) -> Asks:
+        """The n-grams with histories of ``length`` tokens."""
+        histories, grams, at = self.keys(length)
+        after = (grams >> np.uint64(40)).astype(np.int64)
+        before = np.roll(self.gram_counts(length), 1)
+        before[self.starts] = self.word_counts()[-1]  # a text starts as often as one ends
+        seen = np.zeros(len(histories))
+        seen[after[at]] = before
+        parts = np.clip(np.ceil(seen / self.share), 1, 1 << self.bits).astype(np.uint64)
+        buckets = (histories >> np.uint64(64 - self.bits))[after] + (grams & _WORD_BITS) % parts[after]
+        buckets = (buckets % np.uint64(1 << self.bits)).astype(np.int64)
+        order = np.argsort(buckets, kind="stable")
+        first = np.flatnonzero(np.diff(buckets[order] * len(histories) + after[order], prepend=-1))
+        return Asks(histories, grams, at, after, buckets, order, first, parts > 1)
 
     def probabilities(self, order: int, models: list[dict]) -> np.ndarray:
         """Of each token after the ``order - 1`` tokens before it."""
@@ -110,14 +158,18 @@ class Chunk:
             seen = factor[np.minimum(counts, DISCOUNTED + 1).astype(int)] * counts / total
             return np.where(counts > 0, seen, (taken + (taken == 0)) / total)
         lower = self.probabilities(order - 1, models)
-        _, grams, at = self.keys(order - 1)
-        answers = self.row[f"answers{order}"]
-        counts = np.concatenate([unpacked(a["counts"], np.uint32) for a in answers]).astype(np.float64)
-        history = np.concatenate([np.frombuffer(unpacked(a["histories"], np.uint8).tobytes(), _HISTORY) for a in answers])
+        asks = self.asks(order - 1)
+        at, after = asks.at, asks.after
+        counts = np.empty(len(asks.grams))
+        counts[asks.order] = self._told(order)
+        history = np.empty(len(asks.histories), _HISTORY)
+        told = [np.frombuffer(unpacked(a["histories"], np.uint8).tobytes(), _HISTORY) for a in self.row[f"answers{order}"]]
+        history[after[asks.order[asks.first]]] = np.concatenate(told)
+        _, own, whole = np.intersect1d(asks.histories, model["split"], assume_unique=True, return_indices=True)
+        history[own] = model["split_facts"][whole]
         taken = sum((1 - factor[r]) * r * history[f"r{r}"].astype(np.float64) for r in range(1, DISCOUNTED + 1))
         total = history["total"].astype(np.float64) + (taken == 0)
         weight = np.where(history["total"] > 0, (taken + (taken == 0)) / total / history["open"], 1.0)
-        after = (grams >> np.uint64(40)).astype(np.int64)
         seen = factor[np.minimum(counts, DISCOUNTED + 1).astype(int)] * counts / total[after]
         return np.where(counts[at] > 0, seen[at], weight[after][at] * lower)
 
@@ -139,7 +191,7 @@ def _word_answers(chunks: DataFrame, held_out, bits: int) -> DataFrame:
         words = [unpacked(w.as_py(), np.uint64) for w in table["words"]]
         _, at = np.unique(np.concatenate(words), return_inverse=True)
         counts = np.bincount(at, np.concatenate([unpacked(c.as_py(), np.uint32) for c in table["counts"]])).astype(np.int64)
-        ends, own = np.cumsum([len(w) for w in words]), counts.astype(np.uint32)[at]
+        ends, own = np.cumsum([len(w) for w in words]), counts.astype(np.uint64)[at]
         parts = [packed(own[e - len(w) : e]) for w, e in zip(words, ends, strict=True)]
         return _answer_table(_WORD_ANSWERS, table, [parts], counts)
 
@@ -156,29 +208,29 @@ def _answer_table(schema: str, table: pa.Table, parts: list[list[bytes]], counts
     ])])
 
 
-def _gram_answers(chunks: DataFrame, order: int, models: list[dict], held_out, bits: int) -> DataFrame:
+def _gram_answers(chunks: DataFrame, order: int, models: list[dict], held_out, bits: int, share: float) -> DataFrame:
     """For every chunk, the training counts of its n-grams, and of each history
     its total, what the next shorter history leaves for words unseen after it,
     and how many words follow it once, twice and so on."""
 
     def requests(row: dict) -> Iterator[pa.RecordBatch]:
-        chunk = Chunk(row, held_out)
-        histories, grams, at = chunk.keys(order - 1)
-        counts = np.bincount(at, chunk.learned, len(grams)).astype(np.uint32)
-        lower = np.zeros(len(grams), np.float32)
-        lower[at] = chunk.probabilities(order - 1, models)
+        chunk = Chunk(row, held_out, bits, share)
+        asks = chunk.asks(order - 1)
+        counts = np.bincount(asks.at, chunk.learned, len(asks.grams)).astype(np.uint32)
+        lower = np.zeros(len(asks.grams), np.float32)
+        lower[asks.at] = chunk.probabilities(order - 1, models)
         lower[counts == 0] = 0
         # Words of equal count share a probability: each is sent once, then its number.
         levels, lower = np.unique(lower, return_inverse=True)
-        sizes = np.bincount((grams >> np.uint64(40)).astype(np.int64), minlength=len(histories)).astype(np.uint32)
-        ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
-        buckets, bounds = by_bucket(histories, bits)
+        sizes = np.diff(asks.first, append=len(asks.grams)).astype(np.uint32)
+        asked = asks.after[asks.order[asks.first]]
+        buckets, starts = np.unique(asks.buckets[asks.order], return_index=True)
         rows = []
-        for i, bucket in enumerate(buckets):
-            own = slice(bounds[i], bounds[i + 1])
-            part = slice(ends[bounds[i]], ends[bounds[i + 1]])
-            rows.append((int(bucket), row["chunk"], packed(histories[own]), packed(sizes[own]),
-                         packed(grams[part] & _WORD_BITS), packed(counts[part]), packed(levels), packed(lower[part].astype(np.uint32))))
+        for bucket, start, end in zip(buckets, starts, np.append(starts[1:], len(asks.grams)), strict=True):
+            part, own = asks.order[start:end], slice(*np.searchsorted(asks.first, [start, end]))
+            names = asks.histories[asked[own]]
+            rows.append((int(bucket), row["chunk"], packed(names), packed(sizes[own]), packed(asks.grams[part] & _WORD_BITS),
+                         packed(counts[part]), packed(levels), packed(lower[part].astype(np.uint32)), packed(names[asks.split[asked[own]]])))
         yield arrow_rows(_REQUESTS, rows)
 
     def answer(table: pa.Table) -> pa.Table:
@@ -199,16 +251,40 @@ def _gram_answers(chunks: DataFrame, order: int, models: list[dict], held_out, b
         facts["open"] = 1 - np.bincount(after, lower, len(names))
         for r in range(1, DISCOUNTED + 1):
             facts[f"r{r}"] = np.bincount(after[counts == r], minlength=len(names))
-        own, gram_ends, history_ends = counts.astype(np.uint32)[at], np.cumsum([len(w) for w in words]), np.cumsum([len(h) for h in histories])
+        own, gram_ends, history_ends = counts.astype(np.uint64)[at], np.cumsum([len(w) for w in words]), np.cumsum([len(h) for h in histories])
         parts = [packed(own[e - len(w) : e]) for w, e in zip(words, gram_ends, strict=True)]
         told = [
             packed(np.frombuffer(facts[of_request[e - len(h) : e]].tobytes(), np.uint8)) for h, e in zip(histories, history_ends, strict=True)
         ]
-        return _answer_table(_ANSWERS, table, [parts, told], counts)
+        split = np.unique(np.concatenate(column("split", np.uint64)))
+        split_facts = np.frombuffer(facts[np.searchsorted(names, split)].tobytes(), np.uint8)
+        rest = [None] * (table.num_rows - 1)
+        return _answer_table(_ANSWERS, table, [parts, told, [packed(split), *rest], [packed(split_facts), *rest]], counts)
 
     return each_chunk(chunks, requests, _REQUESTS).groupBy("bucket").applyInArrow(answer, _ANSWERS)
 
 
+def _split_histories(answers: DataFrame) -> dict:
+    """The histories whose words several buckets counted, and what holds for all their parts.
+    There are at most ``1 / MOST_SPLIT`` of them."""
+    summed = [name for name in _HISTORY.names if name != "open"]
+    schema = ", ".join(["history bigint", "used double", *[f"{name} double" for name in summed]])
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split, facts in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                facts = np.frombuffer(unpacked(facts, np.uint8).tobytes(), _HISTORY)
+                columns = [unpacked(split, np.uint64).view(np.int64), 1 - facts["open"].astype(float), *[facts[n].astype(float) for n in summed]]
+                yield arrow_columns(schema, columns)
+
+    told = answers.where("split is not null").select("split", "split_facts").mapInArrow(parts, schema)
+    rows = told.groupBy("history").agg((1 - F.sum("used")).alias("open"), *[F.sum(n).alias(n) for n in summed]).collect()
+    return {
+        "split": np.array([r["history"] for r in rows], np.int64).view(np.uint64),
+        "split_facts": np.array([tuple(r[n] for n in _HISTORY.names) for r in rows], _HISTORY),
+    }
+
+
 def _with_answers(chunks: DataFrame, answers: DataFrame, order: int) -> DataFrame:
     columns = ["bucket", "counts"] + ["histories"] * (order > 1)
     by_chunk = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(f"answers{order}"))
@@ -239,19 +315,19 @@ def language_model_scores(
     """
     chunks = corpus_chunks(docs, CHUNK_TEXT_BYTES)
     tokens = chunks.agg(F.sum(F.aggregate("n_words", F.lit(0).cast("bigint"), lambda a, n: a + n + 1))).head()[0] or 0
-    bits = bucket_bits(tokens)
+    bits, share = bucket_bits(tokens), max(BUCKET_KEYS, tokens * MOST_SPLIT)
     answers = stored(_word_answers(chunks, held_out, bucket_bits(tokens // 8)), "words")
     models, asked = [_model(answers)], _with_answers(chunks, answers, 1)
     for length in range(2, order + 1):
-        answers = stored(_gram_answers(asked, length, models, held_out, bits), "word-grams")
-        models.append(_model(answers))
+        answers = stored(_gram_answers(asked, length, models, held_out, bits, share), "word-grams")
+        models.append(_model(answers) | _split_histories(answers))
         asked = _with_answers(asked, answers, length)
 
     schema = "doc_id bigint, held_out int, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     total, types = models[0]["total"], models[0]["types"]
 
     def score(row: dict) -> Iterator[pa.RecordBatch]:
-        chunk = Chunk(row, held_out)
+        chunk = Chunk(row, held_out, bits, share)
         counts = chunk.word_counts()
         base = np.log10(counts + 0.5) - math.log10(total + 0.5 * (types + 1))
         model = np.log10(chunk.probabilities(order, models))

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from surgeplane.llm import katz
 from surgeplane.llm.katz import discounts, held_out_document, language_model_scores
 
 
@@ -37,8 +38,9 @@ class PlainKatz:
         return rest * self.probability(history[1:], word) / (1 - sum(self.probability(history[1:], w) for w in counts))
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_the_definition_and_sum_to_one(documents, order, prose):
+@pytest.mark.parametrize("order, bucket_keys", [(1, 2_000_000), (2, 2_000_000), (2, 8), (3, 8)])
+def test_scores_equal_the_definition_and_sum_to_one(documents, monkeypatch, order, bucket_keys, prose):
+    monkeypatch.setattr(katz, "BUCKET_KEYS", bucket_keys)  # frequent histories are split
     rows = [(i, " ".join(w[:3] for w in prose(i, i % 40).split())) for i in range(150)]
     words = {i: [*t.lower().split(), "</s>"] for i, t in rows}
     plain = PlainKatz([w for i, w in words.items() if not held_out_document(i)], order)
