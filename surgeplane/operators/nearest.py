@@ -2,9 +2,10 @@
 
 Cells of one level are cut into up to eight by eight smaller ones until they hold few
 points.  The cuts are quantiles of the points in the cell, so that dense spots are cut
-finely however far away other points lie.  From the top down, each asking point keeps only the cells that may hold
-its nearest: those that are not farther away than some other cell is in whole.
-No level compares points with each other, however dense or far apart they lie.
+finely however far away other points lie.  Each asking point goes down twice: first to two
+cells close by, whose nearest point limits the search, then to every cell within that limit.
+So it takes few rows on its way, and no level compares points with each other, however
+dense or far apart they lie.
 """
 
 from __future__ import annotations
@@ -40,19 +41,12 @@ def _distance(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-def nearest_points(asks: DataFrame, points: DataFrame) -> DataFrame:
-    """``ask``, ``name`` and ``distance``: for every row of ``asks`` (``ask``, ``x``,
-    ``y``) the nearest of ``points`` (``name``, ``x``, ``y``), the first by name among
-    equally near ones; null without any point.  Coordinates must be finite and
-    ``ask`` unique."""
-    # Of points in the same place only the first by name can be an answer.
-    places = points.groupBy("x", "y").agg(F.min("name").alias("name"))
-    left = stored(places.withColumn("cell", F.lit("0")), "nearest")
-    if left.isEmpty():
-        return asks.select("ask", F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("distance"))
-    open_asks = asks.select("ask", F.col("x").alias("ax"), F.col("y").alias("ay"), F.lit(float("inf")).alias("reach"), F.lit("0").alias("parent"))
-    finals, settled = [], []
-    while True:
+def _pyramid(places: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For each level the boxes that every ``cell`` is cut into (``inner``), and the places
+    of the cells that are not cut further.  Cells go by a number; should two share one,
+    the search only looks into both."""
+    left, levels, settled = stored(places.withColumn("cell", F.lit("0")), "nearest"), [], []
+    while not left.isEmpty():
         inner = stored(cut_cells(left), "nearest")
         boxes = stored(
             inner.groupBy("parent", "cell")
@@ -60,25 +54,39 @@ def nearest_points(asks: DataFrame, points: DataFrame) -> DataFrame:
             .withColumn("whole", F.col("points") <= CELL_POINTS),
             "nearest",
         )
-        # How far away the nearest and the farthest point of a cell can be.
-        gaps = {c: (F.col(f"min_{c}") - F.col(f"a{c}"), F.col(f"a{c}") - F.col(f"max_{c}")) for c in ("x", "y")}
-        near = _distance(*[F.greatest(*gap, F.lit(0.0)) for gap in gaps.values()])
-        far = _distance(*[F.greatest(*map(F.abs, gap)) for gap in gaps.values()])
-        seen = open_asks.join(boxes, "parent").select("ask", "ax", "ay", "reach", "cell", "whole", near.alias("near"), far.alias("far"))
-        by_ask = seen.groupBy("ask", "ax", "ay").agg(
-            F.least(F.min("reach"), F.min("far")).alias("reach"), F.collect_list(F.struct("cell", "whole", "near")).alias("cells")
-        )
-        # A little slack, so that rounding never drops an equally near point.
-        kept = F.filter("cells", lambda c: c["near"] <= F.col("reach") * (1 + 1e-9) + 1e-12)
-        kept = stored(by_ask.select("ask", "ax", "ay", "reach", F.explode(kept).alias("c")).select("ask", "ax", "ay", "reach", "c.*"), "nearest")
-        finals.append(kept.where("whole"))
-        settled.append(inner.join(boxes.where("whole").select("cell"), "cell").select("cell", "x", "y", "name"))
-        if boxes.where("not whole").isEmpty():
-            break
-        open_asks = kept.where("not whole").select("ask", "ax", "ay", "reach", F.col("cell").alias("parent"))
+        bounds = [f"{f}_{c}" for c in ("x", "y") for f in ("min", "max")]
+        levels.append(boxes.select(F.xxhash64("parent").alias("cell"), F.xxhash64("cell").alias("inner"), *bounds))
+        settled.append(inner.join(boxes.where("whole").select("cell"), "cell", "left_semi").select(F.xxhash64("cell").alias("cell"), "x", "y", "name"))
         left = inner.drop("parent").join(boxes.where("not whole").select("cell"), "cell", "left_semi")
-    # Cells that are not cut further, with the few points they hold.
-    pairs = reduce(DataFrame.unionByName, finals).join(reduce(DataFrame.unionByName, settled), "cell")
+    return levels, stored(reduce(DataFrame.unionByName, settled), "nearest") if settled else places
+
+
+def nearest_points(asks: DataFrame, points: DataFrame) -> DataFrame:
+    """``ask``, ``name`` and ``distance``: for every row of ``asks`` (``ask``, ``x``,
+    ``y``) the nearest of ``points`` (``name``, ``x``, ``y``), the first by name among
+    equally near ones; null without any point.  Coordinates must be finite and
+    ``ask`` unique."""
+    # Of points in the same place only the first by name can be an answer.
+    levels, settled = _pyramid(points.groupBy("x", "y").agg(F.min("name").alias("name")))
+    if not levels:
+        return asks.select("ask", F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("distance"))
+    # How far away the nearest and the farthest point of a box can be.
+    gaps = {c: (F.col(f"min_{c}") - F.col(f"a{c}"), F.col(f"a{c}") - F.col(f"max_{c}")) for c in ("x", "y")}
+    near = _distance(*[F.greatest(*gap, F.lit(0.0)) for gap in gaps.values()])
+    far = _distance(*[F.greatest(*map(F.abs, gap)) for gap in gaps.values()])
     distance = _distance(F.col("x") - F.col("ax"), F.col("y") - F.col("ay"))
-    closest = pairs.groupBy("ask").agg(F.min(F.struct(distance.alias("distance"), "name")).alias("best"))
-    return asks.select("ask").join(closest, "ask").select("ask", "best.name", "best.distance")
+    # A cell that is not cut further has no boxes, and its rows stay as they are.
+    inner, top = F.coalesce("inner", "cell").alias("cell"), F.xxhash64(F.lit("0")).alias("cell")
+    # One way leads to the closest cell, which may be wide and nearly empty; the other prefers
+    # small cells.
+    ways = asks.select("ask", F.col("x").alias("ax"), F.col("y").alias("ay"), top, F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("weight"))
+    for boxes in levels:
+        ways = ways.join(boxes, "cell", "left").select("ask", "ax", "ay", "weight", inner, F.coalesce(near + F.col("weight") * far, F.lit(0.0)).alias("away"))
+        ways = ways.groupBy("ask", "ax", "ay", "weight").agg(F.min_by("cell", "away").alias("cell"))
+    # A little slack, so that rounding never drops an equally near point.
+    reach = F.min(distance) * (1 + 1e-9) + 1e-12
+    ways = ways.join(settled, "cell").groupBy("ask", "ax", "ay").agg(reach.alias("reach")).withColumn("cell", top)
+    for boxes in levels:
+        ways = ways.join(boxes, "cell", "left").where(F.col("inner").isNull() | (near <= F.col("reach"))).select("ask", "ax", "ay", "reach", inner)
+    found = ways.join(settled, "cell").where(distance <= F.col("reach")).select("ask", F.struct(distance.alias("distance"), "name").alias("best"))
+    return found.groupBy("ask").agg(F.min("best").alias("best")).select("ask", "best.name", "best.distance")

@@ -49,3 +49,22 @@ def test_a_far_point_does_not_keep_the_others_together(spark, monkeypatch):
     assert all(r["distance"] == 0 for r in found.collect())
     assert sum(c.where("whole").agg({"points": "sum"}).head()[0] or 0 for c in cells) == len(points)
     assert max(c.where("whole").agg({"points": "max"}).head()[0] or 0 for c in cells) <= nearest.CELL_POINTS and len(cells) <= 5
+
+
+def test_what_is_stored_does_not_grow_with_the_asks(spark, monkeypatch):
+    draw = random.Random(5)
+    points = [(f"p{i}", draw.uniform(0, 9), draw.uniform(0, 9)) for i in range(100)]
+    asks = [(f"a{i}", draw.uniform(-9, 18), draw.uniform(-9, 18)) for i in range(2_000)]
+    rows = []
+
+    def counted(df, job, store=nearest.stored):
+        out = store(df, job)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(nearest, "stored", counted)
+    found = nearest.nearest_points(spark.createDataFrame(asks, SCHEMA.format("ask")), spark.createDataFrame(points, SCHEMA.format("name")))
+    assert max(rows) <= len(points)
+    assert {r["ask"]: r["distance"] for r in found.collect()} == {
+        a: min(math.sqrt((px - x) * (px - x) + (py - y) * (py - y)) for _, px, py in points) for a, x, y in asks
+    }
