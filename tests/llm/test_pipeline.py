@@ -15,6 +15,14 @@ JOBS = {
 }
 
 
+@pytest.fixture
+def surrogate_key(spark):
+    spark.conf.set(surrogates.KEY_SETTING, "made up for the test")
+    yield
+    spark.conf.unset(surrogates.KEY_SETTING)
+
+
+@pytest.mark.usefixtures("surrogate_key")
 @pytest.mark.parametrize(("table", "job"), [(t, j) for t, jobs in JOBS.items() for j in jobs], ids=lambda v: getattr(v, "__name__", v))
 def test_jobs_return_a_row_for_every_row(spark, table, job):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
