op3_pii_surrogates: join only the texts that hold personal data

Symptom: Replacing personal data shuffled and sorted every document's text, though few documents have anything to replace.
Evidence: Over 0.51 GB, 572 of 584 MB shuffled were texts on their way to the last join, which changed 16,250 of 256,410 documents; the pattern search took 162 of about 190 task seconds.
Fix: The result of the search is stored with the texts, so documents without personal data skip the join, and the search passes over most places after looking at one or two characters.
Effect: at 0.6 GB of input CPU 462 -> 356 s, shuffle 0.71 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.46 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2983 -> 1866 s, shuffle 7.19 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 24.63 GB, longest task 58 -> 35 s, peak JVM execution memory of a task 135 -> 103 MB; with hot keys, at 0.6 GB of input CPU 225 -> 207 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.73 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -36,11 +36,22 @@ _ACCOUNT = (
 )
 _CARD = rf"(?<![\p{{L}}\p{{N}}-])[0-9](?:{_NO_ADDRESS}[ -]?[0-9]){{12,18}}(?![0-9])"
 
-#: What counts as personal data, in the order in which it is tried.
-PATTERNS = (_EMAIL, _SECRET, _HEX, _ADDRESS, _PHONE, _LOCAL_PHONE, _SOCIAL, _ACCOUNT, _CARD, _PERSON)
-#: None starts with a space or within a word, which spares most places the search.
-_START = r"(?! |(?<=[a-z])[a-z])"
-ANY_PATTERN = f"{_START}(?:{'|'.join(f'(?:{p})' for p in PATTERNS)})"
+#: What counts as personal data, by where it starts: with a word, at a digit, plus sign or
+#: bracket, or with a word that has no small Latin letter first.
+WORD_PATTERNS = (_EMAIL, _SECRET, _HEX)
+NUMBER_PATTERNS = (_ADDRESS, _PHONE, _LOCAL_PHONE, _SOCIAL, _CARD)
+CAPITAL_PATTERNS = (_ACCOUNT, _PERSON)
+
+
+def _any_of(patterns: tuple[str, ...]) -> str:
+    return "|".join(f"(?:{p})" for p in patterns)
+
+
+#: Starts are told by one or two characters, which spares most places the search.
+ANY_PATTERN = (
+    rf"(?<![a-z])(?! )(?:{_any_of(WORD_PATTERNS)}|(?![a-z])(?:{_any_of(CAPITAL_PATTERNS)}))"
+    rf"|(?=[0-9+(])(?:{_any_of(NUMBER_PATTERNS)})"
+)
 
 #: Syllables of invented names, by script; endings state the gender.
 LATIN = ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "pe", "ra", "si", "to", "ve", "zo", "lu", "ma")
@@ -200,11 +211,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     an existing column ``n_entities`` is replaced.
     """
     docs = docs.drop("n_entities")
-    keyed = docs.withColumn("__text_key", F.coalesce(F.md5("text"), F.lit("")))
-    entities = F.regexp_extract_all("text", F.lit(ANY_PATTERN), F.lit(0)).alias("entities")
-    has_person = F.exists("entities", lambda e: e.rlike(_whole(_PERSON)))
-    found = stored(keyed.select("__text_key", "text", entities).filter(F.size("entities") > 0).select(
-        "__text_key", "entities", F.when(has_person, F.col("text")).alias("text")
+    # The search is kept, so that texts without personal data need no join to be told apart.
+    searched = stored(docs.withColumn("__entities", F.regexp_extract_all("text", F.lit(ANY_PATTERN), F.lit(0))), "surrogate-search")
+    is_private = F.coalesce(F.size("__entities") > 0, F.lit(False))
+    keyed = searched.filter(is_private).withColumn("__text_key", F.md5("text"))
+    has_person = F.exists("__entities", lambda e: e.rlike(_whole(_PERSON)))
+    found = stored(keyed.select(
+        "__text_key", F.col("__entities").alias("entities"), F.when(has_person, F.col("text")).alias("text")
     ).distinct(), "surrogate-entities")
     # Texts with a person are searched again, for the names alone.
     named = found.filter("text is not null").withColumn("names", _names(F.col("entities")))
@@ -234,7 +247,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     rebuilt = F.array_join(F.flatten(F.zip_with(between, "__surrogates", lambda t, s: F.array(t, F.coalesce(s, F.lit(""))))), "")
     out = keyed.join(replaced, "__text_key", "left")
     out = out.withColumn("text", F.when(F.col("__surrogates").isNull(), F.col("text")).otherwise(rebuilt))
-    return out.select(*docs.columns, F.coalesce(F.size("__surrogates"), F.lit(0)).alias("n_entities"))
+    out = out.select(*docs.columns, F.coalesce(F.size("__surrogates"), F.lit(0)).alias("n_entities"))
+    return out.unionByName(searched.filter(~is_private).select(*docs.columns, F.lit(0).alias("n_entities")))
 
 
 def private_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:

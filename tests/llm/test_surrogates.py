@@ -1,9 +1,12 @@
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from surgeplane.llm.surrogates import private_documents, surrogate_map, with_surrogates
+from surgeplane.llm.surrogates import (
+    ANY_PATTERN, CAPITAL_PATTERNS, NUMBER_PATTERNS, WORD_PATTERNS, private_documents, surrogate_map, with_surrogates,
+)
 
 # All persons, addresses, numbers and secrets here are made up for the test.
 TEXTS = [
@@ -81,3 +84,24 @@ def test_a_key_is_needed(spark, documents, tmp_path):
     finally:
         spark.conf.unset("spark.surgeplane.surrogateKey")
     assert from_setting == private_documents(spark, str(tmp_path), "made up for the test").head()
+
+
+def test_texts_without_personal_data_take_no_part_in_a_join(documents):
+    out = with_surrogates(documents(list(enumerate([*TEXTS, None, ""]))), "key")
+    plan = out._jdf.queryExecution().optimizedPlan()
+    replaced, unchanged = (plan.children().apply(i).toString() for i in range(2))
+    assert "Join" in replaced and "Join" not in unchanged
+    assert {r.doc_id: r.n_entities for r in out.collect()} == {0: 4, 1: 5, 2: 3, 3: 0, 4: 0, 5: 0}
+
+
+def test_skipping_places_loses_nothing(spark):
+    # Pieces of made-up addresses, numbers and names, in any order.
+    pieces = [
+        "a@b.org", "x", "é", "Q", " ", " ", "=", ": ", "key", "token=", '"', "abcdEFGH12", "0a1b2c3d" * 4, "ABCDEF01" * 4, "10.20.30.40", ".", "7",
+        "+49 1234 5678", "(017) 555-7713", "017-555-7713", "123-45-6789", "BE00 1234 5678 9012", "4111 1111 1111 1111", "-", "Mr. Probe", "Dr", "г-н Пробов", "\n",
+    ]
+    draw = random.Random(3)
+    texts = spark.createDataFrame([("".join(draw.choices(pieces, k=draw.randint(1, 8))),) for _ in range(5_000)], "text string")
+    plain = "|".join(f"(?:{p})" for p in WORD_PATTERNS + NUMBER_PATTERNS + CAPITAL_PATTERNS)
+    found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (ANY_PATTERN, plain)]
+    assert texts.filter(found[0] != found[1]).isEmpty() and texts.filter(F.size(found[0]) > 1).count() > 1_000
