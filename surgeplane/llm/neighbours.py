@@ -11,6 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +45,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for vector, label in zip(batch["embedding"], batch["label"], strict=True):
-                values = np.array([np.nan if v is None else v for v in vector.as_py() or []], np.float32 if single else np.float64)
-                good = label.is_valid and np.isfinite(values).all() and values.any()
-                kept.append((values + 0).tobytes() if good else None)
+            # The values of all vectors in a row; nulls among them become NaN.
+            values = batch["embedding"].flatten().to_numpy(zero_copy_only=False).astype(np.float32 if single else np.float64) + 0
+            lengths = pc.fill_null(pc.list_value_length(batch["embedding"]), 0).to_numpy()
+            ends, kept = np.cumsum(lengths), []
+            for start, end, has_label in zip(ends - lengths, ends, batch["label"].is_valid().to_pylist(), strict=True):
+                vector = values[start:end]
+                good = has_label and np.isfinite(vector).all() and vector.any()
+                kept.append(vector.tobytes() if good else None)
             yield arrow_columns(_VECTOR_SCHEMA, [batch["vec_id"], batch["label"], kept])
 
     return vectors.select(

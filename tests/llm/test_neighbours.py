@@ -57,3 +57,14 @@ def test_a_large_group_of_noisy_copies_keeps_its_links(spark):
     expected = np.concatenate([(part @ units.T >= 0.93).sum(1) - 1 for part in np.split(units, 10)])
     found = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [found[i] for i in range(10_000)] == expected.tolist()
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_keep_their_values_beside_odd_ones(spark, kind):
+    nan = float("nan")
+    vectors = [None, [0.1, -0.0], [], [None, 1.0], [0.1, 0.0], [nan, 1.0], [0.0, -0.0], [-1e-3, 7.5], [float("-inf"), 1.0], [3.0, 4.0]]
+    rows = [(i, v, None if i == 9 else "a") for i, v in enumerate(vectors)]
+    found = neighbours._usable(spark.createDataFrame(rows, f"vec_id int, embedding array<{kind}>, label string").coalesce(1)).collect()
+    size = np.float32 if kind == "float" else np.float64
+    expected = {i: np.array(v, size).tobytes() for i, v in [(1, [0.1, 0.0]), (4, [0.1, 0.0]), (7, [-1e-3, 7.5])]}
+    assert {r.vec_id: r.vector and bytes(r.vector) for r in found} == {i: expected.get(i) for i in range(10)}
