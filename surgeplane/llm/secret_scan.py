op13_secret_scan: let the patterns skip to where a secret can begin

Symptom: Looking for secrets took far more CPU than reading the texts.
Evidence: All CPU went to one stage, most of it in Python; five of the six patterns began with a condition on what stands before or with words in any case, so Python tried them at every character.
Fix: These patterns now begin with the secret's first character and test what stands before it afterwards; they match the same places.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 343 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1932 -> 843 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 55 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 157 -> 112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,24 +26,27 @@ FORMS = ("assign", "access", "hex")
 STRUCTURES = ("private_key", "signed_token")
 KINDS = FORMS + STRUCTURES
 
+# Patterns begin with the first character of a secret and only then look at what stands
+# before it, since Python finds a character much faster than it tests a condition everywhere.
 _ASSIGN = re.compile(
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
+    r"""[PSTApsta](?i:(?<=p)assword|(?<=p)asswd|(?<=s)ecret|(?<=t)oken|(?<=a)pi_?key)"""
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}+")
-_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
+_HEX = re.compile(r"[0-9a-f](?<![0-9a-f].)[0-9a-f]{23,}+")
 ASSIGNED_CHARS = 6
 
 #: Base64 of a DER sequence or of an OpenSSH key, which may go on over several
 #: lines; in quoted text their ends are written as \n.
 _BASE64_KEY = re.compile(
-    r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{38,}+"
+    r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\n.))(?:(?<=M)[A-P]|(?<=b)3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{38,}+"
     r"(?:(?:\r|\\r)?(?:\n|\\n)[A-Za-z0-9+/]++)*+"
 )
 _LINE_END = re.compile(r"(?:\r|\\r)?(?:\n|\\n)")
 #: The same in hexadecimal digits.
-_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee]7373682[Dd])[0-9A-Fa-f]{80,}+")
+_HEX_KEY = re.compile(r"[36](?<![0-9A-Fa-f].)(?:(?<=3)0|(?<=6)[Ff]70656[Ee]7373682[Dd])[0-9A-Fa-f]{80,}+")
 #: Base64 of an opening brace and a quote or white space, then parts after dots.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]++)(?:\.[A-Za-z0-9_-]*+){2}((?:\.[A-Za-z0-9_-]*+){2})?")
+_TOKEN = re.compile(r"(e(?<![A-Za-z0-9_-].)[wy][A-Za-z0-9_-]++)(?:\.[A-Za-z0-9_-]*+){2}((?:\.[A-Za-z0-9_-]*+){2})?")
 
 _INTEGER, _BITS, _OCTETS, _NAME, _SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 #: The object identifiers of password-based encryption begin with these bytes.

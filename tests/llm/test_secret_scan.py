@@ -8,6 +8,7 @@ import struct
 
 import pytest
 
+from surgeplane.llm import secret_scan
 from surgeplane.llm.secret_scan import document_secrets, find_secrets, with_secrets
 
 
@@ -94,6 +95,23 @@ def test_forms_equal_plain_patterns():
         assert [(a, b, k) for k, a, b in find_secrets(text)] == [(a, b, k) for a, _, b, k in by_form(text)]
 
 
+@pytest.mark.parametrize("before, starts", [
+    ("", True), (" ", True), ("\n", True), ("é", True), ("\\n", True), ("n", False), ("A", False), ("7", False),
+])
+def test_encoded_secrets_start_where_no_other_word_goes_on(before, starts):
+    header = base64.urlsafe_b64encode(b'{"alg": "HS256"}').decode().rstrip("=")
+    secrets = [base64.b64encode(KEYS[name]).decode() for name in ("named", "openssh")]
+    for text in secrets:
+        assert [s[1] for s in find_secrets(before + text) if s[0] == "private_key"] == [len(before)] * starts
+    token = find_secrets(f"{before}{header}.e30.c2ln")
+    assert [s[1] for s in token] == [len(before)] * (starts and before != "\\n")
+
+
+def test_patterns_let_the_search_skip_to_a_first_character():
+    for pattern in (secret_scan._ASSIGN, secret_scan._HEX, secret_scan._BASE64_KEY, secret_scan._HEX_KEY, secret_scan._TOKEN):
+        assert re.match(r"\(?[\[a-z]", pattern.pattern), pattern.pattern
+
+
 def test_odd_rows(documents, odd_rows):
     docs = documents([*odd_rows, (11, "Password: hunter22"), (11, "Password: hunter22")])
     out = with_secrets(docs)
